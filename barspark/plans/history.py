@@ -128,3 +128,93 @@ def get_hist_future(market: Market, root: str, depth: int, interval: str = "1D",
     bars = future_bars(market.contract_ticks, market.contracts, market.exchanges, code, depths=(depth,),
                        extended=extended_session, roots=[root])
     return _newest_sorted(bars, n_bars).select(*HIST_COLS)
+
+
+def _spec_bars(t: DataFrame, specs: DataFrame) -> DataFrame:
+    """Bars for many (symbol, interval, extended) series at once.
+
+    ``t`` holds localized, session-labelled ticks keyed by series ``symbol``.
+    Each tick joins the specs of its symbol whose session choice admits it,
+    and its bar start follows the spec's interval code (one CASE per row).
+    """
+    from barspark.functions.intervals import bar_start
+    from barspark.functions.joins import checked_broadcast
+    from barspark.operators.bars import ohlcv
+
+    sp = checked_broadcast(specs.select(
+        F.col("symbol").alias("_sp_symbol"), F.col("interval").alias("_sp_interval"),
+        F.col("extended_session").alias("_sp_ext")).distinct())
+    admitted = (F.col("session") == "regular") | (F.col("_sp_ext") & (F.col("session") == "extended"))
+    j = t.join(sp, (F.col("symbol") == F.col("_sp_symbol")) & admitted)
+    j = j.withColumn("datetime", bar_start(F.col("local_ts"), F.col("_sp_interval"), F.col("open_min")))
+    return (j.groupBy("symbol", F.col("_sp_interval").alias("interval"),
+                      F.col("_sp_ext").alias("extended_session"), "datetime")
+            .agg(*ohlcv()).drop("first_ts", "last_ts"))
+
+
+def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(answers, normalized) for a table of history requests.
+
+    Requests are normalized, grouped into distinct series (symbol, interval,
+    session choice), each series is built once, its newest bars kept up to
+    the largest limit asked of it, and every request takes its own limit.
+    Spot series are split-adjusted; names ending in ``<n>!`` are continuous
+    futures of depth n.
+    """
+    from pyspark.sql import Window
+
+    from barspark.functions.joins import checked_broadcast
+    from barspark.operators.requests import normalize_requests, with_series_key
+
+    norm = normalize_requests(requests)
+    valid = with_series_key(norm).cache()
+    specs = valid.select("symbol", "interval", "extended_session", "root", "depth")
+
+    spot_specs = specs.where(F.col("root").isNull())
+    spot_symbols = checked_broadcast(spot_specs.select("symbol").distinct())
+    ticks = market.ticks.join(spot_symbols, "symbol", "left_semi")
+    spot = session_ticks(ticks, market.exchanges, market.splits, extended=None)
+    spot_bars = _spec_bars(spot, spot_specs)
+
+    fut_specs = specs.where(F.col("root").isNotNull() & (F.col("depth") >= 1))
+    depths = sorted({r["depth"] for r in fut_specs.select("depth").distinct().collect()})
+    parts = [spot_bars]
+    if depths:
+        roots = checked_broadcast(fut_specs.select("root").distinct())
+        cticks = market.contract_ticks.join(roots, "root", "left_semi")
+        fut = with_session(continuous_futures(cticks, market.contracts, market.exchanges, depths=depths))
+        parts.append(_spec_bars(fut, fut_specs))
+    bars = parts[0]
+    for p in parts[1:]:
+        bars = bars.unionByName(p)
+
+    series_keys = ["symbol", "interval", "extended_session"]
+    limits = valid.groupBy(*series_keys).agg(F.max("n_bars").alias("_max_n"))
+    top = (valid.agg(F.max("n_bars")).first()[0]) or 0
+    w = Window.partitionBy(*series_keys).orderBy(F.col("datetime").desc())
+    ranked = bars.withColumn("_rn", F.row_number().over(w))
+    if top:
+        ranked = ranked.where(F.col("_rn") <= F.lit(int(top)))
+    ranked = ranked.join(checked_broadcast(limits), series_keys).where(F.col("_rn") <= F.col("_max_n"))
+    req = valid.select("request_id", *series_keys, "n_bars")
+    answers = ranked.join(req, series_keys).where(F.col("_rn") <= F.col("n_bars"))
+    answers = answers.select("request_id", "symbol", "interval", "datetime", "open", "high", "low", "close",
+                             "volume")
+    return answers, norm
+
+
+def get_hist_many(market: Market, requests: DataFrame) -> DataFrame:
+    """Every history request answered in one job: one row per bar of each answer."""
+    answers, _ = answer_requests(market, requests)
+    return answers.select("request_id", "symbol", "datetime", "open", "high", "low", "close", "volume")
+
+
+def short_histories(market: Market, requests: DataFrame) -> DataFrame:
+    """Valid requests whose answer has fewer bars than asked, with the count returned."""
+    answers, norm = answer_requests(market, requests)
+    counts = answers.groupBy("request_id").agg(F.count("*").alias("bars_returned"))
+    valid = norm.where(F.col("error").isNull())
+    j = valid.join(counts, "request_id", "left").withColumn(
+        "bars_returned", F.coalesce(F.col("bars_returned"), F.lit(0)).cast("long"))
+    return j.where(F.col("bars_returned") < F.col("n_bars")).select(
+        "request_id", "symbol", "interval", "n_bars", "bars_returned")

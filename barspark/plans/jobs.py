@@ -102,7 +102,7 @@ def all_interval_bars(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or new_location(spark, "all_interval_bars")
     kwargs = {} if codes is None else {"codes": codes}
     bars = B.all_interval_bars(m.ticks, m.exchanges, **kwargs)
-    write_table(bars, out, ["interval"])
+    write_table(bars, out, ["interval"], spread=["symbol"])
     stored = read_back(spark, out)
     return stored.select(F.col("interval").cast("string").alias("interval"), *B.BAR_COLS)
 
@@ -147,3 +147,384 @@ def get_hist_extended(spark: SparkSession, data_dir: str, exchange: str = "VELA"
     if not top:
         return H._newest_sorted(spark.createDataFrame([], B.BARS_SCHEMA_DDL), n_bars)
     return H.get_hist(m, top[0]["symbol"], exchange, interval, n_bars, extended_session=True)
+
+
+def get_hist_future(spark: SparkSession, data_dir: str, depth: int = 1, interval: str = "1H",
+                    n_bars: int = 1000) -> DataFrame:
+    """Continuous-futures history of the alphabetically first root in the contract table."""
+    m = _market(spark, data_dir)
+    first = m.contracts.agg(F.min("root")).first()[0]
+    return H.get_hist_future(m, first, depth, interval, n_bars)
+
+
+def get_hist_many(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every logged history request answered in one job.
+
+    Answers are stored partitioned by interval; invalid requests go to a
+    separate table with their error.
+    """
+    from barspark.operators.requests import normalize_requests
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "get_hist_many")
+    answers, _ = H.answer_requests(m, m.requests)
+    write_table(answers, f"{out}/answers", ["interval"], spread=["request_id"])
+    invalid = normalize_requests(m.requests).where(F.col("error").isNotNull())
+    write_table(invalid.join(m.requests.select("request_id", F.col("symbol").alias("raw_symbol")), "request_id"),
+                f"{out}/invalid")
+    return read_back(spark, f"{out}/answers").select(
+        "request_id", "symbol", "datetime", "open", "high", "low", "close", "volume")
+
+
+def short_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests that would return fewer bars than they ask for."""
+    m = _market(spark, data_dir)
+    return H.short_histories(m, m.requests)
+
+
+# ------------------------------------------------------- sessions, splits
+
+def to_exchange_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick with its exchange-local wall-clock time."""
+    m = _market(spark, data_dir)
+    return S.to_exchange_time(m.ticks, m.exchanges)
+
+
+def label_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick labelled regular, extended or closed."""
+    m = _market(spark, data_dir)
+    return S.label_sessions(m.ticks, m.exchanges)
+
+
+def extended_session_bars(spark: SparkSession, data_dir: str, interval: str = "1H") -> DataFrame:
+    """Hourly bars over regular and extended hours, unadjusted."""
+    m = _market(spark, data_dir)
+    return H.adjusted_bars(m.ticks, m.exchanges, None, interval, extended=True)
+
+
+def session_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, volume and NULL sizes per symbol, local day and session."""
+    m = _market(spark, data_dir)
+    return S.session_volume_summary(m.ticks, m.exchanges)
+
+
+def adjust_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks restated in post-split units."""
+    from barspark.operators.splits import adjust_splits as adjust
+
+    m = _market(spark, data_dir)
+    return adjust(m.ticks, m.exchanges, m.splits)
+
+
+def split_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative split factor ranges per symbol."""
+    from barspark.operators.splits import split_factors as factors
+
+    m = _market(spark, data_dir)
+    return factors(m.splits)
+
+
+def validate_splits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each distinct split announcement with its problem; problems go to a quarantine table."""
+    from barspark.operators.splits import validate_splits as validate
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "split_quarantine")
+    checked = validate(m.splits, m.listings).cache()
+    write_table(checked.where(F.col("problem") != "ok"), out)
+    return checked
+
+
+def adjusted_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of split-adjusted ticks, all sessions."""
+    m = _market(spark, data_dir)
+    return H.adjusted_bars(m.ticks, m.exchanges, m.splits, "1D", extended=None)
+
+
+def daily_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-session daily closes with their change from the previous bar."""
+    from barspark.operators.quotes import daily_change_series as changes
+
+    m = _market(spark, data_dir)
+    return changes(m.ticks, m.exchanges, m.splits)
+
+
+def quote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest quote per symbol with the 23 quote fields."""
+    from barspark.operators.quotes import quote_snapshot as snapshot
+
+    m = _market(spark, data_dir)
+    return snapshot(m.ticks, m.exchanges, m.splits, m.listings)
+
+
+def quote_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-12-15 12:00:00") -> DataFrame:
+    """The quote snapshot as it stood at a past UTC instant."""
+    from barspark.operators.quotes import quote_snapshot as snapshot
+
+    m = _market(spark, data_dir)
+    return snapshot(m.ticks, m.exchanges, m.splits, m.listings, as_of=as_of)
+
+
+# ------------------------------------------------------------- futures
+
+def continuous_futures(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
+    """Futures ticks of the depth-n continuous series of every root."""
+    from barspark.operators.futures import continuous_futures as stitch
+
+    m = _market(spark, data_dir)
+    t = stitch(m.contract_ticks, m.contracts, m.exchanges, depths=(depth,))
+    if depth < 1:
+        t = t.where(F.lit(False))
+    return t.select("symbol", "root", "contract_id", "seq", "ts", "price", "size")
+
+
+def roll_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contract backs the front and second series on which dates."""
+    from barspark.operators.futures import roll_schedule as schedule
+
+    m = _market(spark, data_dir)
+    return schedule(m.contracts, (1, 2))
+
+
+def continuous_future_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily regular-session bars of the front and second series of every root."""
+    m = _market(spark, data_dir)
+    return H.future_bars(m.contract_ticks, m.contracts, m.exchanges, "1D", depths=(1, 2), extended=False)
+
+
+def expired_contract_ticks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Futures ticks on expired, unknown or misfiled contracts, written to a quarantine table."""
+    from barspark.operators.futures import expired_contract_ticks as flag
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "contract_tick_quarantine")
+    write_table(flag(m.contract_ticks, m.contracts, m.exchanges), out)
+    return read_back(spark, out)
+
+
+# ------------------------------------------------------------ requests
+
+def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History requests with defaults, codes, qualified symbols and errors."""
+    from barspark.operators.requests import normalize_requests as normalize
+
+    return normalize(_market(spark, data_dir).requests)
+
+
+def qualify_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's qualified symbol."""
+    from barspark.operators.requests import qualify_symbols as qualify_all
+
+    return qualify_all(_market(spark, data_dir).requests)
+
+
+def resolve_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests with listing attributes and a known flag."""
+    from barspark.operators.requests import resolve_symbols as resolve
+
+    m = _market(spark, data_dir)
+    return resolve(m.requests, m.listings, m.contracts)
+
+
+def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested symbols nothing knows, with request counts."""
+    from barspark.operators.requests import unknown_symbols as unknown
+
+    m = _market(spark, data_dir)
+    return unknown(m.requests, m.listings, m.contracts)
+
+
+def request_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Requests that cannot be answered, written to a quarantine table."""
+    from barspark.operators.requests import request_errors as errors
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "request_quarantine")
+    write_table(errors(m.requests, m.listings, m.contracts), out)
+    return read_back(spark, out)
+
+
+# -------------------------------------------------------------- search
+
+def symbol_search(spark: SparkSession, data_dir: str, text: str = "zor", exchange: str = "") -> DataFrame:
+    """Ranked listing matches for one search text."""
+    from barspark.operators.search import symbol_search as search
+
+    return search(_market(spark, data_dir).listings, text, exchange)
+
+
+def search_many(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every logged search answered in one job, stored by search_id."""
+    from barspark.operators.search import search_many as run_all
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "search_results")
+    res = run_all(m.searches, m.listings)
+    write_table(res.repartition("search_id").sortWithinPartitions("search_id", "rank"), out)
+    return read_back(spark, out)
+
+
+def parse_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded search replies as one row per hit."""
+    from barspark.operators.search import parse_search_results as parse
+
+    return parse(_market(spark, data_dir).search_responses)
+
+
+def search_hits_vs_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded hits per search and whether the listing knows them."""
+    from barspark.operators.search import search_hits_vs_listings as check
+
+    m = _market(spark, data_dir)
+    return check(m.search_responses, m.listings)
+
+
+# ------------------------------------------------------------ captures
+
+def trim_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded chunks up to the first completion chunk."""
+    from barspark.operators.captures import trim_captures as trim
+
+    return trim(_market(spark, data_dir).captures)
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded chunks split into framed messages."""
+    from barspark.operators.captures import decode_messages as decode
+
+    return decode(_market(spark, data_dir).captures)
+
+
+def parse_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bar elements of each recorded response."""
+    from barspark.operators.captures import parse_bars as parse
+
+    return parse(_market(spark, data_dir).captures)
+
+
+def fill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded bars repaired by the default rule."""
+    from barspark.operators import captures as C
+
+    return C.fill_missing_bars(C.parse_bars(_market(spark, data_dir).captures))
+
+
+def fill_missing_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded bars repaired exactly as the history client does."""
+    from barspark.operators import captures as C
+
+    return C.fill_missing_compat(C.parse_bars(_market(spark, data_dir).captures))
+
+
+def capture_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status row per recorded response."""
+    from barspark.operators.captures import capture_status as status
+
+    return status(_market(spark, data_dir).captures)
+
+
+def capture_chunk_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery faults per recorded response."""
+    from barspark.operators.captures import capture_chunk_anomalies as anomalies
+
+    return anomalies(_market(spark, data_dir).captures)
+
+
+def decode_captures(spark: SparkSession, data_dir: str, out: str | None = None, compat: bool = False) -> DataFrame:
+    """Decode every recorded response into a bar table and a status table.
+
+    Both tables are keyed by capture; a rerun replaces the rows of the
+    captures it decodes and never duplicates them.
+    """
+    from barspark.plans.captures_store import decode_into
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "decoded_captures")
+    decode_into(m.captures, out, compat=compat)
+    from barspark.operators.captures import BAR_COLS as CAPTURE_BAR_COLS
+    return read_back(spark, f"{out}/bars").select(*CAPTURE_BAR_COLS)
+
+
+def upsert_captured_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge bars of all recorded responses into one store, newest response winning."""
+    from barspark.plans.captures_store import STORE_COLS, merge_captured_bars
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "captured_bar_store")
+    merge_captured_bars(m.captures, out)
+    return read_back(spark, out).select(*STORE_COLS)
+
+
+def reconcile_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor bars from recorded responses against bars built from own ticks."""
+    from barspark.plans.captures_store import captured_bar_winners, reconcile
+
+    m = _market(spark, data_dir)
+    return reconcile(m, captured_bar_winners(m.captures))
+
+
+# ------------------------------------------------------- tick quality
+
+def ingest_ticks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load raw ticks into a clean table partitioned by trade date, with a quarantine."""
+    from barspark.plans.ingest import ingest
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "tick_store")
+    ingest(m.ticks, f"{out}/clean", f"{out}/quarantine")
+    return read_back(spark, f"{out}/clean").select(
+        "symbol", "ts", "seq", "price", "size", "received_at", F.col("trade_date").cast("date"))
+
+
+def duplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redelivered feed sequence number."""
+    from barspark.operators.quality import duplicate_ticks as dups
+
+    return dups(_market(spark, data_dir).ticks)
+
+
+def late_ticks(spark: SparkSession, data_dir: str, lateness_seconds: float = 600.0) -> DataFrame:
+    """Ticks that arrived later than the allowed delay."""
+    from barspark.operators.quality import late_ticks as late
+
+    return late(_market(spark, data_dir).ticks, lateness_seconds)
+
+
+def symbol_history_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far back each symbol's ticks go and on how many local days it traded."""
+    from barspark.operators.quality import symbol_history_span as span
+
+    m = _market(spark, data_dir)
+    return span(m.ticks, m.exchanges)
+
+
+def hot_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most traded symbols with their trade counts."""
+    from barspark.operators.quality import hot_symbols
+
+    return hot_symbols(_market(spark, data_dir).ticks, 10)
+
+
+def active_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct traded symbols per UTC day."""
+    from barspark.operators.quality import active_symbols
+
+    return active_symbols(_market(spark, data_dir).ticks)
+
+
+def tick_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles per symbol and UTC day."""
+    from barspark.operators.quality import tick_price_quantiles
+
+    return tick_price_quantiles(_market(spark, data_dir).ticks)
+
+
+def refresh_bars_for_late_ticks(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-20 00:00:00",
+                                out: str | None = None) -> DataFrame:
+    """Build daily bars from ticks received by ``cutoff``, then rebuild and merge
+    only the bars that later ticks touch; report which rows changed."""
+    from barspark.plans.refresh import build_then_refresh
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "daily_bar_store")
+    return build_then_refresh(m, cutoff, out)

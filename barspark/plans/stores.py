@@ -23,15 +23,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite",
+                spread=None) -> None:
     """Write ``df`` as Parquet; with partitions, an overwrite replaces only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    ``spread`` adds columns to the write shuffle so that one large partition
+    value (the one-minute interval, say) is written by many tasks.
+    """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if partition_by:
         # One writer task per partition value: a few files per folder instead
         # of one file per (task, folder) pair.
-        df = df.repartition(*partition_by)
+        df = df.repartition(*partition_by, *(spread or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -80,3 +85,20 @@ def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None) -> None:
         # from the table itself, and a lost executor recomputes from here.
         merged = merged.checkpoint(eager=True)
     write_table(merged, path, partition_by)
+
+
+def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:
+    """Append rows whose ``keys`` are not stored yet (an idempotent insert).
+
+    When ``partition_by`` is given it must be determined by the keys; only
+    the partitions the new rows touch are read for the check.
+    """
+    spark = new.sparkSession
+    new = new.dropDuplicates(list(keys))
+    if table_exists(spark, path):
+        if partition_by:
+            existing = _touched_existing(spark, path, new, partition_by)
+        else:
+            existing = spark.read.parquet(path)
+        new = new.join(existing.select(*keys), list(keys), "left_anti")
+    write_table(new, path, partition_by, mode="append")
