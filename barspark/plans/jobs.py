@@ -528,3 +528,88 @@ def refresh_bars_for_late_ticks(spark: SparkSession, data_dir: str, cutoff: str
     m = _market(spark, data_dir)
     out = out or new_location(spark, "daily_bar_store")
     return build_then_refresh(m, cutoff, out)
+
+
+# ----------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_location(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table read as a file stream into the clean table and quarantine."""
+    from barspark.streaming.jobs import stream_ingest_ticks as run
+
+    _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_ingest_ticks")
+    run(spark, data_dir, f"{out}/clean", f"{out}/quarantine", ckpt, glob="ticks.parquet")
+    return read_back(spark, f"{out}/clean").select(
+        "symbol", "ts", "seq", "price", "size", "received_at", F.col("trade_date").cast("date"))
+
+
+def stream_bars(spark: SparkSession, data_dir: str, interval: str = "5", lateness_seconds: float = 600.0) -> DataFrame:
+    """Five-minute UTC bars kept from the tick stream, late ticks dropped."""
+    from barspark.streaming.jobs import stream_bars as run
+
+    _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_bars")
+    run(spark, data_dir, out, ckpt, interval, lateness_seconds, glob="ticks.parquet")
+    return read_back(spark, out).select(*B.BAR_COLS)
+
+
+def stream_contract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen-minute UTC bars of every root's front series from the futures tick stream."""
+    from barspark.streaming.jobs import stream_contract_bars as run
+
+    m = _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_contract_bars")
+    run(spark, data_dir, m.contracts, m.exchanges, out, ckpt, glob="contract_ticks.parquet")
+    return read_back(spark, out).select(*B.BAR_COLS)
+
+
+def stream_late_tick_counts(spark: SparkSession, data_dir: str, lateness_seconds: float = 600.0) -> DataFrame:
+    """Per symbol and UTC day, ticks the streaming bar job drops as too late."""
+    from barspark.streaming.jobs import stream_late_tick_counts as run
+
+    _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_late_tick_counts")
+    run(spark, data_dir, out, ckpt, lateness_seconds, glob="ticks.parquet")
+    return read_back(spark, out).select("symbol", F.col("trade_date").cast("date"), "late", "max_delay_seconds")
+
+
+def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live last-price table per symbol maintained from the tick stream."""
+    from barspark.streaming.jobs import stream_latest_quotes as run
+
+    m = _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_latest_quotes")
+    run(spark, data_dir, m.exchanges, out, ckpt, glob="ticks.parquet")
+    return read_back(spark, out).select("symbol", "lp", "lp_time", "trade_date", "trades", "volume")
+
+
+def stream_captures(spark: SparkSession, data_dir: str, idle_seconds: float = 5.0) -> DataFrame:
+    """Recorded chunks decoded as they stream in, each capture once."""
+    from barspark.operators.captures import BAR_COLS as CAPTURE_BAR_COLS
+    from barspark.streaming.captures import stream_captures as run
+
+    _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "stream_captures")
+    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet")
+    return read_back(spark, f"{out}/bars").select(*CAPTURE_BAR_COLS)
+
+
+def capture_idle_timeouts(spark: SparkSession, data_dir: str, idle_seconds: float = 5.0) -> DataFrame:
+    """Captures the streaming decoder closed by its idle timeout, with what they yielded.
+
+    One row per such capture: chunks buffered, bars decoded and status.
+    """
+    from barspark.streaming.captures import stream_captures as run
+
+    _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "capture_idle_timeouts")
+    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet")
+    closures = read_back(spark, f"{out}/closures").where(F.col("closed_by") == "idle")
+    status = read_back(spark, f"{out}/status").select("capture_id", "bars", "status")
+    return closures.join(status, "capture_id", "left").select(
+        "capture_id", "symbol", "interval", "chunks", F.coalesce("bars", F.lit(0)).alias("bars"), "status")

@@ -36,7 +36,10 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     if partition_by:
         # One writer task per partition value: a few files per folder instead
         # of one file per (task, folder) pair.
-        df = df.repartition(*partition_by, *(spread or []))
+        # An explicit width keeps adaptive execution from folding a small
+        # write into one task that then creates every folder serially.
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(width, *partition_by, *(spread or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

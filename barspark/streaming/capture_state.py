@@ -1,0 +1,70 @@
+"""Per-capture buffering state for the streaming capture decoder.
+
+Kept free of package imports: the function is shipped to executors by value.
+"""
+
+import json
+
+import pandas as pd
+
+COMPLETED = "series_completed"
+OUT_SCHEMA = ("capture_id string, symbol string, interval string, seq long, received_at timestamp_ntz, "
+              "chunk string, closed_by string")
+STATE_SCHEMA = "buffer string, chars long, closed boolean"
+
+
+def closer(idle_ms: int, max_chars: int, tombstone_ms: int):
+    def close(key, pdfs, state):
+        (capture_id,) = key
+        if state.hasTimedOut:
+            if state.exists and not state.get[2]:
+                rows = json.loads(state.get[0])
+                state.update((None, 0, True))
+                state.setTimeoutDuration(tombstone_ms)
+                yield _emit(capture_id, rows, "idle")
+            else:
+                state.remove()
+            return
+        if state.exists and state.get[2]:
+            # Already closed: chunks arriving now are ignored.
+            for _ in pdfs:
+                pass
+            return
+        rows = json.loads(state.get[0]) if state.exists else []
+        seen = {r[1] for r in rows}
+        chars = state.get[1] if state.exists else 0
+        for pdf in pdfs:
+            for r in pdf.itertuples(index=False):
+                if r.seq in seen:
+                    continue
+                seen.add(r.seq)
+                rows.append([r.symbol, int(r.seq), pd.Timestamp(r.received_at).isoformat(), r.interval, r.chunk])
+                chars += len(r.chunk)
+        done = [r[1] for r in rows if COMPLETED in r[4]]
+        if done:
+            cut = min(done)
+            kept = [r for r in rows if r[1] <= cut]
+            state.update((None, 0, True))
+            state.setTimeoutDuration(tombstone_ms)
+            yield _emit(capture_id, kept, "completed")
+        elif chars > max_chars:
+            state.update((None, 0, True))
+            state.setTimeoutDuration(tombstone_ms)
+            yield _emit(capture_id, rows, "overflow")
+        else:
+            state.update((json.dumps(rows), chars, False))
+            state.setTimeoutDuration(idle_ms)
+
+    return close
+
+
+def _emit(capture_id, rows, closed_by) -> pd.DataFrame:
+    return pd.DataFrame({
+        "capture_id": [capture_id] * len(rows),
+        "symbol": [r[0] for r in rows],
+        "interval": [r[3] for r in rows],
+        "seq": [r[1] for r in rows],
+        "received_at": pd.to_datetime([r[2] for r in rows]).astype("datetime64[us]"),
+        "chunk": [r[4] for r in rows],
+        "closed_by": [closed_by] * len(rows),
+    })
