@@ -613,3 +613,24 @@ def capture_idle_timeouts(spark: SparkSession, data_dir: str, idle_seconds: floa
     status = read_back(spark, f"{out}/status").select("capture_id", "bars", "status")
     return closures.join(status, "capture_id", "left").select(
         "capture_id", "symbol", "interval", "chunks", F.coalesce("bars", F.lit(0)).alias("bars"), "status")
+
+
+# -------------------------------------------------------------- files
+
+def load_capture_dumps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Read a folder of ``<capture_id>.txt`` dumps into one row per chunk and
+    store them in the captures schema."""
+    from barspark.sources.files import as_captures, read_capture_dumps
+
+    out = out or new_location(spark, "loaded_captures")
+    chunks = read_capture_dumps(spark, folder)
+    write_table(as_captures(chunks), out)
+    return read_back(spark, out).select("capture_id", "seq", "chunk")
+
+
+def load_tick_files(spark: SparkSession, path: str, mapping: dict[str, str],
+                    symbols: list[str] | None = None) -> DataFrame:
+    """Ticks from foreign CSV files in the standard schema, optionally for chosen symbols."""
+    from barspark.sources.files import read_tick_csv
+
+    return read_tick_csv(spark, path, mapping, symbols)
