@@ -16,13 +16,17 @@ BARS_SCHEMA_DDL = ("datetime timestamp_ntz, symbol string, open double, high dou
 def valid_ticks(ticks: DataFrame, dedupe: bool = True) -> DataFrame:
     """Ticks with a time and a price, each feed sequence number once.
 
-    Rows sharing a ``seq`` are redelivered copies, so keeping any one of them
-    is exact. The de-duplication shuffles on ``seq``, which spreads evenly
-    even when one symbol holds most rows. Pass ``dedupe=False`` for a table
-    that is already clean (the ingest job's output).
+    Rows sharing a ``seq`` are redelivered copies (identical rows), so an
+    exact ``distinct`` over the columns bars need removes them. It plans a
+    hash aggregate whose shuffle key includes ``seq`` and so spreads evenly
+    even when one symbol holds most rows. The arrival time is dropped first,
+    since no bar uses it. Pass ``dedupe=False`` for a table that is already
+    clean (the ingest job's output).
     """
     t = ticks.where(F.col("ts").isNotNull() & F.col("price").isNotNull())
-    return t.dropDuplicates(["seq"]) if dedupe else t
+    if "received_at" in t.columns:
+        t = t.drop("received_at")
+    return t.distinct() if dedupe else t
 
 
 def ohlcv(price: str = "price", size: str = "size", ts: str = "ts", seq: str = "seq"):
@@ -145,7 +149,9 @@ def all_interval_bars(ticks: DataFrame, exchanges: DataFrame, dedupe: bool = Tru
     """
     codes = [check_code(c) for c in codes]
     minute = with_exchange(valid_ticks(ticks, dedupe), exchanges)
-    minute = resample_local(minute, "1", keep_order_keys=True)
+    # The minute bars feed every code; a reliable checkpoint computes them
+    # once and lets a lost executor recover from the shared copy.
+    minute = resample_local(minute, "1", keep_order_keys=True).checkpoint(eager=True)
     coarser = [c for c in codes if c != "1"]
     parts = []
     if "1" in codes:

@@ -39,10 +39,11 @@ def with_cut(captures: DataFrame) -> DataFrame:
 def trim_captures(captures: DataFrame) -> DataFrame:
     """Chunks up to and including the first completion chunk, each seq once.
 
-    The window on ``capture_id`` and the de-duplication on (capture_id, seq)
-    share one shuffle: the second needs no new partitioning.
+    Repeated chunks are exact copies, so ``distinct`` removes them with a hash
+    aggregate. The window on ``capture_id`` and the distinct share one
+    shuffle: the second needs no new partitioning.
     """
-    c = with_cut(captures).dropDuplicates(["capture_id", "seq"])
+    c = with_cut(captures).distinct()
     return c.where(F.col("cut").isNull() | (F.col("seq") <= F.col("cut"))).drop("cut")
 
 
@@ -75,7 +76,7 @@ def frames(chunks: DataFrame, keep=("capture_id", "seq")) -> DataFrame:
 
 def decode_messages(captures: DataFrame) -> DataFrame:
     """Chunks (each (capture_id, seq) once) split into framed messages."""
-    chunks = captures.dropDuplicates(["capture_id", "seq"])
+    chunks = captures.select("capture_id", "seq", "chunk").distinct()
     return frames(chunks).select("capture_id", "seq", "pos", "declared_length", "length_ok",
                                  "heartbeat", "method", "params", "payload")
 
@@ -192,7 +193,7 @@ def capture_chunk_anomalies(captures: DataFrame) -> DataFrame:
     arrivals, frames with a wrong declared length, chunks after completion."""
     rows = captures.groupBy("capture_id").agg(
         F.count("*").alias("_rows"), F.count_distinct("seq").alias("_distinct"))
-    distinct = with_cut(captures).dropDuplicates(["capture_id", "seq"])
+    distinct = with_cut(captures).distinct()
     w = Window.partitionBy("capture_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     d = distinct.withColumn("_prev_max", F.max("received_at").over(w))
     per = d.groupBy("capture_id").agg(

@@ -81,7 +81,7 @@ def expired_contract_ticks(contract_ticks: DataFrame, contracts: DataFrame, exch
     """
     c = checked_broadcast(clean_contracts(contracts).select(
         F.col("contract_id").alias("_c_id"), F.col("root").alias("_c_root"), F.col("expiry")))
-    t = with_exchange(contract_ticks.dropDuplicates(["seq"]), exchanges, symbol_col="root")
+    t = with_exchange(contract_ticks.distinct(), exchanges, symbol_col="root")
     t = t.join(c, t["contract_id"] == c["_c_id"], "left")
     problem = (
         F.when(F.col("_c_id").isNull(), "unknown_contract")

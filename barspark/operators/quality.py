@@ -26,8 +26,8 @@ def split_good_bad(ticks: DataFrame):
     ticks once per seq with their reason."""
     t = ticks.withColumn("reason", tick_problem())
     good = (t.where(F.col("reason").isNull()).drop("reason")
-            .withColumn("trade_date", F.to_date("ts")).dropDuplicates(["seq"]))
-    bad = t.where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
+            .withColumn("trade_date", F.to_date("ts")).distinct())
+    bad = t.where(F.col("reason").isNotNull()).distinct()
     return good.select(*TICK_COLS, "trade_date"), bad.select(*TICK_COLS, "reason")
 
 
@@ -46,8 +46,8 @@ def delay_seconds():
 def late_ticks(ticks: DataFrame, lateness_seconds: float = 600.0) -> DataFrame:
     """Ticks that arrived more than ``lateness_seconds`` after their trade time, once per seq."""
     t = ticks.where(F.col("ts").isNotNull()).withColumn("delay_seconds", delay_seconds())
-    t = t.where(F.col("delay_seconds") > lateness_seconds).dropDuplicates(["seq"])
-    return t.select("symbol", "seq", "ts", "received_at", "delay_seconds")
+    t = t.where(F.col("delay_seconds") > lateness_seconds)
+    return t.select("symbol", "seq", "ts", "received_at", "delay_seconds").distinct()
 
 
 def symbol_history_span(ticks: DataFrame, exchanges: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -93,11 +93,11 @@ def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None) -> None:
 def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:
     """Append rows whose ``keys`` are not stored yet (an idempotent insert).
 
-    When ``partition_by`` is given it must be determined by the keys; only
-    the partitions the new rows touch are read for the check.
+    ``new`` must hold each key once. When ``partition_by`` is given it must
+    be determined by the keys; only the partitions the new rows touch are
+    read for the check.
     """
     spark = new.sparkSession
-    new = new.dropDuplicates(list(keys))
     if table_exists(spark, path):
         if partition_by:
             existing = _touched_existing(spark, path, new, partition_by)
