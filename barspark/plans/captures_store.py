@@ -49,7 +49,7 @@ def captured_bar_winners(captures: DataFrame) -> DataFrame:
                     "v.capture_id")
 
 
-def merge_captured_bars(captures: DataFrame, out: str) -> None:
+def merge_captured_bars(captures: DataFrame, out: str):
     """Merge the bars of ``captures`` into the store at ``out``.
 
     The store is keyed by (symbol, interval, datetime) and partitioned by
@@ -61,8 +61,8 @@ def merge_captured_bars(captures: DataFrame, out: str) -> None:
     times = _capture_days(captures).select("capture_id", "capture_time")
     b = bars.join(times, "capture_id").withColumn("bar_date", F.to_date("datetime"))
     b = b.select(*STORE_COLS, "capture_time", "pos", "bar_date")
-    upsert(b, out, ["symbol", "interval", "datetime"], ["interval", "bar_date"],
-           prefer=["capture_time", "capture_id", "pos"])
+    return upsert(b, out, ["symbol", "interval", "datetime"], ["interval", "bar_date"],
+                  prefer=["capture_time", "capture_id", "pos"])
 
 
 def reconcile(market, vendor: DataFrame) -> DataFrame:

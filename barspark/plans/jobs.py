@@ -48,8 +48,8 @@ def minute_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     m = _market(spark, data_dir)
     out = out or new_location(spark, "minute_bars")
     bars = B.resample_ticks(m.ticks, m.exchanges, "1", keep_order_keys=True)
-    write_table(bars.withColumn("bar_date", F.to_date("datetime")), out, ["bar_date"])
-    return read_back(spark, out).select(*B.BAR_COLS)
+    schema = write_table(bars.withColumn("bar_date", F.to_date("datetime")), out, ["bar_date"])
+    return read_back(spark, out, schema).select(*B.BAR_COLS)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +102,8 @@ def all_interval_bars(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or new_location(spark, "all_interval_bars")
     kwargs = {} if codes is None else {"codes": codes}
     bars = B.all_interval_bars(m.ticks, m.exchanges, **kwargs)
-    write_table(bars, out, ["interval"], spread=["symbol"])
-    stored = read_back(spark, out)
-    return stored.select(F.col("interval").cast("string").alias("interval"), *B.BAR_COLS)
+    schema = write_table(bars, out, ["interval"], spread=["symbol"])
+    return read_back(spark, out, schema).select("interval", *B.BAR_COLS)
 
 
 # ------------------------------------------------------------- history
@@ -116,8 +115,8 @@ def daily_history(spark: SparkSession, data_dir: str, out: str | None = None,
     m = _market(spark, data_dir)
     out = out or new_location(spark, "daily_history")
     result = H.daily_history(m.ticks, m.exchanges, m.splits, n_bars)
-    write_table(result.withColumn("part_symbol", F.col("symbol")), out, ["part_symbol"])
-    return read_back(spark, out).select(*B.BAR_COLS)
+    schema = write_table(result.withColumn("part_symbol", F.col("symbol")), out, ["part_symbol"])
+    return read_back(spark, out, schema).select(*B.BAR_COLS)
 
 
 def close_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +167,11 @@ def get_hist_many(spark: SparkSession, data_dir: str, out: str | None = None) ->
     m = _market(spark, data_dir)
     out = out or new_location(spark, "get_hist_many")
     answers, _ = H.answer_requests(m, m.requests)
-    write_table(answers, f"{out}/answers", ["interval"], spread=["request_id"])
+    schema = write_table(answers, f"{out}/answers", ["interval"], spread=["request_id"])
     invalid = normalize_requests(m.requests).where(F.col("error").isNotNull())
     write_table(invalid.join(m.requests.select("request_id", F.col("symbol").alias("raw_symbol")), "request_id"),
                 f"{out}/invalid")
-    return read_back(spark, f"{out}/answers").select(
+    return read_back(spark, f"{out}/answers", schema).select(
         "request_id", "symbol", "datetime", "open", "high", "low", "close", "volume")
 
 
@@ -451,8 +450,8 @@ def upsert_captured_bars(spark: SparkSession, data_dir: str, out: str | None = N
 
     m = _market(spark, data_dir)
     out = out or new_location(spark, "captured_bar_store")
-    merge_captured_bars(m.captures, out)
-    return read_back(spark, out).select(*STORE_COLS)
+    schema = merge_captured_bars(m.captures, out)
+    return read_back(spark, out, schema).select(*STORE_COLS)
 
 
 def reconcile_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:

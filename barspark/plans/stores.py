@@ -24,13 +24,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite",
-                spread=None) -> None:
+                spread=None):
     """Write ``df`` as Parquet; with partitions, an overwrite replaces only the
     partitions present in ``df``.
 
     ``spread`` adds columns to the write shuffle so that one large partition
-    value (the one-minute interval, say) is written by many tasks.
+    value (the one-minute interval, say) is written by many tasks. Returns
+    the written schema: reading the table back with it keeps partition
+    columns typed as written instead of inferred from folder names.
     """
+    schema = df.schema
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -44,6 +47,7 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return schema
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -54,7 +58,7 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def _touched_existing(spark: SparkSession, path: str, new: DataFrame, partition_by) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
-    existing = spark.read.parquet(path)
+    existing = spark.read.schema(new.schema).parquet(path)
     touched = new.select(*partition_by).distinct()
     # A semi-join on partition columns lets dynamic partition pruning skip
     # every partition the new rows do not touch.
@@ -87,7 +91,7 @@ def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None) -> None:
         # Reliable checkpoint: the rows being overwritten are no longer read
         # from the table itself, and a lost executor recomputes from here.
         merged = merged.checkpoint(eager=True)
-    write_table(merged, path, partition_by)
+    return write_table(merged, path, partition_by)
 
 
 def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:
@@ -102,6 +106,6 @@ def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:
         if partition_by:
             existing = _touched_existing(spark, path, new, partition_by)
         else:
-            existing = spark.read.parquet(path)
+            existing = spark.read.schema(new.schema).parquet(path)
         new = new.join(existing.select(*keys), list(keys), "left_anti")
-    write_table(new, path, partition_by, mode="append")
+    return write_table(new, path, partition_by, mode="append")
