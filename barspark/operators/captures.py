@@ -60,7 +60,10 @@ def frames(chunks: DataFrame, keep=("capture_id", "seq")) -> DataFrame:
     payloads = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     zipped = F.arrays_zip(lengths.alias("len"), payloads.alias("payload"))
     f = chunks.select(*keep, F.posexplode(zipped).alias("pos", "fr"))
-    parsed = F.from_json(F.col("payload"), "m string, p string")
+    # Only a payload that is one whole JSON object has a method: Spark's parser
+    # would otherwise accept an object followed by trailing text.
+    body = F.trim(F.col("payload"))
+    parsed = F.when(body.startswith("{") & body.endswith("}"), F.from_json(F.col("payload"), "m string, p string"))
     return (
         f.select(*keep, F.col("pos").cast("int").alias("pos"),
                  F.col("fr.len").try_cast("int").alias("declared_length"),
