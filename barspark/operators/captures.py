@@ -111,10 +111,14 @@ def _number(v, i):
     return F.get(v, i).try_cast("double")
 
 
-def parse_series(series: DataFrame) -> DataFrame:
-    """One typed row per element of each capture's series; bad values are NULL."""
+def parse_series(series: DataFrame, values_key: str = "v") -> DataFrame:
+    """One typed row per element of each capture's series; bad values are NULL.
+
+    ``values_key`` names the element's list of [time, open, high, low, close,
+    volume] values.
+    """
     e = series.select("capture_id", "symbol", "interval", F.posexplode("series").alias("pos", "elem"))
-    v = F.from_json(F.col("elem"), "i string, v array<string>").getField("v")
+    v = F.from_json(F.col("elem"), f"`{values_key}` array<string>").getField(values_key)
     e = e.withColumn("_v", v)
     t0 = _number(F.col("_v"), 0)
     micros = F.when(~F.isnan(t0), F.round(t0 * F.lit(1_000_000)).try_cast("long"))
@@ -127,9 +131,9 @@ def parse_series(series: DataFrame) -> DataFrame:
     return out
 
 
-def parse_bars(captures: DataFrame) -> DataFrame:
+def parse_bars(captures: DataFrame, values_key: str = "v") -> DataFrame:
     """Bar elements of every capture's first series, typed, bad values NULL."""
-    return parse_series(capture_series(captures)).select(*PARSED_COLS)
+    return parse_series(capture_series(captures), values_key).select(*PARSED_COLS)
 
 
 def _well_formed():
@@ -163,6 +167,11 @@ def fill_missing_compat(parsed: DataFrame) -> DataFrame:
     return out.select(*BAR_COLS)
 
 
+def fill_missing(parsed: DataFrame, compat: bool = False) -> DataFrame:
+    """Usable bars from parsed elements: the default rule, or the client's rule with ``compat``."""
+    return fill_missing_compat(parsed) if compat else fill_missing_bars(parsed)
+
+
 def capture_status(captures: DataFrame, parsed: DataFrame | None = None,
                    series: DataFrame | None = None) -> DataFrame:
     """One row per capture: usable bar count and the first status that applies.

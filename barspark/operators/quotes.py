@@ -64,12 +64,16 @@ def quote_rows(adjusted: DataFrame) -> DataFrame:
 
 
 def quote_snapshot(ticks: DataFrame, exchanges: DataFrame, splits: DataFrame, listings: DataFrame,
-                   as_of=None, dedupe: bool = True) -> DataFrame:
+                   as_of=None, dedupe: bool = True, fields: list[str] | None = None) -> DataFrame:
     """Latest quote per symbol with the 23 subscribed quote fields.
 
     With ``as_of`` (a UTC timestamp string or datetime) only ticks at or before
     it count, and ``current_session`` is the session at that instant.
+    ``fields`` keeps only the named quote fields (``symbol`` always stays).
     """
+    if fields is not None:
+        full = quote_snapshot(ticks, exchanges, splits, listings, as_of, dedupe)
+        return full.select("symbol", *[f for f in fields if f != "symbol"])
     t = ticks
     if as_of is not None:
         t = t.where(F.col("ts") <= F.lit(str(as_of)).cast("timestamp_ntz"))

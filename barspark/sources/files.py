@@ -52,3 +52,54 @@ def read_tick_csv(spark: SparkSession, path: str, mapping: dict[str, str],
     if symbols is not None:
         raw = raw.where(F.col(mapping["symbol"]).isin(*symbols))
     return raw.select(*[F.col(mapping[c]).try_cast(t).alias(c) for c, t in STANDARD_TICK_TYPES.items()])
+
+
+def _reader(spark: SparkSession, fmt: str, schema):
+    r = spark.read.schema(schema)
+    if fmt == "csv":
+        r = r.option("header", "true")
+    return r.format(fmt)
+
+
+def read_captures(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Recorded responses, one row per chunk, in the captures schema.
+
+    ``format`` is ``parquet`` or ``json`` (rows with the captures columns) or
+    ``text`` (a folder of ``<capture_id>.txt`` dumps, chunks one per line).
+    """
+    if format == "text":
+        return as_captures(read_capture_dumps(spark, path))
+    return _reader(spark, format, CAPTURES).load(path)
+
+
+def _standard(spark: SparkSession, path: str, format: str, types: dict, columns: dict | None,
+              symbols: list[str] | None, symbol_col: str = "symbol") -> DataFrame:
+    columns = columns or {c: c for c in types}
+    if format == "csv":
+        schema = T.StructType([T.StructField(src, T.StringType()) for src in columns.values()])
+        raw = _reader(spark, "csv", schema).load(path)
+    else:
+        raw = spark.read.format(format).load(path)
+    if symbols is not None:
+        raw = raw.where(F.col(columns[symbol_col]).isin(*symbols))
+    return raw.select(*[F.col(columns[c]).try_cast(t).alias(c) for c, t in types.items()])
+
+
+def read_ticks(spark: SparkSession, path: str, format: str = "parquet", columns: dict | None = None,
+               symbols: list[str] | None = None) -> DataFrame:
+    """Stored ticks (Parquet, CSV or JSON) mapped onto the standard tick schema.
+
+    ``columns`` maps standard names to the file's names; a symbol list is a
+    filter on the raw column, which reaches the scan.
+    """
+    return _standard(spark, path, format, STANDARD_TICK_TYPES, columns, symbols)
+
+
+BAR_TYPES = {"symbol": "string", "datetime": "timestamp_ntz", "open": "double", "high": "double",
+             "low": "double", "close": "double", "volume": "double"}
+
+
+def read_bars(spark: SparkSession, path: str, format: str = "parquet", columns: dict | None = None,
+              symbols: list[str] | None = None) -> DataFrame:
+    """Stored bars (Parquet, CSV or JSON) mapped onto the standard bar schema."""
+    return _standard(spark, path, format, BAR_TYPES, columns, symbols)

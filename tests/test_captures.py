@@ -156,3 +156,11 @@ def test_anomalies_on_odd_rows(spark, odd_dir):
         done = d[d.chunk.str.contains("series_completed", regex=False)]
         cut = done.seq.min() if len(done) else None
         assert a.loc[cid, "after_completion"] == (0 if cut is None else int((d.seq > cut).sum()))
+
+
+def test_values_key_and_fill_missing(spark):
+    c = caps(spark, ("k", [frame('{"m":"data","p":["cs_x",{"s":[{"i":0,"w":[%d,1,2,0.5,1.5]}]}]}' % T0), DONE]))
+    parsed = C.parse_bars(c, values_key="w")
+    rows = C.fill_missing(parsed).collect()
+    assert [(r.open, r.close, r.volume) for r in rows] == [(1.0, 1.5, 0.0)]
+    assert C.fill_missing(parsed, compat=True).first().volume == 0.0

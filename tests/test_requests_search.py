@@ -96,3 +96,13 @@ def test_parse_search_results(spark):
                               "search_id long, body string")
     got = sorted((x.search_id, x.pos, x.symbol, x.hit.get("n")) for x in parse_search_results(r).collect())
     assert got == [(1, 0, "B", None), (1, 0, "SOLUSD", "3")]
+
+
+def test_generic_tick_readers(spark, small_dir, tmp_path):
+    from barspark.sources.files import read_ticks
+
+    m = Market(spark, small_dir)
+    m.ticks.write.json(str(tmp_path / "json"))
+    got = read_ticks(spark, str(tmp_path / "json"), "json", symbols=["QBIT:ZORAUSD"])
+    assert got.count() == m.ticks.where("symbol = 'QBIT:ZORAUSD'").count()
+    assert dict(got.dtypes)["ts"] == "timestamp_ntz"
