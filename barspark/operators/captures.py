@@ -40,10 +40,11 @@ def trim_captures(captures: DataFrame) -> DataFrame:
     """Chunks up to and including the first completion chunk, each seq once.
 
     Repeated chunks are exact copies, so ``distinct`` removes them with a hash
-    aggregate. The window on ``capture_id`` and the distinct share one
-    shuffle: the second needs no new partitioning.
+    aggregate that combines copies map-side; only then are a capture's chunks
+    brought together for the window, so a massively repeated chunk never
+    reaches one task in bulk.
     """
-    c = with_cut(captures).distinct()
+    c = with_cut(captures.distinct())
     return c.where(F.col("cut").isNull() | (F.col("seq") <= F.col("cut"))).drop("cut")
 
 
@@ -205,7 +206,7 @@ def capture_chunk_anomalies(captures: DataFrame) -> DataFrame:
     arrivals, frames with a wrong declared length, chunks after completion."""
     rows = captures.groupBy("capture_id").agg(
         F.count("*").alias("_rows"), F.count_distinct("seq").alias("_distinct"))
-    distinct = with_cut(captures).distinct()
+    distinct = with_cut(captures.distinct())
     w = Window.partitionBy("capture_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     d = distinct.withColumn("_prev_max", F.max("received_at").over(w))
     per = d.groupBy("capture_id").agg(
