@@ -89,3 +89,35 @@ def test_schemas_are_declared():
     assert TICKS["ts"].dataType.typeName() == "timestamp_ntz"
     assert CAPTURES["chunk"].dataType.typeName() == "string"
     assert F is not None
+
+
+def test_stream_contract_bars_equal_batch(spark, small_dir):
+    from barspark.operators.futures import continuous_futures
+    from barspark.streaming.jobs import stream_contract_bars
+
+    m = Market(spark, small_dir)
+    base = tempfile.mkdtemp(prefix="stream-fut-")
+    stream_contract_bars(spark, small_dir, m.contracts, m.exchanges, f"{base}/sink", f"{base}/ckpt",
+                         glob="contract_ticks.parquet")
+    got = spark.read.parquet(f"{base}/sink").toPandas()
+    front = continuous_futures(on_time(m.contract_ticks, 600.0), m.contracts, m.exchanges, depths=(1,))
+    want = batch_windowed_bars(front.select("symbol", "ts", "seq", "price", "size"), "15").drop("_end").toPandas()
+    rows_equal(got, want, ["symbol", "datetime"])
+
+
+def test_stream_late_tick_counts_equal_batch(spark, small_dir):
+    from barspark.operators.quality import late_ticks
+    from barspark.streaming.jobs import stream_late_tick_counts
+
+    m = Market(spark, small_dir)
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    src = f"{base}/src"
+    os.makedirs(src)
+    _split_files(spark, m.ticks, src, 3)
+    stream_late_tick_counts(spark, f"{src}/*", f"{base}/sink", f"{base}/ckpt", max_files_per_trigger=1)
+    got = spark.read.parquet(f"{base}/sink").select("symbol", F.col("trade_date").cast("date"), "late",
+                                                      "max_delay_seconds").toPandas()
+    late = late_ticks(m.ticks.where(F.col("price").isNotNull()))
+    want = late.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
+        F.count("*").alias("late"), F.max("delay_seconds").alias("max_delay_seconds")).toPandas()
+    rows_equal(got, want, ["symbol", "trade_date"])
