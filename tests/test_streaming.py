@@ -121,3 +121,22 @@ def test_stream_late_tick_counts_equal_batch(spark, small_dir):
     want = late.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
         F.count("*").alias("late"), F.max("delay_seconds").alias("max_delay_seconds")).toPandas()
     rows_equal(got, want, ["symbol", "trade_date"])
+
+
+def test_stream_captures_idle_timeout(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="stream-idle-")
+    t0 = dt.datetime(2024, 1, 5)
+    # Made-up responses: one completes, one never sends its closing message.
+    data = '{"m":"data","p":["cs_x",{"s":[{"i":0,"v":[1704067200,1,2,0.5,1.5,3]}]}]}'
+    done = '{"m":"series_completed","p":["cs_x"]}'
+    rows = [("full", "QBIT:X", "1D", 0, t0, f"~m~{len(data)}~m~{data}"),
+            ("full", "QBIT:X", "1D", 1, t0, f"~m~{len(done)}~m~{done}"),
+            ("cut", "QBIT:Y", "1D", 0, t0, f"~m~{len(data)}~m~{data}")]
+    spark.createDataFrame(rows, CAPTURES).coalesce(1).write.parquet(f"{base}/src")
+    stream_captures(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt", idle_seconds=2.0)
+    closures = {r.capture_id: r.closed_by for r in spark.read.parquet(f"{base}/out/closures").collect()}
+    assert closures == {"full": "completed", "cut": "idle"}
+    status = {r.capture_id: (r.bars, r.status) for r in spark.read.parquet(f"{base}/out/status").collect()}
+    assert status == {"full": (1, "ok"), "cut": (1, "incomplete")}
