@@ -1,6 +1,6 @@
 """barspark: open/high/low/close/volume bars and market-data jobs on Apache Spark.
 
-The package turns trade ticks, futures ticks, reference tables, recorded feed
+The package turns trade ticks, futures ticks, exchange, split, contract and listing tables, recorded feed
 responses and symbol searches into bar stores, history answers, quotes and
 data-quality reports, using the DataFrame and Structured Streaming APIs.
 

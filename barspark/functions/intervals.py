@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Interval names and their codes, in the order the history client lists them.
+# Interval names and their codes, from one minute to one month.
 INTERVALS = {
     "min_1": "1",
     "min_3": "3",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table (rows) that is shipped whole to every task. Above
+# Largest lookup table (rows) that is shipped whole to every task. Above
 # it the join falls back to a shuffle join, where adaptive execution splits
 # skewed keys.
 BROADCAST_MAX_ROWS = 200_000

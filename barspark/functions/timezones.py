@@ -28,7 +28,7 @@ def session_label(local_ts: Column, known: Column, open_min: Column, close_min:
 
     Ranges are half-open in minutes after local midnight; seconds count, so
     09:14:59 is before a 555-minute open. NULL extended bounds mean no extended
-    hours. An exchange missing from the reference table is always regular.
+    hours. An exchange missing from the exchange table is always regular.
     """
     t = seconds_of_day(local_ts)
     in_regular = (t >= open_min * 60) & (t < close_min * 60)

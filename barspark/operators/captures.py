@@ -149,7 +149,7 @@ def fill_missing_bars(parsed: DataFrame) -> DataFrame:
 
 
 def fill_missing_compat(parsed: DataFrame) -> DataFrame:
-    """The history client's repair: NULL fields become 0.0, and from the first
+    """The compatibility repair: NULL fields become 0.0, and from the first
     NULL field on, every volume of the capture is 0.0 (NaN counts as a number).
 
     A running ``bool_or`` over the capture's elements by position; one window
@@ -169,7 +169,7 @@ def fill_missing_compat(parsed: DataFrame) -> DataFrame:
 
 
 def fill_missing(parsed: DataFrame, compat: bool = False) -> DataFrame:
-    """Usable bars from parsed elements: the default rule, or the client's rule with ``compat``."""
+    """Usable bars from parsed elements: the default rule, or the compatibility rule with ``compat``."""
     return fill_missing_compat(parsed) if compat else fill_missing_bars(parsed)
 
 

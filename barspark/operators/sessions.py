@@ -17,7 +17,7 @@ def with_exchange(df: DataFrame, exchanges: DataFrame, symbol_col: str = "symbol
 
     The exchange is the text of ``symbol_col`` before the first ':'. Codes match
     exactly. An exchange missing from ``exchanges`` (or one with a NULL zone) is
-    treated as UTC with its regular session open all day. The reference table
+    treated as UTC with its regular session open all day. The exchange table
     is joined by broadcast after a row-count check.
     """
     ex = checked_broadcast(exchanges.select(

@@ -1,7 +1,7 @@
 """History requests: the last N bars of a symbol, one request or many.
 
 A request names a symbol, exchange, interval, bar count, optional futures
-depth and session choice, with the history client's defaults: exchange
+depth and session choice, with these defaults: exchange
 ``NSE``, daily bars, 10 bars, no contract, regular session.
 """
 

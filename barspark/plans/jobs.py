@@ -409,7 +409,7 @@ def fill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded bars repaired exactly as the history client does."""
+    """Recorded bars repaired by the compatibility rule."""
     from barspark.operators import captures as C
 
     return C.fill_missing_compat(C.parse_bars(_market(spark, data_dir).captures))
