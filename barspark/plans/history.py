@@ -134,22 +134,28 @@ def _spec_bars(t: DataFrame, specs: DataFrame) -> DataFrame:
     """Bars for many (symbol, interval, extended) series at once.
 
     ``t`` holds localized, session-labelled ticks keyed by series ``symbol``.
-    Each tick joins the specs of its symbol whose session choice admits it,
-    and its bar start follows the spec's interval code (one CASE per row).
+    Ticks are first reduced to one-minute bars per symbol (a session never
+    splits a minute), keeping the UTC times of each minute's first and last
+    tick. Only those minute bars fan out to the specs of their symbol whose
+    session choice admits them; each spec's bars are then rolled up with
+    scalar ordering keys, so the fan-out feeds a hash aggregate and raw ticks
+    are shuffled once however many series ask for a symbol.
     """
     from barspark.functions.intervals import bar_start
     from barspark.functions.joins import checked_broadcast
-    from barspark.operators.bars import ohlcv
 
+    minute = resample_local(t, "1", keys=("symbol", "session", "open_min"), keep_order_keys=True)
     sp = checked_broadcast(specs.select(
         F.col("symbol").alias("_sp_symbol"), F.col("interval").alias("_sp_interval"),
         F.col("extended_session").alias("_sp_ext")).distinct())
     admitted = (F.col("session") == "regular") | (F.col("_sp_ext") & (F.col("session") == "extended"))
-    j = t.join(sp, (F.col("symbol") == F.col("_sp_symbol")) & admitted)
-    j = j.withColumn("datetime", bar_start(F.col("local_ts"), F.col("_sp_interval"), F.col("open_min")))
+    j = minute.join(sp, (F.col("symbol") == F.col("_sp_symbol")) & admitted)
+    j = j.withColumn("_start", bar_start(F.col("datetime"), F.col("_sp_interval"), F.col("open_min")))
     return (j.groupBy("symbol", F.col("_sp_interval").alias("interval"),
-                      F.col("_sp_ext").alias("extended_session"), "datetime")
-            .agg(*ohlcv()).drop("first_ts", "last_ts"))
+                      F.col("_sp_ext").alias("extended_session"), F.col("_start").alias("datetime"))
+            .agg(F.min_by("open", "first_ts").alias("open"), F.max("high").alias("high"),
+                 F.min("low").alias("low"), F.max_by("close", "last_ts").alias("close"),
+                 F.sum("volume").alias("volume")))
 
 
 def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
