@@ -40,3 +40,12 @@ def test_tick_filters_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(symbol,QBIT:ZORAUSD\)", plan)
     daily = _plan(jobs.daily_bars(spark, small_dir))
     assert "received_at" not in re.search(r"ReadSchema: (struct<[^>]*>)", daily).group(1)
+
+
+def test_search_avoids_pairwise_joins(spark, small_dir):
+    from barspark.operators.search import search_many
+    from barspark.sources.tables import Market
+
+    m = Market(spark, small_dir)
+    plan = _plan(search_many(m.searches, m.listings))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
