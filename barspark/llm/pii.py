@@ -30,12 +30,12 @@ _STRICT = {
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
-# Generators: the kinds they propose and what they look for.
+# Generators: the kinds they propose, what a text must hold for them to run, and what they look for.
 _LOOSE = (
-    (("email",), r"(?i)[a-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}"
+    (("email",), r"(?i)@|[(\[]at[)\]]", r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}"
                  r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]{1,63}){1,8}"),
-    (("card", "phone"), r"\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,22}"),
-    (("ip",), r"(?i)(?<![0-9a-z:])[0-9a-f]{1,4}(?::{1,2}[0-9a-f]{1,4}){3,7}(?![0-9a-z:])"),
+    (("card", "phone"), r"[0-9]", r"\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,22}"),
+    (("ip",), r"(?i):[0-9a-f]{0,4}:", r"(?i)(?<![0-9a-z:])[0-9a-f]{1,4}(?::{1,2}[0-9a-f]{1,4}){3,7}(?![0-9a-z:])"),
 )
 
 # Phrases to learn from: what stands in them (or "none"), with 9 for any digit.
@@ -122,16 +122,15 @@ def _strict_spans(docs: DataFrame, *columns: str) -> DataFrame:
 def _proposals(docs: DataFrame, *columns: str) -> DataFrame:
     """Adds ``proposed``: loose candidates with their features, without those that touch a strict span."""
     nothing = F.array().cast("array<string>")
-    may_hold = F.rlike("text", F.lit(r"(?i)@|[0-9]|[(\[]at[)\]]"))
     pieces = {}
-    for i, (_, pattern) in enumerate(_LOOSE):
+    for i, (_, needs, pattern) in enumerate(_LOOSE):
         for name, value in zip(("hits", "gaps"), _spans(F.col("text"), pattern), strict=True):
-            pieces[f"{name}{i}"] = F.when(may_hold, value).otherwise(nothing)
+            pieces[f"{name}{i}"] = F.when(F.rlike("text", F.lit(needs)), value).otherwise(nothing)
     found = computed(docs, *columns, **pieces)
     placed = computed(found, *columns, **{f"found{i}": _placed(f"hits{i}", f"gaps{i}") for i in range(len(_LOOSE))})
     proposed = [f"""transform(found{i}, x -> named_struct('kind', {KINDS.index(k)}, 'start', x.start, 'end', x.end,
         'hit', x.hit, 'before', substr(text, greatest(x.start - 15, 1), least(x.start, 16)),
-        'after', substr(text, x.end + 1, 2)))""" for i, (kinds, _) in enumerate(_LOOSE) for k in kinds]
+        'after', substr(text, x.end + 1, 2)))""" for i, (kinds, *_) in enumerate(_LOOSE) for k in kinds]
     free = "filter(p, x -> not exists(base, b -> b.start < x.end and x.start < b.end))"
     return computed(computed(placed, *columns, p=F.expr(f"concat({', '.join(proposed)})")), *columns,
                     proposed=F.expr(free))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm import mixing, pii, quality, url_filter
+from barspark.llm import mixing, near_duplicates as near, pii, quality, url_filter
 
 # Sites that are known to be wanted or not: verdict, host (with its subdomains) and start of the path.
 SITE_RULES = (
@@ -34,6 +34,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("added").cast("long").alias("n_added"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, by pairs of neighbouring words."""
+    return near.near_duplicates(_table(spark, data_dir, "documents"), length=2)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and what each source was to give."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
