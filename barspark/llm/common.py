@@ -51,3 +51,10 @@ def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFra
     """A small table given in code, such as a rule list, as part of the plan itself."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name

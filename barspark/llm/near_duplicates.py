@@ -106,6 +106,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps: one document of each group."""
+    gone = near_duplicates(docs, length, percent).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def _unmet(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of one bucket that are in different components and were not compared with each other yet.
 

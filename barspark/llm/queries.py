@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm import mixing, near_duplicates as near, pii, quality, url_filter
+from barspark.llm import line_dedup, mixing, packing, pii, quality, toxicity, url_filter
+from barspark.llm import near_duplicates as near
 
 # Sites that are known to be wanted or not: verdict, host (with its subdomains) and start of the path.
 SITE_RULES = (
@@ -39,6 +42,39 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.near_duplicates(_table(spark, data_dir, "documents"), length=2)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_recurring_lines(docs, count_as="n_dropped")
+
+
+def tokenizer_file() -> str:
+    """The tokenizer that sequences are packed for, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 4,096 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that never saw the third of the labels kept for checking it."""
+    return toxicity.train(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of held-out rows play no part in it."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted",
+                         "offending")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and what each source was to give."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+@lru_cache(maxsize=4)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    both = np.stack([np.full(n, _BASE), np.full(n, _INVERSE)])
+    both[:, 0] = 1
+    return tuple(np.multiply.accumulate(both, axis=1))
 
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a 64-bit hash of each of its words in order; A to Z count as lower case, null as empty."""
+    hashes, ends = flat_word_hashes(texts)
+    return np.split(hashes, ends[1:-1]) if len(texts) else []
+
+
+def flat_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words in one array, and where each text's begin and end in it."""
     texts = texts.fill_null("").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[-1] == ends[0]:
-        return [np.empty(0, np.uint64)] * len(texts)
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     hashes, starts, at, stop = [], [], int(ends[0]), int(ends[-1])
-    size = 0
     while at < stop:  # in pieces that end where a word does, so that memory stays bounded for any length
         end = min(at + _PIECE, stop)
         while end < stop and not (data[end] == 32 or 9 <= data[end] <= 13):
             end += 1
         part = data[at:end]
-        if len(part) > size:
-            size = max(len(part), _PIECE)
-            up, down = _powers(_BASE, size), _powers(_INVERSE, size)
+        up, down = _powers(max(_PIECE, 1 << len(part).bit_length()))
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = ~((part == 32) | ((part >= 9) & (part <= 13)))
         cut = np.zeros(len(part) + 1, bool)
@@ -55,7 +61,7 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
         hashes.append(mix((sums[last + 1] - sums[first]) * down[first]))
         starts.append(first + at)
         at = end
-    return np.split(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends[1:-1]))
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
