@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm import line_dedup, mixing, packing, pii, quality, toxicity, url_filter
+from barspark.llm import embeddings, line_dedup, mixing, packing, pii, quality, toxicity, url_filter
 from barspark.llm import near_duplicates as near
 
 # Sites that are known to be wanted or not: verdict, host (with its subdomains) and start of the path.
@@ -75,6 +75,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          "offending")
 
 
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near-duplicates and group of every embedding vector."""
+    return embeddings.linked_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and what each source was to give."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
