@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm import embeddings, line_dedup, mixing, packing, pii, quality, toxicity, url_filter
+from barspark.llm import embeddings, html_text, line_dedup, mixing, packing, pii, quality, toxicity, url_filter
 from barspark.llm import near_duplicates as near
 
 # Sites that are known to be wanted or not: verdict, host (with its subdomains) and start of the path.
@@ -80,6 +80,12 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.linked_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.extract_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and what each source was to give."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
