@@ -3,7 +3,7 @@
 1. Each document becomes the set of its word shingles. Documents with equal sets
    form a class, and only one of each class is compared further.
 2. MinHash values are grouped into bands; classes that agree on a band meet in a
-   bucket. Members of a bucket are compared with its smallest member only, and
+   bucket. Members of a bucket are compared with one of them only, and
    afterwards with those that did not end up in the same component, so large
    groups of copies need few pairs and no link between components is missed.
 3. The MinHash values are also folded into a bitmap that keeps the parity of hits
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barspark.llm.common import computed, keep
@@ -87,16 +87,18 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
                                 "bands array<long>, sketch array<long>"), "signatures")
     classes = keep(made.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"),
-        F.any_value("sketch").alias("sketch")), "classes")
+        F.any_value("sketch").alias("sketch"), F.any_value("n_shingles").alias("n_shingles")), "classes")
     banded = classes.select("first", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
+    # Another head in each bucket: whoever is too far from one copy of a large group meets up to BANDS others.
+    head = F.min(F.struct(F.xxhash64("first", "bucket"), "first"))["first"].alias("head")
+    buckets = banded.groupBy("bucket").agg(head, F.count("*").alias("n")).where("n > 1")
     met = keep(banded.join(buckets, "bucket"), "buckets")
     sketches = classes.select("first", "sketch")
 
     links = _confirmed(docs, sketches, met.where("first <> head").select(
-        F.col("head").alias("a"), F.col("first").alias("b")).distinct(), length, percent)
+        F.least("head", "first").alias("a"), F.greatest("head", "first").alias("b")).distinct(), length, percent)
     groups = components(links)
-    rest = _confirmed(docs, sketches, _unmet(met, groups), length, percent)
+    rest = _confirmed(docs, sketches, _unmet(met, groups, classes, percent), length, percent)
     if not rest.isEmpty():
         groups = components(links.union(rest))
     grouped = classes.join(groups, classes["first"] == groups["node"], "left").select(
@@ -112,34 +114,48 @@ def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80)
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
-def _unmet(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different components and were not compared with each other yet.
+def _unmet(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different components and may be linked, but were not compared yet.
 
     One side leaves out the bucket's largest component, so a large group of
-    copies is only compared with the few members that are apart from it.
+    copies only meets the few members that are apart from it. Sets of too
+    different sizes cannot be linked: only those of the same or the next size
+    class meet, and of these only pairs with close sketches are returned.
     """
     placed = (met.where("n > 2").join(groups, met["first"] == groups["node"], "left")
               .select("bucket", "first", "head", F.coalesce("component", "first").alias("component")))
     sizes = placed.groupBy("bucket", "component").count()
     split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    placed = placed.join(split, "bucket")
-    apart = placed.where("component <> largest and first <> head").select(
-        "bucket", F.col("first").alias("a"), F.col("component").alias("of_a"))
-    others = placed.where("first <> head")
-    return (apart.join(others, "bucket").where("of_a <> component and (component = largest or a < first)")
-            .select(F.least("a", "first").alias("a"), F.greatest("a", "first").alias("b")).distinct())
+    size_class = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    placed = placed.join(split, "bucket").where("first <> head").join(
+        classes.select("first", F.col("sketch").alias("sketch_b"), size_class.alias("class")), "first")
+    apart = placed.where("component <> largest").select(
+        "bucket", F.col("first").alias("a"), F.col("component").alias("of_a"), F.col("sketch_b").alias("sketch_a"),
+        F.explode(F.expr("array(class - 1, class, class + 1)")).alias("class"))
+    wanted = F.expr("of_a <> component and (component = largest or a < first)") & _close(percent)
+    left, right = apart.alias("l"), placed.alias("r")
+    same = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.class") == F.col("r.class"))
+    return left.join(right, same & wanted).select(
+        F.least("a", "first").alias("a"), F.greatest("a", "first").alias("b")).distinct()
+
+
+def _close(percent: int) -> Column:
+    """Whether sketch_a and sketch_b differ in few enough bits for sets that share ``percent`` of their union.
+
+    Leaves room for a fifth of all values more to differ: four standard deviations.
+    """
+    changed = 2 * BANDS * ROWS * (1.2 - percent / 100)
+    most = SKETCH_BITS / 2 * (1 - math.exp(-2 * changed / SKETCH_BITS))
+    words = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(words) <= most
 
 
 def _confirmed(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    # Bits that differ if a fifth of the values more than allowed do: four standard deviations of leeway.
-    changed = 2 * BANDS * ROWS * (1.2 - percent / 100)
-    most = SKETCH_BITS / 2 * (1 - math.exp(-2 * changed / SKETCH_BITS))
     left = sketches.select(F.col("first").alias("a"), F.col("sketch").alias("sketch_a"))
     right = sketches.select(F.col("first").alias("b"), F.col("sketch").alias("sketch_b"))
-    differ = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)")
-    close = keep(pairs.join(right, "b").join(left, "a").where(differ <= most).select("a", "b"), "pairs")
+    close = keep(pairs.join(right, "b").join(left, "a").where(_close(percent)).select("a", "b"), "pairs")
     named = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = keep(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .mapInArrow(_full_sets(length), "doc_id long, shingles array<long>"), "shingle-sets")
