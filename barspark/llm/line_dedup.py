@@ -1,8 +1,8 @@
 """Dropping lines that recur across documents: notices, menus, licences, passages.
 
 Lines are parsed down a tree of fixed depth: first by their number of tokens, then
-token by token over the leading ones. Tokens that hold a digit count as variable,
-and so does all that follows the leading tokens. Lines that end in the same leaf
+token by token over the leading ones. Tokens that hold a digit count as variable
+(but for lines made of little else), and so does all that follows the leading tokens. Lines that end in the same leaf
 share a template. A template that enough different documents hold is dropped
 from all of them.
 
@@ -30,11 +30,22 @@ _WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+_DIGIT = re.compile("[0-9]")
+
+
+def _generalised(line: str) -> str:
+    """The line with 0 for each token that holds a digit, unless these are most of it, as in a table of figures."""
+    if not _DIGIT.search(line):
+        return line
+    general, changed = _WITH_DIGIT.subn("0", line)
+    return general if 2 * changed <= len(line.split()) else line
+
+
 class _Parsed:
     """The lines of a batch of texts and the leaf each falls in, as a 64-bit number; 0 for lines without a word."""
 
     def __init__(self, texts: list[str | None], depth: int) -> None:
-        split = [_WITH_DIGIT.sub("0", t or "").split("\n") for t in texts]
+        split = [[_generalised(line) for line in (t or "").split("\n")] for t in texts]
         self.line_ends = np.cumsum([0, *map(len, split)])
         self.words, ends = flat_word_hashes(pa.array([line for lines in split for line in lines], pa.string()))
         count = np.diff(ends)
