@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.joins import checked_broadcast
 from barspark.operators.sessions import with_exchange
 
 
@@ -61,7 +60,7 @@ def continuous_futures(contract_ticks: DataFrame, contracts: DataFrame, exchange
     """
     from barspark.operators.bars import valid_ticks
 
-    sched = checked_broadcast(roll_schedule(contracts, [d for d in depths if d >= 1]).select(
+    sched = (roll_schedule(contracts, [d for d in depths if d >= 1]).select(
         F.col("root").alias("_r_root"), F.col("contract_id").alias("_r_cid"), F.col("depth"),
         F.col("symbol"), F.col("first_date").alias("_r_from"), F.col("last_date").alias("_r_to")))
     t = with_exchange(valid_ticks(contract_ticks, dedupe), exchanges, symbol_col="root")
@@ -79,7 +78,7 @@ def expired_contract_ticks(contract_ticks: DataFrame, contracts: DataFrame, exch
 
     One row per distinct seq with a problem; the first that applies wins.
     """
-    c = checked_broadcast(clean_contracts(contracts).select(
+    c = (clean_contracts(contracts).select(
         F.col("contract_id").alias("_c_id"), F.col("root").alias("_c_root"), F.col("expiry")))
     t = with_exchange(contract_ticks.distinct(), exchanges, symbol_col="root")
     t = t.join(c, t["contract_id"] == c["_c_id"], "left")

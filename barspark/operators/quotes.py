@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.joins import checked_broadcast
 from barspark.functions.timezones import EXTENDED, REGULAR, local_time, session_label
 from barspark.plans.history import session_ticks
 
@@ -82,7 +81,7 @@ def quote_snapshot(ticks: DataFrame, exchanges: DataFrame, splits: DataFrame, li
     if as_of is not None:
         q = _session_at(q, exchanges, as_of)
         return q.select(*QUOTE_COLS)
-    lst = checked_broadcast(listings.select(F.col("symbol").alias("_l_symbol"), *LISTING_FIELDS))
+    lst = (listings.select(F.col("symbol").alias("_l_symbol"), *LISTING_FIELDS))
     j = q.join(lst, q["symbol"] == lst["_l_symbol"], "left")
     return j.select(*QUOTE_COLS, *LISTING_FIELDS)
 

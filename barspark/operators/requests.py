@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.intervals import interval_code
-from barspark.functions.joins import checked_broadcast
 from barspark.functions.symbols import contract_number, future_depth, future_root, qualified_symbol
 
 DEFAULT_EXCHANGE = "NSE"
@@ -63,8 +62,8 @@ def resolve_symbols(requests: DataFrame, listings: DataFrame, contracts: DataFra
     """
     valid = normalize_requests(requests).where(F.col("error").isNull())
     valid = valid.withColumn("root", future_root(F.col("symbol")))
-    roots = checked_broadcast(contracts.select(F.col("root").alias("_root")).distinct())
-    lst = checked_broadcast(listings.select(
+    roots = (contracts.select(F.col("root").alias("_root")).distinct())
+    lst = (listings.select(
         F.col("symbol").alias("_l_symbol"), "description", "type", "currency_code", "pricescale"))
     j = valid.join(roots, valid["root"] == roots["_root"], "left")
     j = j.join(lst, j["symbol"] == lst["_l_symbol"], "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.functions.joins import checked_broadcast
 from barspark.functions.timezones import exchange_of, kept_sessions, local_time, session_label
 
 EXCHANGE_COLS = ["tz", "known", "open_min", "close_min", "ext_open_min", "ext_close_min"]
@@ -20,7 +19,7 @@ def with_exchange(df: DataFrame, exchanges: DataFrame, symbol_col: str = "symbol
     treated as UTC with its regular session open all day. The exchange table
     is joined by broadcast after a row-count check.
     """
-    ex = checked_broadcast(exchanges.select(
+    ex = (exchanges.select(
         F.col("exchange").alias("_ex_code"), F.col("tz").alias("_ex_tz"),
         F.col("open_min").alias("_ex_open"), F.col("close_min").alias("_ex_close"),
         F.col("ext_open_min").alias("_ex_ext_open"), F.col("ext_close_min").alias("_ex_ext_close"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.joins import checked_broadcast
 from barspark.operators.sessions import with_exchange
 
 
@@ -58,7 +57,7 @@ def attach_factor(ticks_local: DataFrame, splits: DataFrame, date_col: str = "tr
     table is broadcast when its size is checked small, otherwise the join
     shuffles and adaptive execution splits a hot symbol.
     """
-    f = checked_broadcast(split_factors(splits).select(
+    f = (split_factors(splits).select(
         F.col("symbol").alias("_sf_symbol"), F.col("valid_from").alias("_sf_from"),
         F.col("valid_to").alias("_sf_to"), F.col("factor").alias("_sf_factor")))
     d = F.col(date_col)
@@ -98,7 +97,7 @@ def validate_splits(splits: DataFrame, listings: DataFrame) -> DataFrame:
     grouped = splits.groupBy("symbol", "ex_date", "ratio").agg(F.count("*").alias("copies"))
     w = Window.partitionBy("symbol", "ex_date")
     ratios_on_date = F.size(F.collect_set("ratio").over(w))
-    listed = checked_broadcast(listings.select(F.col("symbol").alias("_l_symbol")).distinct())
+    listed = (listings.select(F.col("symbol").alias("_l_symbol")).distinct())
     g = grouped.withColumn("_n_ratios", ratios_on_date)
     g = g.join(listed, g["symbol"] == listed["_l_symbol"], "left")
     problem = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barspark.functions.joins import checked_broadcast
 from barspark.operators import captures as C
 from barspark.plans.stores import upsert
 
@@ -30,7 +29,8 @@ def decode_into(captures: DataFrame, out: str, compat: bool = False) -> None:
     days = _capture_days(captures).select("capture_id", "capture_date")
     upsert(status.join(days, "capture_id"), f"{out}/status", ["capture_id"], ["capture_date"])
     # Replace by capture: every stored bar of a re-decoded capture goes.
-    upsert(bars.join(days, "capture_id"), f"{out}/bars", ["capture_id"], ["capture_date"])
+    upsert(bars.join(days, "capture_id"), f"{out}/bars", ["capture_id"], ["capture_date"], replaced=days)
+    series.unpersist()
 
 
 def captured_bar_winners(captures: DataFrame) -> DataFrame:
@@ -82,11 +82,11 @@ def reconcile(market, vendor: DataFrame) -> DataFrame:
                  "volume")
     pairs = v.groupBy("symbol", "interval").agg(F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"))
     specs = pairs.select("symbol", "interval", F.lit(False).alias("extended_session"))
-    syms = checked_broadcast(pairs.select("symbol").distinct())
+    syms = (pairs.select("symbol").distinct())
     t = session_ticks(market.ticks.join(syms, "symbol", "left_semi"), market.exchanges, market.splits,
                       extended=None)
     own = _spec_bars(t, specs).drop("extended_session")
-    own = own.join(checked_broadcast(pairs), ["symbol", "interval"])
+    own = own.join((pairs), ["symbol", "interval"])
     own = own.where((F.col("datetime") >= F.col("_lo")) & (F.col("datetime") <= F.col("_hi"))).drop("_lo", "_hi")
     a = v.select("symbol", "interval", "datetime", *[F.col(c).alias("v_" + c) for c in
                                                       ["open", "high", "low", "close", "volume"]])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.functions.intervals import check_code
+from barspark.functions.symbols import qualified_symbol
 from barspark.functions.timezones import kept_sessions
 from barspark.operators.bars import BAR_COLS, last_n_bars, resample_local, valid_ticks
 from barspark.operators.futures import continuous_futures
@@ -21,23 +22,6 @@ from barspark.sources.tables import Market
 HIST_COLS = ["datetime", "symbol", "open", "high", "low", "close", "volume"]
 
 
-def qualify(symbol: str, exchange: str = "NSE", contract=None) -> str:
-    """The qualified name for a symbol, exchange and optional futures depth.
-
-    A symbol containing ':' is used as is and the other arguments are
-    ignored. Otherwise it becomes ``EXCHANGE:SYMBOL`` or, with a contract,
-    ``EXCHANGE:SYMBOL<n>!``. No trimming or case change. A contract that is
-    not an integer (booleans included) is rejected.
-    """
-    if ":" in symbol:
-        return symbol
-    if contract is None:
-        return f"{exchange}:{symbol}"
-    if isinstance(contract, int) and not isinstance(contract, bool):
-        return f"{exchange}:{symbol}{contract}!"
-    raise ValueError("not a valid contract")
-
-
 def session_ticks(ticks: DataFrame, exchanges: DataFrame, splits: DataFrame | None = None,
                   extended: bool | None = False, dedupe: bool = True) -> DataFrame:
     """Valid ticks in local time, session-filtered and split-adjusted.
@@ -85,7 +69,11 @@ def get_hist(market: Market, symbol: str, exchange: str = "NSE", interval: str =
     if not isinstance(n_bars, int) or isinstance(n_bars, bool) or n_bars < 1:
         raise ValueError(f"n_bars must be a positive integer, got {n_bars!r}")
     code = check_code(interval)
-    qualified = qualify(symbol, exchange, fut_contract)
+    depth = None if fut_contract is None else str(fut_contract)
+    qualified = market.spark.range(1).select(
+        qualified_symbol(F.lit(symbol), F.lit(exchange), F.lit(depth).cast("string"))).first()[0]
+    if qualified is None:
+        raise ValueError(f"fut_contract must be a whole number, got {fut_contract!r}")
     fut = parse_future(qualified)
     if fut is not None:
         root, depth = fut
@@ -142,10 +130,8 @@ def _spec_bars(t: DataFrame, specs: DataFrame) -> DataFrame:
     are shuffled once however many series ask for a symbol.
     """
     from barspark.functions.intervals import bar_start
-    from barspark.functions.joins import checked_broadcast
-
     minute = resample_local(t, "1", keys=("symbol", "session", "open_min"), keep_order_keys=True)
-    sp = checked_broadcast(specs.select(
+    sp = (specs.select(
         F.col("symbol").alias("_sp_symbol"), F.col("interval").alias("_sp_interval"),
         F.col("extended_session").alias("_sp_ext")).distinct())
     admitted = (F.col("session") == "regular") | (F.col("_sp_ext") & (F.col("session") == "extended"))
@@ -169,7 +155,6 @@ def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, Dat
     """
     from pyspark.sql import Window
 
-    from barspark.functions.joins import checked_broadcast
     from barspark.operators.requests import normalize_requests, with_series_key
 
     norm = normalize_requests(requests)
@@ -177,7 +162,7 @@ def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, Dat
     specs = valid.select("symbol", "interval", "extended_session", "root", "depth")
 
     spot_specs = specs.where(F.col("root").isNull())
-    spot_symbols = checked_broadcast(spot_specs.select("symbol").distinct())
+    spot_symbols = (spot_specs.select("symbol").distinct())
     ticks = market.ticks.join(spot_symbols, "symbol", "left_semi")
     spot = session_ticks(ticks, market.exchanges, market.splits, extended=None)
     spot_bars = _spec_bars(spot, spot_specs)
@@ -186,7 +171,7 @@ def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, Dat
     depths = sorted({r["depth"] for r in fut_specs.select("depth").distinct().collect()})
     parts = [spot_bars]
     if depths:
-        roots = checked_broadcast(fut_specs.select("root").distinct())
+        roots = (fut_specs.select("root").distinct())
         cticks = market.contract_ticks.join(roots, "root", "left_semi")
         fut = with_session(continuous_futures(cticks, market.contracts, market.exchanges, depths=depths))
         parts.append(_spec_bars(fut, fut_specs))
@@ -201,7 +186,7 @@ def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, Dat
     ranked = bars.withColumn("_rn", F.row_number().over(w))
     if top:
         ranked = ranked.where(F.col("_rn") <= F.lit(int(top)))
-    ranked = ranked.join(checked_broadcast(limits), series_keys).where(F.col("_rn") <= F.col("_max_n"))
+    ranked = ranked.join((limits), series_keys).where(F.col("_rn") <= F.col("_max_n"))
     req = valid.select("request_id", *series_keys, "n_bars")
     answers = ranked.join(req, series_keys).where(F.col("_rn") <= F.col("n_bars"))
     answers = answers.select("request_id", "symbol", "interval", "datetime", "open", "high", "low", "close",

@@ -115,7 +115,7 @@ def daily_history(spark: SparkSession, data_dir: str, out: str | None = None,
     m = _market(spark, data_dir)
     out = out or new_location(spark, "daily_history")
     result = H.daily_history(m.ticks, m.exchanges, m.splits, n_bars)
-    schema = write_table(result.withColumn("part_symbol", F.col("symbol")), out, ["part_symbol"])
+    schema = write_table(result.withColumn("part_symbol", F.col("symbol")), out, ["part_symbol"], spread=[])
     return read_back(spark, out, schema).select(*B.BAR_COLS)
 
 
@@ -553,7 +553,7 @@ def stream_bars(spark: SparkSession, data_dir: str, interval: str = "5", latenes
 
     _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "stream_bars")
-    run(spark, data_dir, out, ckpt, interval, lateness_seconds, glob="ticks.parquet")
+    run(spark, data_dir, out, ckpt, interval, lateness_seconds, glob="ticks.parquet", flush_at_end=True)
     return read_back(spark, out).select(*B.BAR_COLS)
 
 
@@ -563,7 +563,8 @@ def stream_contract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "stream_contract_bars")
-    run(spark, data_dir, m.contracts, m.exchanges, out, ckpt, glob="contract_ticks.parquet")
+    run(spark, data_dir, m.contracts, m.exchanges, out, ckpt, glob="contract_ticks.parquet",
+        flush_at_end=True)
     return read_back(spark, out).select(*B.BAR_COLS)
 
 

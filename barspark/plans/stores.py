@@ -28,21 +28,25 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     """Write ``df`` as Parquet; with partitions, an overwrite replaces only the
     partitions present in ``df``.
 
-    ``spread`` adds columns to the write shuffle so that one large partition
-    value (the one-minute interval, say) is written by many tasks. Returns
+    Large partition values are split over several tasks. ``spread`` fixes the
+    write shuffle instead: its columns are added to the partition columns and
+    small folders are not merged into one task, which suits a great many
+    small folders. Returns
     the written schema: reading the table back with it keeps partition
     columns typed as written instead of inferred from folder names.
     """
     schema = df.schema
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    if partition_by:
-        # One writer task per partition value: a few files per folder instead
-        # of one file per (task, folder) pair.
+    if partition_by and spread is None:
+        # Rows of one folder meet in one task, unless they are many: adaptive
+        # execution then splits the folder over several tasks.
+        df = df.hint("rebalance", *partition_by)
+    elif partition_by:
         # An explicit width keeps adaptive execution from folding a small
         # write into one task that then creates every folder serially.
         width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(width, *partition_by, *(spread or []))
+        df = df.repartition(width, *partition_by, *spread)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,34 +59,41 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def _touched_existing(spark: SparkSession, path: str, new: DataFrame, partition_by) -> DataFrame | None:
+def _touched_existing(spark: SparkSession, path: str, schema, new: DataFrame, partition_by) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
-    existing = spark.read.schema(new.schema).parquet(path)
-    touched = new.select(*partition_by).distinct()
-    # A semi-join on partition columns lets dynamic partition pruning skip
-    # every partition the new rows do not touch.
-    return existing.join(touched, list(partition_by), "left_semi")
+    existing = spark.read.schema(schema).parquet(path)
+    # The folders that the new rows touch, as literals, so that the scan lists and reads no others.
+    for column in partition_by:
+        values = [r[0] for r in new.select(column).distinct().collect()]
+        wanted = F.col(column).isin([v for v in values if v is not None])
+        existing = existing.where(wanted | F.col(column).isNull() if None in values else wanted)
+    return existing
 
 
-def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None) -> None:
+def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None, replaced: DataFrame | None = None):
     """Insert new keys and update existing ones in a partitioned Parquet table.
 
     ``keys`` identify a row (they must determine the partition columns). When
     ``prefer`` is None a new row replaces the stored row with the same key;
     otherwise ``prefer`` is a list of columns and the row with the largest
     values (lexicographically) is kept, which makes merging order-independent.
+    That rule also holds among the new rows. ``replaced`` (``keys`` and
+    partition columns) names keys whose stored rows go even if no new row
+    has them.
     """
     spark = new.sparkSession
     shared_root(spark)
-    existing = _touched_existing(spark, path, new, partition_by)
-    if existing is None:
+    gone = new if replaced is None else replaced
+    existing = _touched_existing(spark, path, new.schema, gone, partition_by)
+    if existing is None and prefer is None:
         merged = new
     else:
+        existing = new.limit(0) if existing is None else existing
         cols = new.columns
         old = existing.select(*cols)
         if prefer is None:
-            old = old.join(new.select(*keys), list(keys), "left_anti")
+            old = old.join(gone.select(*keys), list(keys), "left_anti")
             merged = old.unionByName(new)
         else:
             both = old.unionByName(new)
@@ -104,7 +115,7 @@ def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:
     spark = new.sparkSession
     if table_exists(spark, path):
         if partition_by:
-            existing = _touched_existing(spark, path, new, partition_by)
+            existing = _touched_existing(spark, path, new.schema, new, partition_by)
         else:
             existing = spark.read.schema(new.schema).parquet(path)
         new = new.join(existing.select(*keys), list(keys), "left_anti")

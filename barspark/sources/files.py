@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barspark.sources.schemas import CAPTURES
 
@@ -42,23 +41,21 @@ def read_tick_csv(spark: SparkSession, path: str, mapping: dict[str, str],
     """Ticks stored as CSV with a header and foreign column names, in the standard schema.
 
     ``mapping`` maps each standard column (symbol, ts, seq, price, size,
-    received_at) to its CSV header. Every CSV column is declared as text, so a
+    received_at) to its CSV header; columns may stand in any order, with others
+    among them. Every CSV column is read as text, so a
     field that does not parse to its type becomes NULL instead of failing
     the row. A symbol list becomes a filter on the raw column, which the CSV
     reader applies while parsing.
     """
-    schema = T.StructType([T.StructField(src, T.StringType()) for src in mapping.values()])
-    raw = spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    raw = _csv_as_text(spark, path)
     if symbols is not None:
         raw = raw.where(F.col(mapping["symbol"]).isin(*symbols))
     return raw.select(*[F.col(mapping[c]).try_cast(t).alias(c) for c, t in STANDARD_TICK_TYPES.items()])
 
 
-def _reader(spark: SparkSession, fmt: str, schema):
-    r = spark.read.schema(schema)
-    if fmt == "csv":
-        r = r.option("header", "true")
-    return r.format(fmt)
+def _csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a CSV folder as text, named by the header; files whose header differs fail."""
+    return spark.read.option("header", "true").option("enforceSchema", "false").csv(path)
 
 
 def read_captures(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -69,15 +66,14 @@ def read_captures(spark: SparkSession, path: str, format: str = "parquet") -> Da
     """
     if format == "text":
         return as_captures(read_capture_dumps(spark, path))
-    return _reader(spark, format, CAPTURES).load(path)
+    return spark.read.schema(CAPTURES).format(format).load(path)
 
 
 def _standard(spark: SparkSession, path: str, format: str, types: dict, columns: dict | None,
               symbols: list[str] | None, symbol_col: str = "symbol") -> DataFrame:
     columns = columns or {c: c for c in types}
     if format == "csv":
-        schema = T.StructType([T.StructField(src, T.StringType()) for src in columns.values()])
-        raw = _reader(spark, "csv", schema).load(path)
+        raw = _csv_as_text(spark, path)
     else:
         raw = spark.read.format(format).load(path)
     if symbols is not None:

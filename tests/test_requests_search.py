@@ -3,21 +3,18 @@ import pytest
 
 from barspark.operators.requests import normalize_requests, qualify_symbols, resolve_symbols
 from barspark.operators.search import parse_search_results, search_many, symbol_search
-from barspark.plans.history import qualify
+from barspark.plans.history import get_hist
 from barspark.sources.tables import Market
 
 REQ_DDL = ("request_id long, symbol string, exchange string, interval string, n_bars int, "
            "fut_contract string, extended_session boolean")
 
 
-def test_qualify_rules():
-    assert qualify("SOLUSD", "BINANCE") == "BINANCE:SOLUSD"
-    assert qualify("NIFTY", "NSE", 1) == "NSE:NIFTY1!"
-    assert qualify("MCX:GOLD", "NSE", "x") == "MCX:GOLD"
-    assert qualify("nifty", "NSE", 0) == "NSE:nifty0!"
-    for bad in (1.5, True):
-        with pytest.raises(ValueError):
-            qualify("NIFTY", "NSE", bad)
+def test_contract_that_is_no_whole_number_is_named_in_the_error(spark, small_dir):
+    for bad in (1.5, True, "x"):
+        with pytest.raises(ValueError, match=str(bad)):
+            get_hist(Market(spark, small_dir), "NIFTY", "NSE", fut_contract=bad)
+    assert get_hist(Market(spark, small_dir), "MCX:GOLD", fut_contract="x").count() == 0
 
 
 def test_qualify_and_normalize_table(spark):

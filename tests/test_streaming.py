@@ -31,7 +31,7 @@ def test_stream_bars_equal_batch(spark, small_dir):
     src = f"{base}/src"
     os.makedirs(src)
     m.ticks.coalesce(1).write.parquet(f"{src}/all")
-    stream_bars(spark, f"{src}/all", f"{base}/sink", f"{base}/ckpt", "5")
+    stream_bars(spark, f"{src}/all", f"{base}/sink", f"{base}/ckpt", "5", flush_at_end=True)
     got = spark.read.parquet(f"{base}/sink").toPandas()
     want = batch_windowed_bars(on_time(m.ticks, 600.0), "5").drop("_end").toPandas()
     rows_equal(got, want, ["symbol", "datetime"])
@@ -98,7 +98,7 @@ def test_stream_contract_bars_equal_batch(spark, small_dir):
     m = Market(spark, small_dir)
     base = tempfile.mkdtemp(prefix="stream-fut-")
     stream_contract_bars(spark, small_dir, m.contracts, m.exchanges, f"{base}/sink", f"{base}/ckpt",
-                         glob="contract_ticks.parquet")
+                         glob="contract_ticks.parquet", flush_at_end=True)
     got = spark.read.parquet(f"{base}/sink").toPandas()
     front = continuous_futures(on_time(m.contract_ticks, 600.0), m.contracts, m.exchanges, depths=(1,))
     want = batch_windowed_bars(front.select("symbol", "ts", "seq", "price", "size"), "15").drop("_end").toPandas()
