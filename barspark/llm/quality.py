@@ -75,13 +75,16 @@ def score_quality(docs: DataFrame, trusted: DataFrame, min_score: float = -0.11,
         docs, "doc_id", words=_words(text), lines=lines,
         word_chars=F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
         n_symbols=(F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
-    runs = F.transform("words", lambda w, i: F.struct(
-        F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("run"), i.alias("at")))
-    runs = F.slice(runs, 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    runs = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     measured = computed(
         measured, "doc_id", "word_chars", "n_symbols", n_words=F.size("words").cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        runs=F.array_sort(runs), features=_features(F.col("words")))
+        runs=F.slice(runs, 1, F.greatest(F.size("words") - 2, F.lit(0))), features=_features(F.col("words")))
+    # Only texts that repeat a run need their runs in order.
+    placed = F.array_sort(F.transform("runs", lambda r, i: F.struct(r.alias("run"), i.alias("at"))))
+    measured = computed(
+        measured, "doc_id", "word_chars", "n_symbols", "n_words", "n_dup_lines", "features",
+        runs=F.when(F.size(F.array_distinct("runs")) < F.size("runs"), placed).otherwise(F.array().cast("array<struct<run:bigint,at:int>>")))
     repeated = F.filter("runs", lambda r, i: F.coalesce(
         (r["run"] == F.get("runs", i - 1)["run"]) | (r["run"] == F.get("runs", i + 1)["run"]), F.lit(False)))
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda r: F.array(r["at"], r["at"] + 1, r["at"] + 2))))
