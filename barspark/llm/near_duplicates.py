@@ -8,7 +8,9 @@
    groups of copies need few pairs and no link between components is missed.
 3. The MinHash values are also folded into a bitmap that keeps the parity of hits
    on each bit. The number of bits in which two bitmaps differ estimates high
-   similarities closely, which discards chance meetings cheaply.
+   similarities closely, which discards chance meetings cheaply. A second bitmap
+   does the same for the whole set: the bits in which two of them differ never
+   outnumber the shingles in only one set, so it rules out pairs for certain.
 4. What is left is confirmed on the full sets.
 """
 
@@ -29,6 +31,7 @@ from barspark.llm.shingles import batches_of_rows, mix, shingle_set, word_hashes
 # At a similarity of 0.8, two sets share none of 24 bands of 5 values in 1 of 13,000 cases, at 0.85 in 1 of a million.
 BANDS, ROWS = 24, 5
 SKETCH_BITS = 512
+SET_BITS = 1024
 
 
 def _signatures(length: int):
@@ -38,27 +41,31 @@ def _signatures(length: int):
     shift = rng.integers(0, 2**32, (n, 1), dtype=np.uint32)
     number = np.arange(n, dtype=np.uint64)
 
-    def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def parity(values: np.ndarray, bits: int) -> np.ndarray:
+        odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+    def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = np.full(n, 2**32 - 1, np.uint32)
         short = (values >> np.uint64(32)).astype(np.uint32)
         for at in range(0, len(short), 512):
             low = np.minimum(low, (short[at : at + 512] * factor + shift).min(axis=1))
         tagged = mix(low.astype(np.uint64) + (number << np.uint64(32)))
         bands = mix(np.bitwise_xor.reduce(tagged.reshape(BANDS, ROWS), axis=1))
-        odd = np.bincount((tagged % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-        return bands.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+        return bands.view(np.int64), parity(tagged, SKETCH_BITS), parity(values, SET_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
             sets = [shingle_set(w, length) for w in word_hashes(batch.column("text"))]
-            made = [sketch(s) if len(s) else (None, None) for s in sets]
+            made = [sketch(s) if len(s) else (None, None, None) for s in sets]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_a": pa.array([int(s.sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
                 "set_b": pa.array([int(mix(s).sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
                 "bands": pa.array([m[0] for m in made], pa.list_(pa.int64())),
-                "sketch": pa.array([m[1] for m in made], pa.list_(pa.int64()))})
+                "sketch": pa.array([m[1] for m in made], pa.list_(pa.int64())),
+                "parity": pa.array([m[2] for m in made], pa.list_(pa.int64()))})
 
     return run
 
@@ -84,21 +91,21 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select("doc_id", "text")
     made = keep(docs.mapInArrow(_signatures(length), "doc_id long, n_shingles long, set_a long, set_b long, "
-                                "bands array<long>, sketch array<long>"), "signatures")
+                                "bands array<long>, sketch array<long>, parity array<long>"), "signatures")
     classes = keep(made.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"),
-        F.any_value("sketch").alias("sketch"), F.any_value("n_shingles").alias("n_shingles")), "classes")
+        F.any_value(F.struct("sketch", "parity", "n_shingles")).alias("marks")), "classes")
     banded = classes.select("first", F.explode("bands").alias("bucket"))
     # Another head in each bucket: whoever is too far from one copy of a large group meets up to BANDS others.
     head = F.min(F.struct(F.xxhash64("first", "bucket"), "first"))["first"].alias("head")
     buckets = banded.groupBy("bucket").agg(head, F.count("*").alias("n")).where("n > 1")
     met = keep(banded.join(buckets, "bucket"), "buckets")
-    sketches = classes.select("first", "sketch")
+    marks = classes.select("first", "marks")
 
-    links = _confirmed(docs, sketches, met.where("first <> head").select(
+    links = _confirmed(docs, marks, met.where("first <> head").select(
         F.least("head", "first").alias("a"), F.greatest("head", "first").alias("b")).distinct(), length, percent)
     groups = components(links)
-    rest = _confirmed(docs, sketches, _unmet(met, groups, classes, percent), length, percent)
+    rest = _confirmed(docs, marks, _unmet(met, groups, classes, percent), length, percent)
     if not rest.isEmpty():
         groups = components(links.union(rest))
     grouped = classes.join(groups, classes["first"] == groups["node"], "left").select(
@@ -120,18 +127,18 @@ def _unmet(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int)
     One side leaves out the bucket's largest component, so a large group of
     copies only meets the few members that are apart from it. Sets of too
     different sizes cannot be linked: only those of the same or the next size
-    class meet, and of these only pairs with close sketches are returned.
+    class meet, and of these only pairs with close bitmaps are returned.
     """
     placed = (met.where("n > 2").join(groups, met["first"] == groups["node"], "left")
               .select("bucket", "first", "head", F.coalesce("component", "first").alias("component")))
     sizes = placed.groupBy("bucket", "component").count()
     split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    size_class = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    size_class = F.floor(F.log("marks.n_shingles") / math.log(100 / percent) + 1e-9)
     placed = placed.join(split, "bucket").where("first <> head").join(
-        classes.select("first", F.col("sketch").alias("sketch_b"), size_class.alias("class")), "first")
+        classes.select("first", F.col("marks").alias("marks_b"), size_class.alias("class")), "first")
     apart = placed.where("component <> largest").select(
-        "bucket", F.col("first").alias("a"), F.col("component").alias("of_a"), F.col("sketch_b").alias("sketch_a"),
+        "bucket", F.col("first").alias("a"), F.col("component").alias("of_a"), F.col("marks_b").alias("marks_a"),
         F.explode(F.expr("array(class - 1, class, class + 1)")).alias("class"))
     wanted = F.expr("of_a <> component and (component = largest or a < first)") & _close(percent)
     left, right = apart.alias("l"), placed.alias("r")
@@ -141,20 +148,27 @@ def _unmet(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int)
 
 
 def _close(percent: int) -> Column:
-    """Whether sketch_a and sketch_b differ in few enough bits for sets that share ``percent`` of their union.
+    """Whether the bitmaps in marks_a and marks_b allow for sets that share ``percent`` of their union.
 
-    Leaves room for a fifth of all values more to differ: four standard deviations.
+    The bound on whole sets is exact. The one on MinHash values leaves room for a
+    fifth of them more to differ: four standard deviations.
     """
     changed = 2 * BANDS * ROWS * (1.2 - percent / 100)
     most = SKETCH_BITS / 2 * (1 - math.exp(-2 * changed / SKETCH_BITS))
-    words = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_BITS // 64))
-    return F.expr(words) <= most
+    apart = (100 - percent) * (F.col("marks_a.n_shingles") + F.col("marks_b.n_shingles"))
+    return ((_unlike_bits("sketch", SKETCH_BITS) <= most)
+            & ((100 + percent) * _unlike_bits("parity", SET_BITS) <= apart))
+
+
+def _unlike_bits(name: str, bits: int) -> Column:
+    """In how many bits the bitmaps ``name`` of marks_a and marks_b differ."""
+    return F.expr(" + ".join(f"bit_count(marks_a.{name}[{i}] ^ marks_b.{name}[{i}])" for i in range(bits // 64)))
 
 
-def _confirmed(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, marks: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    left = sketches.select(F.col("first").alias("a"), F.col("sketch").alias("sketch_a"))
-    right = sketches.select(F.col("first").alias("b"), F.col("sketch").alias("sketch_b"))
+    left = marks.select(F.col("first").alias("a"), F.col("marks").alias("marks_a"))
+    right = marks.select(F.col("first").alias("b"), F.col("marks").alias("marks_b"))
     close = keep(pairs.join(right, "b").join(left, "a").where(_close(percent)).select("a", "b"), "pairs")
     named = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = keep(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
