@@ -94,7 +94,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
                                 "bands array<long>, sketch array<long>, parity array<long>"), "signatures")
     classes = keep(made.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"),
-        F.any_value(F.struct("sketch", "parity", "n_shingles")).alias("marks")), "classes")
+        F.any_value(F.struct("n_shingles", *_words("sketch", SKETCH_BITS), *_words("parity", SET_BITS)))
+        .alias("marks")), "classes")
     banded = classes.select("first", F.explode("bands").alias("bucket"))
     # Another head in each bucket: whoever is too far from one copy of a large group meets up to BANDS others.
     head = F.min(F.struct(F.xxhash64("first", "bucket"), "first"))["first"].alias("head")
@@ -160,9 +161,14 @@ def _close(percent: int) -> Column:
             & ((100 + percent) * _unlike_bits("parity", SET_BITS) <= apart))
 
 
+def _words(name: str, bits: int) -> list[Column]:
+    """The bitmap ``name`` as one column for each 64 bits: comparing array elements makes code too long to compile."""
+    return [F.get(name, F.lit(i)).alias(f"{name}_{i}") for i in range(bits // 64)]
+
+
 def _unlike_bits(name: str, bits: int) -> Column:
     """In how many bits the bitmaps ``name`` of marks_a and marks_b differ."""
-    return F.expr(" + ".join(f"bit_count(marks_a.{name}[{i}] ^ marks_b.{name}[{i}])" for i in range(bits // 64)))
+    return F.expr(" + ".join(f"bit_count(marks_a.{name}_{i} ^ marks_b.{name}_{i})" for i in range(bits // 64)))
 
 
 def _confirmed(docs: DataFrame, marks: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
