@@ -595,7 +595,7 @@ def stream_captures(spark: SparkSession, data_dir: str, idle_seconds: float = 5.
 
     _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "stream_captures")
-    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet")
+    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet", flush_at_end=True)
     return read_back(spark, f"{out}/bars").select(*CAPTURE_BAR_COLS)
 
 
@@ -608,7 +608,7 @@ def capture_idle_timeouts(spark: SparkSession, data_dir: str, idle_seconds: floa
 
     _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "capture_idle_timeouts")
-    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet")
+    run(spark, data_dir, out, ckpt, idle_seconds, glob="captures.parquet", flush_at_end=True)
     closures = read_back(spark, f"{out}/closures").where(F.col("closed_by") == "idle")
     status = read_back(spark, f"{out}/status").select("capture_id", "bars", "status")
     return closures.join(status, "capture_id", "left").select(

@@ -76,7 +76,7 @@ def test_stream_latest_quotes(spark, small_dir):
 def test_stream_captures_equal_batch(spark, small_dir):
     base = tempfile.mkdtemp(prefix="stream-caps-")
     m = Market(spark, small_dir)
-    stream_captures(spark, small_dir, f"{base}/out", f"{base}/ckpt", idle_seconds=2.0, glob="captures.parquet")
+    stream_captures(spark, small_dir, f"{base}/out", f"{base}/ckpt", glob="captures.parquet", flush_at_end=True)
     got = spark.read.parquet(f"{base}/out/bars").select(*C.BAR_COLS).toPandas()
     want = C.fill_missing_bars(C.parse_bars(m.captures)).toPandas()
     rows_equal(got, want, ["capture_id", "pos"])
@@ -135,8 +135,52 @@ def test_stream_captures_idle_timeout(spark):
             ("full", "QBIT:X", "1D", 1, t0, f"~m~{len(done)}~m~{done}"),
             ("cut", "QBIT:Y", "1D", 0, t0, f"~m~{len(data)}~m~{data}")]
     spark.createDataFrame(rows, CAPTURES).coalesce(1).write.parquet(f"{base}/src")
-    stream_captures(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt", idle_seconds=2.0)
+    stream_captures(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt", flush_at_end=True)
     closures = {r.capture_id: r.closed_by for r in spark.read.parquet(f"{base}/out/closures").collect()}
     assert closures == {"full": "completed", "cut": "idle"}
     status = {r.capture_id: (r.bars, r.status) for r in spark.read.parquet(f"{base}/out/status").collect()}
     assert status == {"full": (1, "ok"), "cut": (1, "incomplete")}
+
+
+def test_stream_captures_over_many_files_and_a_restart(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="stream-files-")
+    start = dt.datetime(2024, 1, 5)
+
+    def chunk(capture, seq, second, text):
+        return (capture, "QBIT:X", "1D", seq, start + dt.timedelta(seconds=second), f"~m~{len(text)}~m~{text}")
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, CAPTURES).coalesce(1).write.parquet(f"{base}/src/{name}")
+
+    def run(**options):
+        stream_captures(spark, f"{base}/src/*", f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1, **options)
+        return {r.capture_id: r.closed_by for r in spark.read.parquet(f"{base}/out/closures").collect()}
+
+    # Made-up responses: "long" takes six files, "quiet" stops after the first and "open" never completes.
+    bars = '{"m":"data","p":["cs_x",{"s":[{"i":0,"v":[1704067200,1,2,0.5,1.5,3]}]}]}'
+    late = bars.replace("1.5,3", "9,9")
+    done = '{"m":"series_completed","p":["cs_x"]}'
+    texts = ['{"m":"a","p":[]}', '{"m":"b","p":[]}', bars, '{"m":"c","p":[]}', '{"m":"d","p":[]}', done]
+    files = [[chunk("long", i, 3 * i, text)] for i, text in enumerate(texts)]
+    files[0].append(chunk("quiet", 0, 0, bars))
+    files[1].append(files[0][0])
+    files[5].append(chunk("open", 0, 15, bars))
+    for i in range(3):
+        arrive(f"f{i}", files[i])
+    assert run() == {"quiet": "idle"}
+    for i in range(3, 6):
+        arrive(f"f{i}", files[i])
+    assert run() == {"quiet": "idle", "long": "completed"}
+    assert run(flush_at_end=True) == {"quiet": "idle", "long": "completed", "open": "idle"}
+
+    every = spark.createDataFrame(sum(files, []), CAPTURES)
+    want = C.fill_missing_bars(C.parse_bars(every)).toPandas()
+    status = C.capture_status(every).toPandas()
+    for again in range(2):
+        rows_equal(spark.read.parquet(f"{base}/out/bars").select(*C.BAR_COLS).toPandas(), want, ["capture_id", "pos"])
+        rows_equal(spark.read.parquet(f"{base}/out/status").select(*status.columns).toPandas(), status, ["capture_id"])
+        if not again:  # hours after they closed, more chunks of the same captures change nothing
+            arrive("late", [chunk("quiet", 1, 9000, late), chunk("long", 0, 9000, late)])
+            run(flush_at_end=True)
