@@ -580,12 +580,13 @@ def stream_late_tick_counts(spark: SparkSession, data_dir: str, lateness_seconds
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live last-price table per symbol maintained from the tick stream."""
+    from barspark.streaming.jobs import latest_quotes
     from barspark.streaming.jobs import stream_latest_quotes as run
 
     m = _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "stream_latest_quotes")
     run(spark, data_dir, m.exchanges, out, ckpt, glob="ticks.parquet")
-    return read_back(spark, out).select("symbol", "lp", "lp_time", "trade_date", "trades", "volume")
+    return latest_quotes(spark, out).select("symbol", "lp", "lp_time", "trade_date", "trades", "volume")
 
 
 def stream_captures(spark: SparkSession, data_dir: str, idle_seconds: float = 5.0) -> DataFrame:

@@ -9,7 +9,7 @@ from barspark.operators.captures import decode_messages
 from barspark.sources.files import read_bars, read_ticks
 from barspark.sources.schemas import TICKS
 from barspark.sources.tables import Market
-from barspark.streaming.jobs import stream_bars, stream_latest_quotes
+from barspark.streaming.jobs import latest_quotes, merge_quotes, stream_bars, stream_latest_quotes
 from tests.test_captures import CAP_DDL, DONE, T0, data_chunk, frame
 
 DAY = dt.datetime(2024, 12, 2)
@@ -37,8 +37,13 @@ def test_quotes_count_a_file_that_comes_hours_late(spark, tmp_path, small_dir):
     for i, rows in enumerate([[tick(1, 0, 2)], [tick(2, -300, 7, symbol="QBIT:BBB"), tick(1, 0, 2)]]):
         spark.createDataFrame(rows, TICKS).coalesce(1).write.parquet(str(tmp_path / "src" / f"f{i}"))
         stream_latest_quotes(spark, str(tmp_path / "src" / "*"), exchanges, str(tmp_path / "sink"), str(tmp_path / "state"))
-    got = {r["symbol"]: (r["lp"], r["trades"]) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
-    assert got == {"QBIT:AAA": (2.0, 1), "QBIT:BBB": (7.0, 1)}
+    want = {"QBIT:AAA": (2.0, 1), "QBIT:BBB": (7.0, 1)}
+    for _ in range(2):
+        rows = latest_quotes(spark, str(tmp_path / "sink")).collect()
+        assert {r["symbol"]: (r["lp"], r["trades"]) for r in rows} == want
+        # The last batch once more, as after a stop before its progress was stored.
+        again = spark.createDataFrame([tick(2, -300, 7, symbol="QBIT:BBB")], TICKS)
+        merge_quotes(again, exchanges, str(tmp_path / "sink"), 1)
 
 
 def test_first_write_of_a_store_keeps_one_row_per_key(spark, tmp_path):

@@ -8,7 +8,7 @@ from barspark.sources.schemas import CAPTURES, TICKS
 from barspark.operators import captures as C
 from barspark.streaming.captures import stream_captures
 from barspark.streaming.common import batch_windowed_bars, on_time
-from barspark.streaming.jobs import stream_bars, stream_ingest_ticks, stream_latest_quotes
+from barspark.streaming.jobs import latest_quotes, stream_bars, stream_ingest_ticks, stream_latest_quotes
 from barspark.operators.quality import split_good_bad
 from barspark.sources.tables import Market
 from tests.conftest import rows_equal
@@ -63,7 +63,7 @@ def test_stream_latest_quotes(spark, small_dir):
     os.makedirs(src)
     _split_files(spark, m.ticks, src, 3)
     stream_latest_quotes(spark, f"{src}/*", m.exchanges, f"{base}/sink", f"{base}/ckpt", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{base}/sink").toPandas()
+    got = latest_quotes(spark, f"{base}/sink").toPandas()
     raw = m.ticks.toPandas()
     v = raw[raw.ts.notna() & raw.price.notna()].drop_duplicates("seq").sort_values(["ts", "seq"])
     last = v.groupby("symbol").tail(1).set_index("symbol")
