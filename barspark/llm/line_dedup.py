@@ -7,9 +7,8 @@ share a template. A template that enough different documents hold is dropped
 from all of them.
 
 Copies of one document must not count as different documents, or deduplicating
-lines would empty all of them. Documents with equal texts count once, and three
-MinHash values of the text, which close copies mostly share, tell families of
-documents apart.
+lines would empty all of them. Each group of near-duplicates is one family and
+counts once, however many copies it has.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barspark.llm.common import free_name, keep
+from barspark.llm.near_duplicates import near_duplicates
 from barspark.llm.shingles import batches_of_rows, flat_word_hashes, mix
 
 _WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
@@ -53,18 +53,6 @@ class _Parsed:
         self.placed = mix(self.words + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
         lead = np.append(np.uint64(0), np.cumsum(np.where(place < depth, self.placed, np.uint64(0))))
         self.leaves = np.where(count > 0, mix(lead[ends[1:]] - lead[ends[:-1]] + count.astype(np.uint64)), np.uint64(0))
-        self.word_ends = ends[self.line_ends]
-
-    def signatures(self, factors: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts that have words, and for each a hash of it all and a MinHash of its word pairs per factor."""
-        filled = np.flatnonzero(np.diff(self.word_ends))
-        if not len(filled):
-            return filled, np.empty((len(factors) + 1, 0), np.uint64)
-        starts = self.word_ends[filled]
-        pairs = mix(self.words * np.uint64(3) + np.roll(self.words, -1))
-        pairs[self.word_ends[filled + 1] - 1] = self.words[self.word_ends[filled + 1] - 1]
-        whole = np.add.reduceat(mix(pairs + self.placed), starts)
-        return filled, np.stack([whole, *(np.minimum.reduceat(mix(pairs * np.uint64(f)), starts) for f in factors)])
 
 
 def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3, min_share: float = 0.2) -> DataFrame:
@@ -76,25 +64,26 @@ def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
             parsed = _Parsed(batch.column("text").to_pylist(), depth)
-            filled, signs = parsed.signatures((3, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
             of_text = np.repeat(np.arange(batch.num_rows), np.diff(parsed.line_ends))
             lines = np.flatnonzero(parsed.leaves)
-            at = np.searchsorted(filled, of_text[lines])
+            at = pa.array(of_text[lines])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(of_text[lines])), pa.array(parsed.leaves[lines].view(np.int64)),
-                 *(pa.array(s[at].view(np.int64)) for s in signs)],
-                ["doc_id", "template", "same_text", "kin_a", "kin_b", "kin_c"])
-
-    schema = "doc_id long, template long, same_text long, kin_a long, kin_b long, kin_c long"
-    held = keep(docs.select("doc_id", "text").mapInArrow(run, schema), "lines")
+                [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines].view(np.int64)),
+                 batch.column("row").take(at), batch.column("same_text").take(at)],
+                ["doc_id", "template", "row", "same_text"])
+
+    # Ids may be null or repeat, so rows are told apart by id and text.
+    row = F.xxhash64("doc_id", "text").alias("row")
+    held = keep(docs.select("doc_id", "text", row, F.xxhash64("text").alias("same_text"))
+                .mapInArrow(run, "doc_id long, template long, row long, same_text long"), "lines")
     common = held.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
-    texts = held.join(common, "template", "left_semi").drop("doc_id").distinct()
-    kin = [texts.select("template", c).distinct().groupBy("template").agg(F.count("*").alias(c))
-           for c in ("same_text", "kin_a", "kin_b", "kin_c")]
-    counts = kin[0].join(kin[1], "template").join(kin[2], "template").join(kin[3], "template")
-    families = F.least("kin_a", "kin_b", "kin_c")
-    recurring = keep(counts.where((families >= min_documents) & (families >= min_share * F.col("same_text")))
-                     .select("template"), "templates")
+    families = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("family")).distinct()
+    texts = held.join(common, "template", "left_semi").join(families, "row")
+    counts = texts.groupBy("template").agg(F.count_distinct("family").alias("families"),
+                                           F.count_distinct("same_text").alias("texts"))
+    recurring = keep(counts.where((F.col("families") >= min_documents)
+                                  & (F.col("families") >= min_share * F.col("texts"))).select("template"), "templates")
     return held.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
 
 

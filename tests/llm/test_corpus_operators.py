@@ -131,6 +131,15 @@ def test_lines_that_recur_are_dropped_but_copies_keep_theirs(spark):
     assert got[None]["text"] == "" and got[0]["templates"] == "k"
 
 
+def test_passages_shared_by_unlike_documents_are_dropped(spark):
+    rng = random.Random(10)
+    passages = [prose(rng, 150) for _ in range(8)]
+    own = {i: prose(rng, 50) for i in range(80)}
+    rows = [(i, f"{passages[i % 8]}\n{text}") for i, text in own.items()]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert got == own
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
