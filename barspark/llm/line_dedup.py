@@ -8,7 +8,9 @@ from all of them.
 
 Copies of one document must not count as different documents, or deduplicating
 lines would empty all of them. Each group of near-duplicates is one family and
-counts once, however many copies it has.
+counts once, however many copies it has. Copies with too many edits to be
+near-duplicates do not count either: the rest of their text, without the line in
+question, is still like that of the largest family that holds the line.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from barspark.llm.shingles import batches_of_rows, flat_word_hashes, mix
 
 _WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Bits that describe the text around a line, and the share of word pairs from which two such texts are alike.
+# Unlike texts share next to none, and chance moves the estimate by 0.06.
+AROUND_BITS, ALIKE = 256, 0.2
+_AROUND = [f"around_{i}" for i in range(AROUND_BITS // 64)]
 
 
 _DIGIT = re.compile("[0-9]")
@@ -48,42 +54,67 @@ class _Parsed:
         split = [[_generalised(line) for line in (t or "").split("\n")] for t in texts]
         self.line_ends = np.cumsum([0, *map(len, split)])
         self.words, ends = flat_word_hashes(pa.array([line for lines in split for line in lines], pa.string()))
-        count = np.diff(ends)
+        self.ends, count = ends, np.diff(ends)
         place = np.arange(len(self.words)) - np.repeat(ends[:-1], count)
         self.placed = mix(self.words + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
         lead = np.append(np.uint64(0), np.cumsum(np.where(place < depth, self.placed, np.uint64(0))))
         self.leaves = np.where(count > 0, mix(lead[ends[1:]] - lead[ends[:-1]] + count.astype(np.uint64)), np.uint64(0))
 
-
-def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3, min_share: float = 0.2) -> DataFrame:
+    def around(self, lines: np.ndarray, of_text: np.ndarray) -> np.ndarray:
+        """For each of ``lines``, all that have words, one bit per MinHash value of the word pairs in the rest of its text."""
+        if not len(lines):
+            return np.empty((0, len(_AROUND)), np.int64)
+        pairs = mix(self.words * np.uint64(3) + np.roll(self.words, -1))
+        pairs[self.ends[lines + 1] - 1] = self.words[self.ends[lines + 1] - 1]
+        short, starts = (pairs >> np.uint64(32)).astype(np.uint32), self.ends[lines]
+        new_text = np.diff(of_text, prepend=-1) != 0
+        first, text = np.flatnonzero(new_text), np.cumsum(new_text) - 1
+        rng, none = np.random.default_rng(2025), np.uint32(2**32 - 1)
+        bits = np.empty((AROUND_BITS, len(lines)), np.uint8)
+        for i, (factor, shift) in enumerate(rng.integers(0, 2**32, (AROUND_BITS, 2), dtype=np.uint32)):
+            low = np.minimum.reduceat(short * (factor | np.uint32(1)) + shift, starts)
+            least = np.minimum.reduceat(low, first)[text]
+            here = low == least
+            others = np.minimum.reduceat(np.where(here, none, low), first)[text]
+            bits[i] = mix(np.where(here, others, least) + np.uint64(i << 32)) & np.uint64(1)
+        return np.ascontiguousarray(np.packbits(bits, axis=0).T).view(np.int64)
+
+
+def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3) -> DataFrame:
     """Per document (doc_id), the templates of its lines that recur across ``docs`` (doc_id, text).
 
     A template recurs if its lines come from at least ``min_documents`` families
-    of documents, and from ``min_share`` as many families as different texts.
+    of documents. Further copies neither add to that number nor outweigh it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
             parsed = _Parsed(batch.column("text").to_pylist(), depth)
             of_text = np.repeat(np.arange(batch.num_rows), np.diff(parsed.line_ends))
             lines = np.flatnonzero(parsed.leaves)
-            at = pa.array(of_text[lines])
+            at, around = pa.array(of_text[lines]), parsed.around(lines, of_text[lines])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines].view(np.int64)),
-                 batch.column("row").take(at), batch.column("same_text").take(at)],
-                ["doc_id", "template", "row", "same_text"])
+                 batch.column("row").take(at),
+                 *(pa.array(np.ascontiguousarray(c)) for c in around.T)],
+                ["doc_id", "template", "row", *_AROUND])
 
     # Ids may be null or repeat, so rows are told apart by id and text.
     row = F.xxhash64("doc_id", "text").alias("row")
-    held = keep(docs.select("doc_id", "text", row, F.xxhash64("text").alias("same_text"))
-                .mapInArrow(run, "doc_id long, template long, row long, same_text long"), "lines")
-    common = held.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
-    families = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
+    held = keep(docs.select("doc_id", "text", row)
+                .mapInArrow(run, "doc_id long, template long, row long, "
+                            + ", ".join(f"{c} long" for c in _AROUND)), "lines")
+    enough = F.col("count") >= min_documents
+    common = held.groupBy("template").count().where(enough).select("template")
+    families = near_duplicates(docs.select(row.alias("doc_id"), "text"), length=2).select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("family")).distinct()
-    texts = held.join(common, "template", "left_semi").join(families, "row")
-    counts = texts.groupBy("template").agg(F.count_distinct("family").alias("families"),
-                                           F.count_distinct("same_text").alias("texts"))
-    recurring = keep(counts.where((F.col("families") >= min_documents)
-                                  & (F.col("families") >= min_share * F.col("texts"))).select("template"), "templates")
+    holders = keep(held.join(common, "template", "left_semi").join(families, "row").groupBy("template", "family")
+                   .agg(F.count("*").alias("n"), F.any_value(F.struct(*_AROUND)).alias("around")), "holders")
+    largest = holders.groupBy("template").agg(
+        F.max_by(F.struct("family", "around"), F.struct("n", "family")).alias("largest"))
+    unlike_bits = F.expr(" + ".join(f"bit_count(around.{c} ^ largest.around.{c})" for c in _AROUND))
+    counted = (F.col("family") == F.col("largest.family")) | (unlike_bits > AROUND_BITS * (1 - ALIKE) / 2)
+    counts = holders.join(largest, "template").where(counted).groupBy("template").count()
+    recurring = keep(counts.where(enough).select("template"), "templates")
     return held.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
 
 

@@ -140,6 +140,32 @@ def test_passages_shared_by_unlike_documents_are_dropped(spark):
     assert got == own
 
 
+def test_copies_do_not_protect_a_passage_that_others_share(spark):
+    rng = random.Random(11)
+    passage, article = prose(rng, 60), prose(rng, 300).split()
+    own = {i: prose(rng, 50) for i in range(5)}
+    for i in range(5, 45):
+        copy = list(article)
+        copy[rng.randrange(300)] = f"edit{i}"
+        own[i] = " ".join(copy)
+    rows = [(i, f"{text}\n{passage}") for i, text in own.items()]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert got == own
+
+
+def test_heavily_edited_copies_keep_their_lines(spark):
+    rng = random.Random(13)
+    lines = [prose(rng, 40).split() for _ in range(4)]
+    rows = []
+    for i in range(30):
+        copy = [list(line) for line in lines]
+        for _ in range(15):
+            copy[rng.randrange(3)][rng.randrange(40)] = f"w{rng.randrange(4000)}"
+        rows.append((i, "\n".join(map(" ".join, copy))))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert got == dict(rows)
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
