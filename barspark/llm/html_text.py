@@ -30,7 +30,9 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never text of the page.
-_SILENT = frozenset("script style noscript template svg head title select option button textarea iframe object math".split())
+_SILENT = frozenset("script style noscript template svg title select button textarea iframe object math".split())
+# Those that hold raw text: without an end tag they go on to the end of the page.
+_RAW = frozenset("script style noscript title textarea iframe".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset("""html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td
     th caption blockquote pre figure figcaption address nav header footer aside form fieldset details summary""".split())
@@ -66,6 +68,7 @@ def _parse(page: str) -> list[_Node]:
     """The page's block elements in page order, the root first."""
     at, top = 0, _Node("html", None, "")
     found, node, link = [top], top, 0
+    endless: set[str] = set()
 
     def text(piece: str) -> None:
         if piece:
@@ -91,9 +94,18 @@ def _parse(page: str) -> list[_Node]:
                 if up and up.parent:
                     node = up.parent
         elif tag in _SILENT:
-            if not token[3].endswith("/"):
+            if not token[3].endswith("/") and tag not in endless:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if end:
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(page)
+                else:
+                    endless.add(tag)
+        elif tag == "option":
+            # Its end tag is optional, and it holds text only.
+            after = _TOKEN.search(page, at)
+            at = after.start() if after else len(page)
         elif tag in _BLOCKS:
             if tag not in ("html", "body") or len(found) == 1:
                 up, closes = node, _CLOSES.get(tag, "p").split()

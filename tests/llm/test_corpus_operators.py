@@ -223,6 +223,17 @@ def test_main_text(spark):
     assert got[2] == got[3] == "" and len(got) == 5
 
 
+def test_main_text_after_elements_without_end_tags(spark):
+    article = "<article><h1>Title</h1><p>Some words, that make a paragraph of a certain length.</p></article>"
+    starts = ["<html><head><title>t</title><meta charset=utf-8><body>", "<head><style>p {}</style>",
+              "<body><datalist><option>One<option value=2>Two</datalist>", "<body><button>", "<body><svg><svg>"]
+    pages = [(i, "u", start + article) for i, start in enumerate(starts)] + [(9, "u", "<body><script>" + article)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got.pop(9) == ""
+    assert set(got.values()) == {"Title\n\nSome words, that make a paragraph of a certain length."}
+
+
 def test_embedding_links_against_all_pairs(spark):
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(size=(150, 8)), np.repeat(rng.normal(size=(3, 8)), 60, axis=0) + 0.25 * rng.normal(size=(180, 8))])
