@@ -54,7 +54,8 @@ class _Parsed:
         split = [[_generalised(line) for line in (t or "").split("\n")] for t in texts]
         self.line_ends = np.cumsum([0, *map(len, split)])
         self.words, ends = flat_word_hashes(pa.array([line for lines in split for line in lines], pa.string()))
-        self.ends, count = ends, np.diff(ends)
+        self.ends, self.counts = ends, np.diff(ends)
+        count = self.counts
         place = np.arange(len(self.words)) - np.repeat(ends[:-1], count)
         self.placed = mix(self.words + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
         lead = np.append(np.uint64(0), np.cumsum(np.where(place < depth, self.placed, np.uint64(0))))
@@ -80,11 +81,13 @@ class _Parsed:
         return np.ascontiguousarray(np.packbits(bits, axis=0).T).view(np.int64)
 
 
-def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3) -> DataFrame:
+def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3, passage: int = 50) -> DataFrame:
     """Per document (doc_id), the templates of its lines that recur across ``docs`` (doc_id, text).
 
     A template recurs if its lines come from at least ``min_documents`` families
     of documents. Further copies neither add to that number nor outweigh it.
+    Lines of ``passage`` words or more hardly agree by chance and recur from two
+    families on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
@@ -94,26 +97,26 @@ def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3)
             at, around = pa.array(of_text[lines]), parsed.around(lines, of_text[lines])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines].view(np.int64)),
-                 batch.column("row").take(at),
+                 pa.array(parsed.counts[lines] >= passage), batch.column("row").take(at),
                  *(pa.array(np.ascontiguousarray(c)) for c in around.T)],
-                ["doc_id", "template", "row", *_AROUND])
+                ["doc_id", "template", "long", "row", *_AROUND])
 
     # Ids may be null or repeat, so rows are told apart by id and text.
     row = F.xxhash64("doc_id", "text").alias("row")
     held = keep(docs.select("doc_id", "text", row)
-                .mapInArrow(run, "doc_id long, template long, row long, "
+                .mapInArrow(run, "doc_id long, template long, long boolean, row long, "
                             + ", ".join(f"{c} long" for c in _AROUND)), "lines")
-    enough = F.col("count") >= min_documents
-    common = held.groupBy("template").count().where(enough).select("template")
+    enough = F.col("count") >= F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
+    common = held.groupBy("template", "long").count().where(enough).select("template")
     families = near_duplicates(docs.select(row.alias("doc_id"), "text"), length=2).select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("family")).distinct()
-    holders = keep(held.join(common, "template", "left_semi").join(families, "row").groupBy("template", "family")
+    holders = keep(held.join(common, "template", "left_semi").join(families, "row").groupBy("template", "long", "family")
                    .agg(F.count("*").alias("n"), F.any_value(F.struct(*_AROUND)).alias("around")), "holders")
     largest = holders.groupBy("template").agg(
         F.max_by(F.struct("family", "around"), F.struct("n", "family")).alias("largest"))
     unlike_bits = F.expr(" + ".join(f"bit_count(around.{c} ^ largest.around.{c})" for c in _AROUND))
     counted = (F.col("family") == F.col("largest.family")) | (unlike_bits > AROUND_BITS * (1 - ALIKE) / 2)
-    counts = holders.join(largest, "template").where(counted).groupBy("template").count()
+    counts = holders.join(largest, "template").where(counted).groupBy("template", "long").count()
     recurring = keep(counts.where(enough).select("template"), "templates")
     return held.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
 

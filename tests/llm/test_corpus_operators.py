@@ -153,6 +153,15 @@ def test_copies_do_not_protect_a_passage_that_others_share(spark):
     assert got == own
 
 
+def test_long_passages_recur_from_two_documents_on(spark):
+    rng = random.Random(12)
+    passage, short = prose(rng, 60), prose(rng, 20)
+    own = {i: f"{prose(rng, 90)}\n{short}" for i in range(2)}
+    rows = [(i, f"{passage}\n{text}") for i, text in own.items()]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert got == own
+
+
 def test_heavily_edited_copies_keep_their_lines(spark):
     rng = random.Random(13)
     lines = [prose(rng, 40).split() for _ in range(4)]
