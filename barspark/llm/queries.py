@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm import embeddings, html_text, line_dedup, mixing, packing, pii, quality, toxicity, url_filter
+from barspark.llm import (embeddings, fill_in_middle, html_text, line_dedup, mixing, packing, pii, quality, token_counts,
+                          toxicity, url_filter)
 from barspark.llm import near_duplicates as near
 
 # Sites that are known to be wanted or not: verdict, host (with its subdomains) and start of the path.
@@ -48,9 +49,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_recurring_lines(docs, count_as="n_dropped")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer that sequences are packed for, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; by default the one that sequences are packed for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +104,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality metrics and verdict of every document; those labelled good are the trusted target."""
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return quality.score_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    counted = token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
