@@ -5,11 +5,11 @@ character that is followed by a space, and on both sides of a character that no
 longer token holds. Cut there, a text falls into pre-tokens, and its number of
 tokens is the sum of theirs.
 
-1. Each document becomes the frequencies of its pre-tokens. Documents that are
-   read together form a block and share one list of pre-tokens.
-2. The blocks' lists are merged, and each different pre-token is tokenised once.
-3. The counts go back to the blocks, where each document adds them up. No token id
-   is stored or sent.
+Documents that one task reads form a block. Each becomes the frequencies of its
+pre-tokens, each different pre-token of the block is tokenised once, and the
+frequencies are joined to the counts and added up. Token ids are never kept, and
+nothing is shuffled: words are so many and so short that sending them to meet
+their copies in other blocks costs far more than counting them again.
 """
 
 from __future__ import annotations
@@ -18,18 +18,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barspark.llm.common import keep
 from barspark.llm.shingles import batches_of_rows
 
-# A block ends with the batch in which it reaches one of these numbers.
-BLOCK_WORDS, BLOCK_ROWS = 200_000, 50_000
-
 _SPACE = "▁"
 
 
@@ -59,64 +53,28 @@ class _Pieces:
         return [len(ids) - self.mark for ids in self.model.encode(["\n" + word for word in words], num_threads=1)]
 
 
-def _frequencies(path: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        split = _Pieces(path).split
-        block, rows, known = TaskContext.get().partitionId() << 32, 0, {}
-        for batch in batches_of_rows(batches):
-            texts = batch.column("text").fill_null("")
-            before, ids, times, ends = len(known), [], [], [0]
-            for text in texts.to_pylist():
-                found = Counter(split(text))
-                ids.extend([known.setdefault(word, len(known)) for word in found])
-                times.extend(found.values())
-                ends.append(len(ids))
-            ends = pa.array(ends, pa.int32())
-            new = list(known)[before:] if len(known) > before else []
-            yield pa.record_batch({
-                "block": pa.array(np.full(len(texts), block)), "doc_id": batch.column("doc_id"),
-                "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-                "ids": pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())),
-                "times": pa.ListArray.from_arrays(ends, pa.array(times, pa.int32())),
-                "start": pa.array(np.full(len(texts), before, np.int32)),
-                # The block's new pre-tokens stand in the batch's first row.
-                "words": pa.array([new] + [None] * (len(texts) - 1), pa.list_(pa.string()))})
-            rows += len(texts)
-            if len(known) >= BLOCK_WORDS or rows >= BLOCK_ROWS:
-                block, rows, known = block + 1, 0, {}
-
-    return run
-
-
-def _counted(path: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _Pieces(path)
-        for batch in batches_of_rows(batches, 5000):
-            words = batch.column("word")
-            yield pa.record_batch({"word": words, "n": pa.array(pieces.counts(words.to_pylist()), pa.int32())})
-
-    return run
-
-
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, block_words: int = 500_000) -> DataFrame:
     """The number of tokens of every row of ``docs`` (doc_id, text).
 
     ``tokenizer`` is the path of a sentencepiece model that all executors can open
-    and whose tokens never span a space. Returns doc_id, n_bytes (of the text in
+    and whose tokens never span a space. A block ends when it has ``block_words``
+    different pre-tokens, which bounds its memory. Returns doc_id, n_bytes (of the text in
     UTF-8) and n_tokens, without tokens for begin or end; names of special tokens
     inside a text are ordinary text. Null texts count as empty and have no
     tokens. Every row gives one row, ids may be null or repeat, other columns are
     ignored, and an empty table gives no rows.
     """
-    made = keep(docs.select("doc_id", "text").mapInArrow(
-        _frequencies(tokenizer), "block long, doc_id long, n_bytes long, ids array<int>, times array<int>, "
-                                 "start int, words array<string>"), "frequencies")
-    words = made.where("words is not null").select("block", "start", F.posexplode("words").alias("place", "word"))
-    counted = words.select("word").distinct().mapInArrow(_counted(tokenizer), "word string, n int")
-    in_order = F.array_sort(F.collect_list(F.struct(F.col("start") + F.col("place"), "n")))
-    of_block = words.join(counted, "word").groupBy("block").agg(in_order["n"].alias("counts"))
-    parts = F.zip_with("ids", "times", lambda i, times: F.get("counts", i).cast("long") * times)
-    return made.join(of_block, "block", "left").select(
-        "doc_id", "n_bytes", F.aggregate(parts, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, known = _Pieces(tokenizer), {}
+        for batch in batches_of_rows(batches):
+            texts = batch["text"].fill_null("")
+            frequencies = [Counter(pieces.split(text)) for text in texts.to_pylist()]
+            new = list({word for found in frequencies for word in found if word not in known})
+            known.update(zip(new, pieces.counts(new), strict=True))
+            tokens = [sum(known[word] * times for word, times in found.items()) for found in frequencies]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(texts).cast(pa.int64()),
+                                   "n_tokens": pa.array(tokens, pa.int64())})
+            if len(known) >= block_words:
+                known.clear()
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")

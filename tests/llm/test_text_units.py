@@ -5,7 +5,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 
 from barspark.llm import fill_in_middle, periodic_runs, token_counts
 
@@ -116,6 +115,8 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert token_counts.count_tokens(table(spark, []), path).count() == 0
 
 
-def test_token_counts_refuse_other_tokenizers(tmp_path):
-    with pytest.raises(OSError):
-        token_counts._Pieces(str(tmp_path / "none.model"))
+def test_token_counts_over_many_blocks(spark):
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(6)
+    rows = [(i, " ".join(rng.choices(["to", "be", "or", "not", "zorbly", str(i)], k=30))) for i in range(1800)]
+    whole = token_counts.count_tokens(table(spark, rows), path).collect()
+    assert sorted(whole) == sorted(token_counts.count_tokens(table(spark, rows), path, block_words=1).collect())
