@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,45 +139,67 @@ def close_series(bars: DataFrame, column: str = "close") -> DataFrame:
                        F.col(column).alias(column))
 
 
+ORDERED_BAR_COLS = [*BAR_COLS, "first_ts", "last_ts"]
+
+
+def coarsest_sources(codes, source: str = "1", anchors=(0,)) -> dict[str, str]:
+    """For every code, the coarsest finer one whose bars nest in its own, down to ``source``.
+
+    Holds ``codes`` and whatever lies between, in an order in which each source
+    comes before what is built from it. ``anchors`` are the openings of the
+    exchanges: hours that start at a quarter past do not nest in days.
+    """
+    sources: dict[str, str] = {}
+
+    def add(code: str) -> None:
+        if code == source or code in sources:
+            return
+        finer = [c for c in CODES[CODES.index(source) : CODES.index(code)] if nests(c, code, anchors)]
+        if not finer:
+            raise ValueError(f"bars of interval {source} do not nest in interval {code}")
+        add(finer[-1])
+        sources[code] = finer[-1]
+
+    for code in codes:
+        add(check_code(code))
+    return sources
+
+
+def roll_up_steps(bars: DataFrame, exchanges: DataFrame, codes, source: str = "1") -> DataFrame:
+    """Bars at all of ``codes`` from those at ``source``, with their ``interval``.
+
+    ``bars`` have the columns ORDERED_BAR_COLS. Each interval is built from the
+    coarsest one that nests in it, so most of them read few rows, and no minute bar
+    is copied for each interval. Spark shuffles a source once for all that are
+    built from it.
+    """
+    anchors = [r[0] for r in exchanges.select("open_min").distinct().collect()] + [0]
+    local = with_exchange(bars, exchanges, ts_col=None).select(*ORDERED_BAR_COLS, "open_min")
+    built = {source: local}
+    for code, finer in coarsest_sources(codes, source, anchors).items():
+        # Spark never copies what a generator returns. It would else put each step's start into the
+        # expression of the next one several times, which after six steps is too much to compile.
+        start = F.explode(F.array(bar_start(F.col("datetime"), code, F.col("open_min"))))
+        values = [c for c in built[finer].columns if c != "datetime"]
+        built[code] = (built[finer].select(*values, start.alias("datetime")).groupBy("symbol", "open_min", "datetime")
+                       .agg(*_rollup_aggs(local)).select(*ORDERED_BAR_COLS, "open_min"))
+    return reduce(DataFrame.unionByName, [
+        built[check_code(code)].select(F.lit(check_code(code)).alias("interval"), *ORDERED_BAR_COLS) for code in codes])
+
+
 def all_interval_bars(ticks: DataFrame, exchanges: DataFrame, dedupe: bool = True,
                       codes=tuple(CODES)) -> DataFrame:
-    """Bars at every requested interval code in one job.
+    """Bars at every requested interval code in one job, with the times of their first and last tick.
 
-    Ticks are shuffled once into one-minute bars. Every coarser code is then
-    rolled up from those minute bars in a single aggregate over an exploded
-    (code, start) key, so the raw ticks cross the network only once. Minute
-    bars keep the UTC times of their first and last tick, so open and close
-    stay exact in a repeated daylight-saving hour.
+    Ticks are shuffled once into one-minute bars, from which the other intervals
+    are built step by step. The times of the first and last tick keep open and
+    close exact in a repeated daylight-saving hour.
     """
-    codes = [check_code(c) for c in codes]
     minute = with_exchange(valid_ticks(ticks, dedupe), exchanges)
     # The minute bars feed every code; a reliable checkpoint computes them
     # once and lets a lost executor recover from the shared copy.
     minute = resample_local(minute, "1", keep_order_keys=True).checkpoint(eager=True)
-    coarser = [c for c in codes if c != "1"]
-    parts = []
-    if "1" in codes:
-        parts.append(minute.withColumn("interval", F.lit("1")))
-    if coarser:
-        local = with_exchange(minute.withColumnRenamed("datetime", "local_ts"), exchanges, ts_col=None)
-        starts = F.array(*[
-            F.struct(F.lit(c).alias("code"), bar_start(F.col("local_ts"), c, F.col("open_min")).alias("start"))
-            for c in coarser
-        ])
-        exploded = local.select("symbol", "open", "high", "low", "close", "volume", "first_ts", "last_ts",
-                                F.explode(starts).alias("g"))
-        rolled = (
-            exploded.groupBy(F.col("g.code").alias("interval"), "symbol", F.col("g.start").alias("datetime"))
-            .agg(F.min_by("open", "first_ts").alias("open"), F.max("high").alias("high"),
-                 F.min("low").alias("low"), F.max_by("close", "last_ts").alias("close"),
-                 F.sum("volume").alias("volume"), F.min("first_ts").alias("first_ts"),
-                 F.max("last_ts").alias("last_ts"))
-        )
-        parts.append(rolled)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("interval", *BAR_COLS)
+    return roll_up_steps(minute, exchanges, codes)
 
 
 def intraday_only(code: str) -> str:

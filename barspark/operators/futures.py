@@ -47,9 +47,28 @@ def roll_schedule(contracts: DataFrame, depths=(1, 2)) -> DataFrame:
     return out
 
 
+def roll_schedule_of(contracts: DataFrame, series: DataFrame) -> DataFrame:
+    """The roll calendar, as ``roll_schedule`` gives it, of the wanted ``series`` (root, depth).
+
+    Contracts are ranked once; each depth then only looks up the expiries before
+    its own. Depths below 1 name series that no contract backs.
+    """
+    w = Window.partitionBy("root").orderBy("expiry", "contract_id")
+    ranked = clean_contracts(contracts).select("root", "contract_id", "expiry", F.row_number().over(w).alias("place"))
+    ends = ranked.select("root", "place", F.col("expiry").alias("last_date"))
+    starts = ranked.select("root", "place", F.col("expiry").alias("before"))
+    backed = ranked.drop("expiry").join(series.where("depth >= 1"), "root")
+    backed = backed.withColumn("contract_place", F.col("place"))
+    backed = backed.withColumn("place", F.col("contract_place") - F.col("depth") + 1).join(ends, ["root", "place"])
+    backed = backed.withColumn("place", F.col("place") - 1).join(starts, ["root", "place"], "left")
+    return backed.where("before is null or before < last_date").select(
+        "root", "depth", F.concat("root", F.col("depth").cast("string"), F.lit("!")).alias("symbol"), "contract_id",
+        F.date_add("before", 1).alias("first_date"), "last_date")
+
+
 def continuous_futures(contract_ticks: DataFrame, contracts: DataFrame, exchanges: DataFrame,
-                       depths=(1,), dedupe: bool = True) -> DataFrame:
-    """Futures ticks stitched into continuous series ``ROOT<n>!``.
+                       depths=(1,), dedupe: bool = True, series: DataFrame | None = None) -> DataFrame:
+    """Futures ticks stitched into continuous series ``ROOT<n>!``, of all roots at ``depths`` or of the ``series`` given.
 
     A tick's local trade date is taken at its root's exchange. It is kept when
     its contract backs that date at one of ``depths``; unknown contracts,
@@ -60,7 +79,9 @@ def continuous_futures(contract_ticks: DataFrame, contracts: DataFrame, exchange
     """
     from barspark.operators.bars import valid_ticks
 
-    sched = (roll_schedule(contracts, [d for d in depths if d >= 1]).select(
+    schedule = (roll_schedule(contracts, [d for d in depths if d >= 1]) if series is None
+                else roll_schedule_of(contracts, series))
+    sched = (schedule.select(
         F.col("root").alias("_r_root"), F.col("contract_id").alias("_r_cid"), F.col("depth"),
         F.col("symbol"), F.col("first_date").alias("_r_from"), F.col("last_date").alias("_r_to")))
     t = with_exchange(valid_ticks(contract_ticks, dedupe), exchanges, symbol_col="root")

@@ -75,7 +75,7 @@ def reconcile(market, vendor: DataFrame) -> DataFrame:
     (all five values within relative 1e-9).
     """
     from barspark.operators.sessions import with_exchange
-    from barspark.plans.history import _spec_bars, session_ticks
+    from barspark.plans.history import roll_minutes, series_minutes, session_ticks
 
     v = with_exchange(vendor, market.exchanges, ts_col="datetime")
     v = v.select("symbol", "interval", F.col("local_ts").alias("datetime"), "open", "high", "low", "close",
@@ -85,7 +85,7 @@ def reconcile(market, vendor: DataFrame) -> DataFrame:
     syms = (pairs.select("symbol").distinct())
     t = session_ticks(market.ticks.join(syms, "symbol", "left_semi"), market.exchanges, market.splits,
                       extended=None)
-    own = _spec_bars(t, specs).drop("extended_session")
+    own = roll_minutes(series_minutes(t), specs).drop("extended_session")
     own = own.join((pairs), ["symbol", "interval"])
     own = own.where((F.col("datetime") >= F.col("_lo")) & (F.col("datetime") <= F.col("_hi"))).drop("_lo", "_hi")
     a = v.select("symbol", "interval", "datetime", *[F.col(c).alias("v_" + c) for c in

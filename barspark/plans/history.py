@@ -7,10 +7,10 @@ depth and session choice, with these defaults: exchange
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.functions.intervals import check_code
+from barspark.functions.intervals import bar_start, check_code
 from barspark.functions.symbols import qualified_symbol
 from barspark.functions.timezones import kept_sessions
 from barspark.operators.bars import BAR_COLS, last_n_bars, resample_local, valid_ticks
@@ -118,24 +118,19 @@ def get_hist_future(market: Market, root: str, depth: int, interval: str = "1D",
     return _newest_sorted(bars, n_bars).select(*HIST_COLS)
 
 
-def _spec_bars(t: DataFrame, specs: DataFrame) -> DataFrame:
-    """Bars for many (symbol, interval, extended) series at once.
+def roll_minutes(minutes: DataFrame, specs: DataFrame) -> DataFrame:
+    """Bars for many series at once, each a (symbol, interval, extended_session) of ``specs``, from minute bars.
 
-    ``t`` holds localized, session-labelled ticks keyed by series ``symbol``.
-    Ticks are first reduced to one-minute bars per symbol (a session never
-    splits a minute), keeping the UTC times of each minute's first and last
-    tick. Only those minute bars fan out to the specs of their symbol whose
-    session choice admits them; each spec's bars are then rolled up with
-    scalar ordering keys, so the fan-out feeds a hash aggregate and raw ticks
-    are shuffled once however many series ask for a symbol.
+    ``minutes`` carry their session, their exchange's ``open_min`` and the UTC times
+    of their first and last tick. They fan out to the specs of their symbol whose
+    session choice admits them, and are rolled up with scalar ordering keys, so the
+    fan-out feeds a hash aggregate.
     """
-    from barspark.functions.intervals import bar_start
-    minute = resample_local(t, "1", keys=("symbol", "session", "open_min"), keep_order_keys=True)
     sp = (specs.select(
         F.col("symbol").alias("_sp_symbol"), F.col("interval").alias("_sp_interval"),
         F.col("extended_session").alias("_sp_ext")).distinct())
     admitted = (F.col("session") == "regular") | (F.col("_sp_ext") & (F.col("session") == "extended"))
-    j = minute.join(sp, (F.col("symbol") == F.col("_sp_symbol")) & admitted)
+    j = minutes.join(sp, (F.col("symbol") == F.col("_sp_symbol")) & admitted)
     j = j.withColumn("_start", bar_start(F.col("datetime"), F.col("_sp_interval"), F.col("open_min")))
     return (j.groupBy("symbol", F.col("_sp_interval").alias("interval"),
                       F.col("_sp_ext").alias("extended_session"), F.col("_start").alias("datetime"))
@@ -144,6 +139,28 @@ def _spec_bars(t: DataFrame, specs: DataFrame) -> DataFrame:
                  F.sum("volume").alias("volume")))
 
 
+def series_minutes(t: DataFrame) -> DataFrame:
+    """Minute bars per symbol and session (a session never splits a minute) from localized, labelled ticks.
+
+    Raw ticks are shuffled once for them, however many series ask for a symbol.
+    """
+    return resample_local(t, "1", keys=("symbol", "session", "open_min"), keep_order_keys=True)
+
+
+SERIES = ["symbol", "interval", "extended_session"]
+
+
+def newest_for_requests(bars: DataFrame, valid: DataFrame) -> DataFrame:
+    """For each request of ``valid``, the newest ``n_bars`` bars of its series, with its ``request_id``."""
+    limits = valid.groupBy(*SERIES).agg(F.max("n_bars").alias("_max_n"))
+    top = valid.agg(F.max("n_bars")).first()[0] or 0
+    w = Window.partitionBy(*SERIES).orderBy(F.col("datetime").desc())
+    ranked = bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(int(top)))
+    ranked = ranked.join(limits, SERIES).where(F.col("_rn") <= F.col("_max_n"))
+    answers = ranked.join(valid.select("request_id", *SERIES, "n_bars"), SERIES).where(F.col("_rn") <= F.col("n_bars"))
+    return answers.select("request_id", "symbol", "interval", "datetime", "open", "high", "low", "close", "volume")
+
+
 def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(answers, normalized) for a table of history requests.
 
@@ -153,45 +170,17 @@ def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, Dat
     Spot series are split-adjusted; names ending in ``<n>!`` are continuous
     futures of depth n.
     """
-    from pyspark.sql import Window
-
     from barspark.operators.requests import normalize_requests, with_series_key
 
     norm = normalize_requests(requests)
-    valid = with_series_key(norm).cache()
-    specs = valid.select("symbol", "interval", "extended_session", "root", "depth")
-
-    spot_specs = specs.where(F.col("root").isNull())
-    spot_symbols = (spot_specs.select("symbol").distinct())
-    ticks = market.ticks.join(spot_symbols, "symbol", "left_semi")
+    valid = with_series_key(norm)
+    ticks = market.ticks.join(valid.where("root is null").select("symbol").distinct(), "symbol", "left_semi")
     spot = session_ticks(ticks, market.exchanges, market.splits, extended=None)
-    spot_bars = _spec_bars(spot, spot_specs)
-
-    fut_specs = specs.where(F.col("root").isNotNull() & (F.col("depth") >= 1))
-    depths = sorted({r["depth"] for r in fut_specs.select("depth").distinct().collect()})
-    parts = [spot_bars]
-    if depths:
-        roots = (fut_specs.select("root").distinct())
-        cticks = market.contract_ticks.join(roots, "root", "left_semi")
-        fut = with_session(continuous_futures(cticks, market.contracts, market.exchanges, depths=depths))
-        parts.append(_spec_bars(fut, fut_specs))
-    bars = parts[0]
-    for p in parts[1:]:
-        bars = bars.unionByName(p)
-
-    series_keys = ["symbol", "interval", "extended_session"]
-    limits = valid.groupBy(*series_keys).agg(F.max("n_bars").alias("_max_n"))
-    top = (valid.agg(F.max("n_bars")).first()[0]) or 0
-    w = Window.partitionBy(*series_keys).orderBy(F.col("datetime").desc())
-    ranked = bars.withColumn("_rn", F.row_number().over(w))
-    if top:
-        ranked = ranked.where(F.col("_rn") <= F.lit(int(top)))
-    ranked = ranked.join((limits), series_keys).where(F.col("_rn") <= F.col("_max_n"))
-    req = valid.select("request_id", *series_keys, "n_bars")
-    answers = ranked.join(req, series_keys).where(F.col("_rn") <= F.col("n_bars"))
-    answers = answers.select("request_id", "symbol", "interval", "datetime", "open", "high", "low", "close",
-                             "volume")
-    return answers, norm
+    series = valid.where("root is not null").select("root", "depth").distinct()
+    contract_ticks = market.contract_ticks.join(series.select("root").distinct(), "root", "left_semi")
+    futures = with_session(continuous_futures(contract_ticks, market.contracts, market.exchanges, series=series))
+    bars = roll_minutes(series_minutes(spot).unionByName(series_minutes(futures)), valid)
+    return newest_for_requests(bars, valid), norm
 
 
 def get_hist_many(market: Market, requests: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def all_interval_bars(spark: SparkSession, data_dir: str, out: str | None = None
     m = _market(spark, data_dir)
     out = out or new_location(spark, "all_interval_bars")
     kwargs = {} if codes is None else {"codes": codes}
-    bars = B.all_interval_bars(m.ticks, m.exchanges, **kwargs)
+    bars = B.all_interval_bars(m.ticks, m.exchanges, **kwargs).select("interval", *B.BAR_COLS)
     schema = write_table(bars, out, ["interval"], spread=["symbol"])
     return read_back(spark, out, schema).select("interval", *B.BAR_COLS)
 
@@ -181,6 +181,21 @@ def short_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.short_histories(m, m.requests)
 
 
+def serve_history(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-20 00:00:00",
+                  out: str | None = None) -> DataFrame:
+    """Every logged history request answered from a bar store: built from the ticks received by
+    ``cutoff``, then brought up to date with those that arrived since."""
+    from barspark.plans import history_store as store
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "history_store")
+    ticks = store.all_ticks(m.ticks, m.contract_ticks)
+    early = F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    store.build_history_store(ticks.where(early), m.exchanges, out)
+    store.refresh_history_store(ticks, ticks.where(~early), m.exchanges, out)
+    return store.serve_history(m, m.requests, out)
+
+
 # ------------------------------------------------------- sessions, splits
 
 def to_exchange_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,6 +544,16 @@ def refresh_bars_for_late_ticks(spark: SparkSession, data_dir: str, cutoff: str
     return build_then_refresh(m, cutoff, out)
 
 
+def refresh_all_interval_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-20 00:00:00",
+                              out: str | None = None) -> DataFrame:
+    """Bars at all thirteen intervals built from ticks received by ``cutoff``, then only those that
+    later ticks touch built anew; report which."""
+    from barspark.plans.refresh import build_then_refresh_intervals
+
+    m = _market(spark, data_dir)
+    return build_then_refresh_intervals(m, cutoff, out or new_location(spark, "interval_bar_store"))
+
+
 # ----------------------------------------------------------- streaming
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
