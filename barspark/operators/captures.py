@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 COMPLETED = "series_completed"
 FRAME_RE = r"~m~(\d+)~m~"
+# Stands for a bare NaN while JSON is parsed, which would turn it into a string: a number that no feed sends.
+_NAN = "910019700424242191700910019"
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 PARSED_COLS = ["capture_id", "symbol", "interval", "pos", "n_values", "datetime", *PRICE_FIELDS]
 BAR_COLS = ["capture_id", "symbol", "interval", "pos", "datetime", *PRICE_FIELDS]
@@ -64,7 +66,8 @@ def frames(chunks: DataFrame, keep=("capture_id", "seq")) -> DataFrame:
     # Only a payload that is one whole JSON object has a method: Spark's parser
     # would otherwise accept an object followed by trailing text.
     body = F.trim(F.col("payload"))
-    parsed = F.when(body.startswith("{") & body.endswith("}"), F.from_json(F.col("payload"), "m string, p string"))
+    readable = F.regexp_replace(F.col("payload"), r"\bNaN\b", _NAN)
+    parsed = F.when(body.startswith("{") & body.endswith("}"), F.from_json(readable, "m string, p string"))
     return (
         f.select(*keep, F.col("pos").cast("int").alias("pos"),
                  F.col("fr.len").try_cast("int").alias("declared_length"),
@@ -72,20 +75,12 @@ def frames(chunks: DataFrame, keep=("capture_id", "seq")) -> DataFrame:
         .withColumn("length_ok", F.coalesce(F.length("payload") == F.col("declared_length"), F.lit(False)))
         .withColumn("heartbeat", F.col("payload").startswith("~h~"))
         .withColumn("_j", parsed)
-        .withColumn("method", F.col("_j.m"))
-        .withColumn("params", F.when(F.col("_j.p").isNotNull(), F.coalesce(_written_params(body), F.col("_j.p"))))
+        .withColumn("method", F.replace(F.col("_j.m"), F.lit(_NAN), F.lit("NaN")))
+        .withColumn("params", F.replace(F.col("_j.p"), F.lit(_NAN), F.lit("NaN")))
         .drop("_j")
     )
 
 
-def _written_params(body):
-    # The parameters as the frame writes them, if they are all that follows the
-    # method: parsing and writing them anew would turn a bare NaN into a string.
-    last = F.regexp_extract(body, r'(?s)^\{\s*"m"\s*:\s*"[^"\\]*"\s*,\s*"p"\s*:\s*([\[{].*[\]}])\s*\}$', 1)
-    keys = F.json_object_keys(F.regexp_replace(body, r"\bNaN\b", "null"))
-    return F.when((last != "") & (F.size(keys) == 2), last)
-
-
 def decode_messages(captures: DataFrame) -> DataFrame:
     """Chunks (each (capture_id, seq) once) split into framed messages."""
     chunks = captures.select("capture_id", "seq", "chunk").distinct()
@@ -234,3 +229,28 @@ def capture_chunk_anomalies(captures: DataFrame) -> DataFrame:
         F.coalesce(F.col("bad_length_frames"), F.lit(0)).cast("long").alias("bad_length_frames"),
         F.col("after_completion").cast("long"),
     )
+
+
+def captured_quotes(captures: DataFrame) -> DataFrame:
+    """The newest value of every quote field per symbol, folded from partial updates.
+
+    An update is a frame with method ``qsd`` whose second parameter names a symbol
+    ``n`` and holds the fields that changed in an object ``v``, of any names and
+    types. A field that later updates leave out keeps its value; a JSON null
+    replaces it. Values are text: strings bare, all else as JSON. Newest goes by the
+    time the chunk was received, then capture_id, seq and place in the chunk.
+    """
+    chunks = captures.select("capture_id", "seq", "received_at", "chunk").distinct()
+    updates = frames(chunks, keep=("capture_id", "seq", "received_at")).where("method = 'qsd'")
+    readable = F.regexp_replace("params", r"\bNaN\b", _NAN)
+    update = F.get(F.from_json(readable, "array<string>"), F.lit(1))
+    updates = updates.withColumn("update", update)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("update"), "$.n", "variant"))
+    fields = (updates.where(kind == "STRING")
+              .withColumn("q", F.from_json("update", "n string, v map<string, string>"))
+              .select(F.col("q.n").alias("symbol"), F.explode("q.v").alias("field", "value"),
+                      F.struct("received_at", "capture_id", "seq", "pos").alias("at")))
+    fields = fields.select("at", *[F.replace(c, F.lit(_NAN), F.lit("NaN")).alias(c) for c in ("symbol", "field", "value")])
+    return fields.groupBy("symbol", "field").agg(
+        F.max_by("value", "at").alias("value"), F.max("at")["received_at"].alias("updated_at"),
+        F.count("*").alias("updates"))

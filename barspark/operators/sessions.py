@@ -75,3 +75,25 @@ def session_volume_summary(ticks: DataFrame, exchanges: DataFrame, dedupe: bool
              F.sum(F.coalesce("size", F.lit(0.0))).alias("volume"),
              F.count_if(F.col("size").isNull()).alias("null_size"))
     )
+
+
+def session_gaps(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The longest stretches of regular-session minutes in which a symbol did not trade.
+
+    Only local days with a trade in the session count. A minute that a clock change
+    skips is empty, one that it repeats is one minute. Each (symbol, day) gathers
+    the distinct minutes it traded in, combined before the shuffle, so neither
+    repeated ticks nor busy symbols weigh on it.
+    """
+    t = with_exchange(ticks.where(F.col("ts").isNotNull() & F.col("price").isNotNull()), exchanges)
+    minute = F.hour("local_ts") * 60 + F.minute("local_ts")
+    t = t.select("symbol", F.to_date("local_ts").alias("trade_date"), "open_min", "close_min", minute.alias("minute"))
+    days = (t.where((F.col("minute") >= F.col("open_min")) & (F.col("minute") < F.col("close_min")))
+            .groupBy("symbol", "trade_date", "open_min", "close_min")
+            .agg(F.sort_array(F.collect_set("minute")).alias("traded")))
+    # A gap lies between two traded minutes, or between one and an end of the session.
+    gaps = F.zip_with(F.concat(F.array(F.col("open_min") - 1), "traded"), F.concat("traded", F.array("close_min")),
+                      lambda a, b: F.struct((a + 1).alias("start"), (b - a - 1).alias("minutes")))
+    return days.select("symbol", "trade_date", F.inline(gaps)).where("minutes > 0").select(
+        "symbol", "trade_date",
+        F.timestamp_add("MINUTE", F.col("start"), F.col("trade_date").cast("timestamp_ntz")).alias("gap_start"), "minutes")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barspark.functions.intervals import bar_start
 from barspark.operators import captures as C
+from barspark.operators.sessions import with_exchange
+from barspark.operators.splits import attach_factor
+from barspark.plans.history import requested_bars, roll_minutes, series_minutes, session_ticks
 from barspark.plans.stores import upsert
 
 STORE_COLS = ["symbol", "interval", "datetime", "open", "high", "low", "close", "volume", "capture_id"]
@@ -65,6 +69,49 @@ def merge_captured_bars(captures: DataFrame, out: str):
                   prefer=["capture_time", "capture_id", "pos"])
 
 
+def restated_bars(captures: DataFrame, exchanges: DataFrame, splits: DataFrame) -> DataFrame:
+    """The archive of ``captured_bar_winners`` in today's units, with the ``factor`` of each bar.
+
+    A download is adjusted for the splits before it. So the splits that count are
+    those after the local date of the download, whatever the time of the bar: the
+    date on which its capture's last chunk was received.
+    """
+    times = _capture_days(captures).select("capture_id", "capture_time")
+    bars = with_exchange(captured_bar_winners(captures).join(times, "capture_id"), exchanges, ts_col="capture_time")
+    bars = attach_factor(bars.withColumn("download_date", F.to_date("local_ts")), splits, date_col="download_date")
+    prices = [(F.col(c) / F.col("factor")).alias(c) for c in ("open", "high", "low", "close")]
+    return bars.select("symbol", "interval", "datetime", *prices, (F.col("volume") * F.col("factor")).alias("volume"),
+                       "capture_id", "factor")
+
+
+def catch_up_requests(market, captures: DataFrame, most_bars: int = 5000) -> DataFrame:
+    """Per archived (symbol, interval) with holes, the request for newest bars that fills them.
+
+    The archive is compared with the bars that were traded, from its earliest bar
+    on. A traded bar is covered if an archived one falls into its period; the last
+    bar of a download was still forming and covers nothing. A request returns the
+    newest bars, so it must reach back from the newest traded bar to the first hole:
+    ``n_bars``. ``one_request`` says whether one download of ``most_bars`` is enough.
+    """
+    last = C.fill_missing_bars(C.parse_bars(captures)).groupBy("capture_id").agg(F.max("datetime").alias("last"))
+    archived = with_exchange(captured_bar_winners(captures).join(last, "capture_id"), market.exchanges, ts_col="datetime")
+    period = bar_start(F.col("local_ts"), F.col("interval"), F.col("open_min"))
+    archived = archived.select("symbol", "interval", period.alias("datetime"), (F.col("datetime") < F.col("last")).alias("done"))
+    covered = archived.groupBy("symbol", "interval", "datetime").agg(F.bool_or("done").alias("done"))
+    series = covered.groupBy("symbol", "interval").agg(F.min("datetime").alias("from"))
+
+    wanted = series.select("symbol", "interval", F.lit(False).alias("extended_session"))
+    traded = requested_bars(market, wanted).select("symbol", "interval", "datetime")
+    traded = traded.join(series, ["symbol", "interval"]).where(F.col("datetime") >= F.col("from"))
+    traded = traded.join(covered, ["symbol", "interval", "datetime"], "left")
+    needed = ~F.coalesce("done", F.lit(False))
+    holes = traded.where(needed).groupBy("symbol", "interval").agg(
+        F.min("datetime").alias("first_needed"), F.count("*").alias("missing"))
+    reach = traded.join(holes, ["symbol", "interval"]).where(F.col("datetime") >= F.col("first_needed"))
+    return (reach.groupBy("symbol", "interval", "first_needed", "missing").agg(F.count("*").alias("n_bars"))
+            .withColumn("one_request", F.col("n_bars") <= most_bars))
+
+
 def reconcile(market, vendor: DataFrame) -> DataFrame:
     """Vendor bars against regular-session, split-adjusted bars from own ticks.
 
@@ -74,9 +121,6 @@ def reconcile(market, vendor: DataFrame) -> DataFrame:
     interval, datetime) reports presence, closes, volumes and a match flag
     (all five values within relative 1e-9).
     """
-    from barspark.operators.sessions import with_exchange
-    from barspark.plans.history import roll_minutes, series_minutes, session_ticks
-
     v = with_exchange(vendor, market.exchanges, ts_col="datetime")
     v = v.select("symbol", "interval", F.col("local_ts").alias("datetime"), "open", "high", "low", "close",
                  "volume")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.intervals import bar_start, check_code
-from barspark.functions.symbols import qualified_symbol
+from barspark.functions.symbols import future_depth, future_root, qualified_symbol
 from barspark.functions.timezones import kept_sessions
 from barspark.operators.bars import BAR_COLS, last_n_bars, resample_local, valid_ticks
 from barspark.operators.futures import continuous_futures
@@ -161,26 +161,33 @@ def newest_for_requests(bars: DataFrame, valid: DataFrame) -> DataFrame:
     return answers.select("request_id", "symbol", "interval", "datetime", "open", "high", "low", "close", "volume")
 
 
+def requested_bars(market: Market, series: DataFrame) -> DataFrame:
+    """All bars of the wanted ``series`` (SERIES), each built once.
+
+    Spot series are split-adjusted; names ending in ``<n>!`` are continuous futures
+    of depth n.
+    """
+    series = series.select(*SERIES, future_root(F.col("symbol")).alias("root"), future_depth(F.col("symbol")).alias("depth"))
+    ticks = market.ticks.join(series.where("root is null").select("symbol").distinct(), "symbol", "left_semi")
+    spot = session_ticks(ticks, market.exchanges, market.splits, extended=None)
+    depths = series.where("root is not null").select("root", "depth").distinct()
+    contract_ticks = market.contract_ticks.join(depths.select("root").distinct(), "root", "left_semi")
+    futures = with_session(continuous_futures(contract_ticks, market.contracts, market.exchanges, series=depths))
+    return roll_minutes(series_minutes(spot).unionByName(series_minutes(futures)), series)
+
+
 def answer_requests(market: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(answers, normalized) for a table of history requests.
 
-    Requests are normalized, grouped into distinct series (symbol, interval,
-    session choice), each series is built once, its newest bars kept up to
-    the largest limit asked of it, and every request takes its own limit.
-    Spot series are split-adjusted; names ending in ``<n>!`` are continuous
-    futures of depth n.
+    Requests are normalized and grouped into distinct series, each series is built
+    once, its newest bars kept up to the largest limit asked of it, and every
+    request takes its own limit.
     """
-    from barspark.operators.requests import normalize_requests, with_series_key
+    from barspark.operators.requests import normalize_requests
 
     norm = normalize_requests(requests)
-    valid = with_series_key(norm)
-    ticks = market.ticks.join(valid.where("root is null").select("symbol").distinct(), "symbol", "left_semi")
-    spot = session_ticks(ticks, market.exchanges, market.splits, extended=None)
-    series = valid.where("root is not null").select("root", "depth").distinct()
-    contract_ticks = market.contract_ticks.join(series.select("root").distinct(), "root", "left_semi")
-    futures = with_session(continuous_futures(contract_ticks, market.contracts, market.exchanges, series=series))
-    bars = roll_minutes(series_minutes(spot).unionByName(series_minutes(futures)), valid)
-    return newest_for_requests(bars, valid), norm
+    valid = norm.where(F.col("error").isNull())
+    return newest_for_requests(requested_bars(market, valid), valid), norm
 
 
 def get_hist_many(market: Market, requests: DataFrame) -> DataFrame:

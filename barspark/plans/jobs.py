@@ -222,6 +222,12 @@ def session_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.session_volume_summary(m.ticks, m.exchanges)
 
 
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and local day, the stretches of the regular session without a trade."""
+    m = _market(spark, data_dir)
+    return S.session_gaps(m.ticks, m.exchanges)
+
+
 def adjust_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks restated in post-split units."""
     from barspark.operators.splits import adjust_splits as adjust
@@ -477,6 +483,29 @@ def reconcile_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(m, captured_bar_winners(m.captures))
 
 
+def captured_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of each quote field per symbol, from the updates in recorded responses."""
+    from barspark.operators.captures import captured_quotes as fold
+
+    return fold(_market(spark, data_dir).captures)
+
+
+def restate_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of recorded bars, restated for the splits that followed each download."""
+    from barspark.plans.captures_store import restated_bars
+
+    m = _market(spark, data_dir)
+    return restated_bars(m.captures, m.exchanges, m.splits)
+
+
+def catch_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the newest bars to download per archived series so that its archive has no holes."""
+    from barspark.plans.captures_store import catch_up_requests as plan
+
+    m = _market(spark, data_dir)
+    return plan(m, m.captures)
+
+
 # ------------------------------------------------------- tick quality
 
 def ingest_ticks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -641,6 +670,17 @@ def capture_idle_timeouts(spark: SparkSession, data_dir: str, idle_seconds: floa
         "capture_id", "symbol", "interval", "chunks", F.coalesce("bars", F.lit(0)).alias("bars"), "status")
 
 
+def live_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to every logged history request, kept current while both tick tables stream in."""
+    from barspark.streaming.history import live_answers
+    from barspark.streaming.history import live_history as run
+
+    m = _market(spark, data_dir)
+    out, ckpt = _stream_dirs(spark, "live_history")
+    run(m, m.requests, data_dir, data_dir, out, ckpt, globs=("ticks.parquet", "contract_ticks.parquet"))
+    return live_answers(spark, out)
+
+
 # -------------------------------------------------------------- files
 
 def load_capture_dumps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
