@@ -76,11 +76,19 @@ def frames(chunks: DataFrame, keep=("capture_id", "seq")) -> DataFrame:
         .withColumn("heartbeat", F.col("payload").startswith("~h~"))
         .withColumn("_j", parsed)
         .withColumn("method", F.replace(F.col("_j.m"), F.lit(_NAN), F.lit("NaN")))
-        .withColumn("params", F.replace(F.col("_j.p"), F.lit(_NAN), F.lit("NaN")))
+        .withColumn("params", F.when(F.col("_j.p").isNotNull(), F.coalesce(
+            _written_params(body), F.replace(F.col("_j.p"), F.lit(_NAN), F.lit("NaN")))))
         .drop("_j")
     )
 
 
+def _written_params(body):
+    # The parameters as the frame writes them, spaces included, if they are all that follows the method.
+    last = F.regexp_extract(body, r'(?s)^\{\s*"m"\s*:\s*"[^"\\]*"\s*,\s*"p"\s*:\s*([\[{].*[\]}])\s*\}$', 1)
+    keys = F.json_object_keys(F.regexp_replace(body, r"\bNaN\b", "null"))
+    return F.when((last != "") & (F.size(keys) == 2), last)
+
+
 def decode_messages(captures: DataFrame) -> DataFrame:
     """Chunks (each (capture_id, seq) once) split into framed messages."""
     chunks = captures.select("capture_id", "seq", "chunk").distinct()

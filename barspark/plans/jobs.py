@@ -624,12 +624,16 @@ def stream_contract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_tick_counts(spark: SparkSession, data_dir: str, lateness_seconds: float = 600.0) -> DataFrame:
     """Per symbol and UTC day, ticks the streaming bar job drops as too late."""
+    from barspark.streaming.jobs import late_tick_counts
     from barspark.streaming.jobs import stream_late_tick_counts as run
 
     _market(spark, data_dir)
     out, ckpt = _stream_dirs(spark, "stream_late_tick_counts")
     run(spark, data_dir, out, ckpt, lateness_seconds, glob="ticks.parquet")
-    return read_back(spark, out).select("symbol", F.col("trade_date").cast("date"), "late", "max_delay_seconds")
+    counts = late_tick_counts(spark, out)
+    if counts is None:
+        return spark.createDataFrame([], "symbol string, trade_date date, late long, max_delay_seconds double")
+    return counts.drop("version")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

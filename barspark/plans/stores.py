@@ -102,7 +102,20 @@ def upsert(new: DataFrame, path: str, keys, partition_by, prefer=None, replaced:
         # Reliable checkpoint: the rows being overwritten are no longer read
         # from the table itself, and a lost executor recomputes from here.
         merged = merged.checkpoint(eager=True)
-    return write_table(merged, path, partition_by)
+    schema = write_table(merged, path, partition_by)
+    if replaced is not None and table_exists(spark, path):
+        _empty_folders(merged, path, replaced.select(*partition_by).distinct(), partition_by)
+    return schema
+
+
+def _empty_folders(merged: DataFrame, path: str, touched: DataFrame, partition_by) -> None:
+    """Overwrite the touched partitions that ``merged`` has no row for: an overwrite by partition skips those."""
+    spark = merged.sparkSession
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for row in touched.join(merged.select(*partition_by).distinct(), list(partition_by), "left_anti").collect():
+        folder = "/".join([path, *(f"{c}={escape(str(row[c]))}" for c in partition_by)])
+        if table_exists(spark, folder):
+            merged.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def append_new(new: DataFrame, path: str, keys, partition_by=None) -> None:

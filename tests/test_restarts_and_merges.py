@@ -3,12 +3,16 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from barspark.plans.captures_store import decode_into
 from barspark.plans.stores import upsert
 from barspark.operators.captures import decode_messages
 from barspark.sources.files import read_bars, read_ticks
 from barspark.sources.schemas import TICKS
 from barspark.sources.tables import Market
+from barspark.plans.versions import current
+from barspark.streaming.common import count_once
 from barspark.streaming.jobs import latest_quotes, merge_quotes, stream_bars, stream_latest_quotes
 from tests.test_captures import CAP_DDL, DONE, T0, data_chunk, frame
 
@@ -66,6 +70,25 @@ def test_decoding_again_without_a_series_leaves_no_old_bars(spark, tmp_path):
     assert [r["capture_id"] for r in spark.read.parquet(str(tmp_path / "bars")).collect()] == ["c1"]
 
 
+def test_decoding_again_empties_the_folder_of_a_capture_without_bars(spark, tmp_path):
+    bars = data_chunk([[str(T0), "1", "2", "0.5", "1.5", "10"]])
+    for chunk, left in ((bars, 1), (frame('{"m":"symbol_error","p":["cs_x"]}'), 0)):
+        decode_into(spark.createDataFrame([("c1", "QBIT:AAA", "1D", 0, DAY, chunk)], CAP_DDL), str(tmp_path))
+        assert spark.read.parquet(str(tmp_path / "bars")).count() == left
+
+
+def test_memory_of_counted_ticks_follows_the_gaps(spark, tmp_path):
+    ticks, path = spark.range(-100, 100_000).select(F.col("id").alias("seq")), str(tmp_path / "seen")
+    size = [sum(n % 3 == rest for n in range(-100, 100_000)) for rest in range(3)]
+    assert count_once(ticks.where("pmod(seq, 3) = 0"), path, 1).count() == size[0]
+    twice = ticks.where("pmod(seq, 3) < 2").union(ticks.where("seq = 1"))
+    for _ in range(2):  # the same batch again counts the same
+        assert count_once(twice, path, 2).count() == size[1]
+    assert count_once(ticks, path, 3).count() == size[2]
+    assert count_once(ticks, path, 4).count() == 0
+    assert current(spark, path, ["word"]).count() == 99_999 // 64 - -100 // 64 + 1
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     ticks = "No,Extra,Sym,When,Px,Qty,Got\n7,zz,QBIT:AAA,2024-01-02 03:04:05,1.5,2,2024-01-02 03:04:06\n"
     (tmp_path / "t.csv").write_text(ticks)
@@ -81,3 +104,6 @@ def test_parameters_keep_a_bare_nan(spark):
     chunk = frame('{"m":"data","p":[1, NaN]}') + frame('{"p":[2],"m":"x"}') + frame('{"m":"y","p":[3],"t":4}')
     rows = spark.createDataFrame([("c", "S", "1D", 0, DAY, chunk)], CAP_DDL)
     assert [r["params"] for r in decode_messages(rows).orderBy("pos").collect()] == ["[1, NaN]", "[2]", "[3]"]
+    other = frame('{"m":"data","p":[1, NaN, "a NaN"],"t":4}')
+    rows = spark.createDataFrame([("c", "S", "1D", 0, DAY, other)], CAP_DDL)
+    assert decode_messages(rows).first()["params"].replace(" ", "") == '[1,NaN,"aNaN"]'

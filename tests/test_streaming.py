@@ -32,7 +32,7 @@ def test_stream_bars_equal_batch(spark, small_dir):
     os.makedirs(src)
     m.ticks.coalesce(1).write.parquet(f"{src}/all")
     stream_bars(spark, f"{src}/all", f"{base}/sink", f"{base}/ckpt", "5", flush_at_end=True)
-    got = spark.read.parquet(f"{base}/sink").toPandas()
+    got = spark.read.parquet(f"{base}/sink").drop("bar_date").toPandas()
     want = batch_windowed_bars(on_time(m.ticks, 600.0), "5").drop("_end").toPandas()
     rows_equal(got, want, ["symbol", "datetime"])
 
@@ -99,7 +99,7 @@ def test_stream_contract_bars_equal_batch(spark, small_dir):
     base = tempfile.mkdtemp(prefix="stream-fut-")
     stream_contract_bars(spark, small_dir, m.contracts, m.exchanges, f"{base}/sink", f"{base}/ckpt",
                          glob="contract_ticks.parquet", flush_at_end=True)
-    got = spark.read.parquet(f"{base}/sink").toPandas()
+    got = spark.read.parquet(f"{base}/sink").drop("bar_date").toPandas()
     front = continuous_futures(on_time(m.contract_ticks, 600.0), m.contracts, m.exchanges, depths=(1,))
     want = batch_windowed_bars(front.select("symbol", "ts", "seq", "price", "size"), "15").drop("_end").toPandas()
     rows_equal(got, want, ["symbol", "datetime"])
@@ -107,7 +107,7 @@ def test_stream_contract_bars_equal_batch(spark, small_dir):
 
 def test_stream_late_tick_counts_equal_batch(spark, small_dir):
     from barspark.operators.quality import late_ticks
-    from barspark.streaming.jobs import stream_late_tick_counts
+    from barspark.streaming.jobs import late_tick_counts, stream_late_tick_counts
 
     m = Market(spark, small_dir)
     base = tempfile.mkdtemp(prefix="stream-late-")
@@ -115,8 +115,7 @@ def test_stream_late_tick_counts_equal_batch(spark, small_dir):
     os.makedirs(src)
     _split_files(spark, m.ticks, src, 3)
     stream_late_tick_counts(spark, f"{src}/*", f"{base}/sink", f"{base}/ckpt", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{base}/sink").select("symbol", F.col("trade_date").cast("date"), "late",
-                                                      "max_delay_seconds").toPandas()
+    got = late_tick_counts(spark, f"{base}/sink").drop("version").toPandas()
     late = late_ticks(m.ticks.where(F.col("price").isNotNull()))
     want = late.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
         F.count("*").alias("late"), F.max("delay_seconds").alias("max_delay_seconds")).toPandas()
@@ -184,3 +183,29 @@ def test_stream_captures_over_many_files_and_a_restart(spark):
         if not again:  # hours after they closed, more chunks of the same captures change nothing
             arrive("late", [chunk("quiet", 1, 9000, late), chunk("long", 0, 9000, late)])
             run(flush_at_end=True)
+
+
+def test_live_history_does_not_depend_on_files_and_restarts(spark, odd_dir):
+    from barspark.plans import history as H
+    from barspark.streaming.history import live_answers, live_history
+
+    m, base = Market(spark, odd_dir), tempfile.mkdtemp(prefix="live-history-")
+    want = H.get_hist_many(m, m.requests).toPandas()
+
+    def run(**options):
+        return live_history(m, m.requests, f"{base}/ticks/*", f"{base}/futures/*", f"{base}/out", f"{base}/ckpt", **options)
+
+    # Ticks of all times in every file, some of them again in a later one.
+    for i in range(3):
+        part = (F.pmod(F.xxhash64("seq"), F.lit(3)) == i) | (F.pmod(F.col("seq"), F.lit(50)) == i)
+        m.ticks.where(part).coalesce(1).write.parquet(f"{base}/ticks/{i}")
+        m.contract_ticks.where(part).coalesce(1).write.parquet(f"{base}/futures/{i}")
+        if i < 2:
+            run()
+            assert live_answers(spark, f"{base}/out").count() > 0
+    query = run(every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows_equal(live_answers(spark, f"{base}/out").toPandas(), want, ["request_id", "datetime"])
