@@ -58,3 +58,28 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in {c.lower() for c in df.columns}:
         name += "_"
     return name
+
+
+# Size of the bitmap in ``maybe_in``: at most 262,144 rows of 64 bits.
+_BITS = 1 << 24
+
+
+def _marks(keys: DataFrame) -> DataFrame:
+    """A bitmap of fixed size, 64 bits a row, in which the bits of all ``keys`` (one column) are set."""
+    spots = keys.select(F.pmod(F.xxhash64(*keys.columns), F.lit(_BITS)).alias("spot"))
+    return spots.groupBy(F.floor(F.col("spot") / 64).alias("mark")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(spot % 64 as int))")).alias("marked"))
+
+
+def maybe_in(df: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``column`` may be among ``keys`` (one column), and rows where it certainly is not.
+
+    The rows stay where they are: only a bitmap of bounded size is sent to them. So
+    long texts need not be shuffled to find the few that a later, exact join is about.
+    Rows without a key are certainly not among them.
+    """
+    mark, marked = free_name(df, "mark"), free_name(df, "marked")
+    spot = F.pmod(F.xxhash64(column), F.lit(_BITS))
+    found = df.join(F.broadcast(_marks(keys).toDF(mark, marked)), F.floor(spot / 64) == F.col(mark), "left")
+    hit = F.coalesce(F.getbit(F.col(marked), (spot % 64).cast("int")) == 1, F.lit(False)) & F.col(column).isNotNull()
+    return found.where(hit).select(df.columns), found.where(~hit).select(df.columns)

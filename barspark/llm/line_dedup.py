@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barspark.llm.common import free_name, keep
+from barspark.llm.common import free_name, keep, maybe_in
 from barspark.llm.near_duplicates import near_duplicates
 from barspark.llm.shingles import batches_of_rows, flat_word_hashes, mix
 
@@ -131,8 +131,12 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3
     table gives no rows.
     """
     key, drop = free_name(docs, "of_doc"), free_name(docs, "templates")
-    found = recurring_templates(docs, depth, min_documents).toDF(key, drop)
-    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop)
+    found = keep(recurring_templates(docs, depth, min_documents).toDF(key, drop), "recurring")
+    # Only texts that may lose a line meet the templates; the others stay where they are.
+    some, none = maybe_in(docs, "doc_id", found.select(key))
+    some, none = some.union(none.where("doc_id is null")), none.where("doc_id is not null")
+    marked = some.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop).union(
+        none.withColumn(drop, F.lit(None).cast("array<long>")))
     schema = T.StructType([*docs.schema, *([T.StructField(count_as, T.LongType())] if count_as else [])])
     at = docs.columns.index("text")
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barspark.llm.common import computed, keep
+from barspark.llm.common import computed, keep, maybe_in
 from barspark.llm.graph import components
 from barspark.llm.shingles import batches_of_rows, mix, shingle_set, word_hashes
 
@@ -119,7 +119,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps: one document of each group."""
     gone = near_duplicates(docs, length, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = keep(gone, "duplicates")
+    doubtful, kept = maybe_in(docs, "doc_id", gone)
+    return kept.union(doubtful.join(gone, "doc_id", "left_anti").select(docs.columns))
 
 
 def _unmet(met: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -176,9 +178,10 @@ def _confirmed(docs: DataFrame, marks: DataFrame, pairs: DataFrame, length: int,
     left = marks.select(F.col("first").alias("a"), F.col("marks").alias("marks_a"))
     right = marks.select(F.col("first").alias("b"), F.col("marks").alias("marks_b"))
     close = keep(pairs.join(right, "b").join(left, "a").where(_close(percent)).select("a", "b"), "pairs")
-    named = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(_full_sets(length), "doc_id long, shingles array<long>"), "shingle-sets")
+    named = keep(close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
+    # Texts stay where they are; only the sets of those that are named move.
+    sets = maybe_in(docs, "doc_id", named)[0].mapInArrow(_full_sets(length), "doc_id long, shingles array<long>")
+    sets = keep(sets.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-sets")
     both = (close.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a"))
     shared = computed(both, "a", "b", shared=F.size(F.array_intersect("of_a", "of_b")),
