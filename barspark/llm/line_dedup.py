@@ -135,8 +135,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3
     # Only texts that may lose a line meet the templates; the others stay where they are.
     some, none = maybe_in(docs, "doc_id", found.select(key))
     some, none = some.union(none.where("doc_id is null")), none.where("doc_id is not null")
-    marked = some.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop).union(
-        none.withColumn(drop, F.lit(None).cast("array<long>")))
+    marked = some.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop)
     schema = T.StructType([*docs.schema, *([T.StructField(count_as, T.LongType())] if count_as else [])])
     at = docs.columns.index("text")
 
@@ -155,4 +154,5 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3
                 columns.append(pa.array(dropped, pa.int64()))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return marked.mapInArrow(run, schema)
+    unchanged = none.withColumn(count_as, F.lit(0).cast("long")) if count_as else none
+    return marked.mapInArrow(run, schema).union(unchanged)
