@@ -170,19 +170,22 @@ def roll_up_steps(bars: DataFrame, exchanges: DataFrame, codes, source: str = "1
 
     ``bars`` have the columns ORDERED_BAR_COLS. Each interval is built from the
     coarsest one that nests in it, so most of them read few rows, and no minute bar
-    is copied for each interval. Spark shuffles a source once for all that are
-    built from it.
+    is copied for each interval. Bars that several others are built from are stored
+    first, so that they are computed and planned once.
     """
     anchors = [r[0] for r in exchanges.select("open_min").distinct().collect()] + [0]
     local = with_exchange(bars, exchanges, ts_col=None).select(*ORDERED_BAR_COLS, "open_min")
     built = {source: local}
-    for code, finer in coarsest_sources(codes, source, anchors).items():
+    sources = coarsest_sources(codes, source, anchors)
+    for code, finer in sources.items():
         # Spark never copies what a generator returns. It would else put each step's start into the
         # expression of the next one several times, which after six steps is too much to compile.
         start = F.explode(F.array(bar_start(F.col("datetime"), code, F.col("open_min"))))
         values = [c for c in built[finer].columns if c != "datetime"]
         built[code] = (built[finer].select(*values, start.alias("datetime")).groupBy("symbol", "open_min", "datetime")
                        .agg(*_rollup_aggs(local)).select(*ORDERED_BAR_COLS, "open_min"))
+        if list(sources.values()).count(code) > 1:
+            built[code] = built[code].checkpoint(eager=True)
     return reduce(DataFrame.unionByName, [
         built[check_code(code)].select(F.lit(check_code(code)).alias("interval"), *ORDERED_BAR_COLS) for code in codes])
 
