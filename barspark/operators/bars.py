@@ -191,8 +191,8 @@ def roll_up_steps(bars: DataFrame, exchanges: DataFrame, codes, source: str = "1
 
 
 def all_interval_bars(ticks: DataFrame, exchanges: DataFrame, dedupe: bool = True,
-                      codes=tuple(CODES)) -> DataFrame:
-    """Bars at every requested interval code in one job, with the times of their first and last tick.
+                      codes=tuple(CODES), keep_order_keys: bool = False) -> DataFrame:
+    """Bars at every requested interval code in one job.
 
     Ticks are shuffled once into one-minute bars, from which the other intervals
     are built step by step. The times of the first and last tick keep open and
@@ -202,7 +202,8 @@ def all_interval_bars(ticks: DataFrame, exchanges: DataFrame, dedupe: bool = Tru
     # The minute bars feed every code; a reliable checkpoint computes them
     # once and lets a lost executor recover from the shared copy.
     minute = resample_local(minute, "1", keep_order_keys=True).checkpoint(eager=True)
-    return roll_up_steps(minute, exchanges, codes)
+    bars = roll_up_steps(minute, exchanges, codes)
+    return bars if keep_order_keys else bars.select("interval", *BAR_COLS)
 
 
 def intraday_only(code: str) -> str:
