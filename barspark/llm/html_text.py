@@ -25,12 +25,17 @@ from pyspark.sql import DataFrame
 from barspark.llm import boosting
 from barspark.llm.shingles import batches_of_rows
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
+# A quote only matters where it opens an attribute's value.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)(?:>|\Z)
+    |<[!?][^>]*>""", re.S | re.X)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell a page's state or topic, as comments-open, has-sidebar or tag-cookies do, not what an element is.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|is|no|with|without|tag|category|type|status|format)[-_]\S+"
+                    r"|\S+[-_](?:open|closed|enabled|disabled|allowed|visible|hidden|active|on|off))(?!\S)", re.I)
 
 # Elements whose content is never text of the page.
-_SILENT = frozenset("script style noscript template svg title select button textarea iframe object math".split())
+_SILENT = frozenset("script style noscript template svg title select button textarea iframe object annotation annotation-xml".split())
 # Those that hold raw text: without an end tag they go on to the end of the page.
 _RAW = frozenset("script style noscript title textarea iframe".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,20 +54,27 @@ _AROUND = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "depth", "content", "around", "pieces", "children", "chars", "linked", "nodes", "marks")
+    __slots__ = ("tag", "parent", "depth", "content", "around", "pieces", "children", "chars", "linked", "marks")
 
     def __init__(self, tag: str, parent: _Node | None, names: str) -> None:
         self.tag, self.parent, self.depth = tag, parent, parent.depth + 1 if parent else 0
-        words = {w.lower() for w in _WORDS.findall(names)} if names else ()
+        words = {w.lower() for w in _WORDS.findall(_STATE.sub("", names))} if names else ()
         self.content, self.around = bool(_CONTENT.intersection(words)), bool(_AROUND.intersection(words))
-        self.pieces: list[str | _Node] = []
+        # Text comes with 1 if it is a link's, else 0.
+        self.pieces: list[tuple[str, int] | _Node] = []
         self.children: list[_Node] = []
         self.chars = self.linked = self.marks = 0
-        self.nodes = 1
         if parent:
             parent.children.append(self)
             parent.pieces.append(self)
 
+    def measure(self) -> None:
+        for piece, linked in self.pieces:
+            n = len(piece) - piece.count(" ") if not piece.isspace() else 0
+            self.chars += n
+            self.linked += n * linked
+            self.marks += piece.count(".") + piece.count(",")
+
 
 def _parse(page: str) -> list[_Node]:
     """The page's block elements in page order, the root first."""
@@ -73,11 +85,7 @@ def _parse(page: str) -> list[_Node]:
     def text(piece: str) -> None:
         if piece:
             piece = html.unescape(piece) if "&" in piece else piece
-            node.pieces.append(piece)
-            n = len(piece) - piece.count(" ") if not piece.isspace() else 0
-            node.chars += n
-            node.linked += n if link else 0
-            node.marks += piece.count(".") + piece.count(",")
+            node.pieces.append((piece, link))
 
     while token := _TOKEN.search(page, at):
         text(page[at : token.start()])
@@ -117,34 +125,58 @@ def _parse(page: str) -> list[_Node]:
         elif tag == "a":
             link = 1
         elif tag in _EMPTY:
-            node.pieces.append(" ")
+            node.pieces.append((" ", 0))
     text(page[at:])
-    return found
+    return _with_loose_text(found)
 
 
-FEATURES = ("paragraph", "heading", "list", "container", "main_tag", "edge_tag", "own_content", "own_around", "in_content",
-            "in_around", "in_edge", "depth", "log_chars", "link_share", "density", "marks", "siblings", "place", "like_siblings")
+def _with_loose_text(nodes: list[_Node]) -> list[_Node]:
+    """The nodes, and as nodes of their own the runs of text between an element's blocks, to be judged apart from it."""
+    out = []
+    for n in nodes:
+        out.append(n)
+        if n.children:
+            pieces, n.pieces, n.children, run = n.pieces, [], [], []
+            for piece in [*pieces, None]:
+                if isinstance(piece, tuple):
+                    run.append(piece)
+                    continue
+                if not all(text.isspace() for text, _ in run):
+                    out.append(_Node("loose", n, ""))
+                    out[-1].pieces = run
+                    out[-1].measure()
+                run = []
+                if piece:
+                    n.pieces.append(piece)
+                    n.children.append(piece)
+        else:
+            n.measure()
+    return out
+
+
+FEATURES = ("paragraph", "heading", "list", "container", "loose", "main_tag", "edge_tag", "own_content", "own_around",
+            "in_content", "in_around", "in_edge", "nearest_name", "in_main", "has_title", "depth", "log_chars", "link_share", "density", "marks", "siblings", "place", "like_siblings")
 
 
 def _features(nodes: list[_Node]) -> np.ndarray:
-    total = {id(n): [n.chars, n.linked, 1, n.marks] for n in nodes}
+    total = {id(n): [n.chars, n.linked, 1, n.marks, n.tag == "h1"] for n in nodes}
     for n in reversed(nodes[1:]):
         for i, v in enumerate(total[id(n)]):
             total[id(n.parent)][i] += v
-    rows, inherited, place = [], {}, {}
+    rows, inherited, place = [], {}, {id(c): i for n in nodes for i, c in enumerate(n.children, 1)}
     for n in nodes:
-        chars, linked, size, marks = total[id(n)]
-        up = inherited[id(n.parent)] if n.parent else (False, False, False)
-        good = n.content or n.tag in ("article", "main")
-        inherited[id(n)] = (up[0] or good, up[1] or n.around, up[2] or n.tag in _EDGES)
-        others = n.parent.children if n.parent else [n]
-        place[id(n.parent)] = nth = place.get(id(n.parent), 0) + 1
-        alike = len(n.parent.children) if n.parent else 1
+        chars, linked, size, marks, titles = total[id(n)]
+        up = inherited[id(n.parent)] if n.parent else (False, False, False, 0, False)
+        main = n.tag in ("article", "main")
+        good, bad = n.content or main, n.around or n.tag in _EDGES
+        inherited[id(n)] = (up[0] or good, up[1] or n.around, up[2] or n.tag in _EDGES,
+                            good - bad if good or bad else up[3], up[4] or main)
+        siblings = len(n.parent.children) if n.parent else 1
         rows.append((
             n.tag == "p", n.tag in _HEADINGS, n.tag in ("ul", "ol", "li", "dl", "dt", "dd"), n.tag in ("div", "section"),
-            n.tag in ("article", "main"), n.tag in _EDGES, n.content, n.around, *up, n.depth, math.log1p(chars),
-            linked / chars if chars else 0, math.log1p(chars / size), marks / chars if chars else 0, alike,
-            nth / len(others), chars / (total[id(n.parent)][0] or 1) if n.parent else 1))
+            n.tag == "loose", main, n.tag in _EDGES, n.content, n.around, *up, titles > 0, n.depth, math.log1p(chars),
+            linked / chars if chars else 0, math.log1p(chars / size), marks / chars if chars else 0, siblings,
+            place.get(id(n), 1) / siblings, chars / (total[id(n.parent)][0] or 1) if n.parent else 1))
     return np.array(rows, dtype=np.float64)
 
 
@@ -163,11 +195,11 @@ def _text(nodes: list[_Node], kept: list[bool]) -> str:
     """The kept nodes' own text in page order, a block for each run between block elements."""
     keep = {id(n) for n, k in zip(nodes, kept, strict=True) if k}
     blocks, run = [], []
-    work: list[_Node | str | None] = [nodes[0]]
+    work: list[_Node | tuple[str, int] | None] = [nodes[0]]
     while work:
         piece = work.pop()
-        if isinstance(piece, str):
-            run.append(piece)
+        if isinstance(piece, tuple):
+            run.append(piece[0])
             continue
         blocks.append(" ".join("".join(run).split()))
         run = []
@@ -191,7 +223,8 @@ def _example(rng: random.Random) -> str:
                             f"<h3>{words(1, 4, 'o')}</h3><p>{words(3, 60, 'o')}</p>",
                             f"<div><p>{words(3, 50, 'o')}</p></div>" * rng.randint(1, 6)])
         if kind in _EDGES:
-            return f"<{kind}>{inner}</{kind}>"
+            name = f"<h1>{words(1, 4, 'o')}</h1>" if kind == "header" and rng.random() < 0.5 else ""
+            return f"<{kind}>{name}{inner if not name or rng.random() < 0.5 else ''}</{kind}>"
         tag = rng.choice(["div", "div", "section", "aside", "p"])
         return f'<{tag} {rng.choice(["class", "id"])}="{kind}{rng.choice(["", "-box", " wide"])}">{inner}</{tag}>'
 
@@ -203,25 +236,35 @@ def _example(rng: random.Random) -> str:
                             f'<p>{words(5, 40, "x")} <a href="#">{words(1, 6, "x")}</a></p>'], [12, 3, 2, 2, 1, 1, 1, 2])[0]
 
     def parts(n: int) -> str:
-        kinds = sorted(_AROUND | {"nav", "header", "footer", "aside", "form"} | {"nav", "footer"})
+        kinds = [*sorted(_AROUND | _EDGES), "header", "header", "header"]
         return "".join(around(rng.choice(kinds)) for _ in range(rng.randint(0, n)))
 
-    body = [f"<h1>{words(2, 12, 'x')}</h1>", *(block() for _ in range(rng.randint(1, 14)))]
+    title = f"<h1>{words(2, 12, 'x')}</h1>" if rng.random() < 0.8 else ""
+    if title and rng.random() < 0.4:
+        byline = rng.choice(["", f"<p>{words(2, 8, 'x')}</p>", f"<div>{words(2, 8, 'x')}</div>", words(2, 8, "x")])
+        start = rng.choice(["header", "header", 'div class="entry-header"', 'header class="post-header"'])
+        title = f"<{start}>{title}{byline}</{start.split()[0]}>"
+    body = [title, *(block() for _ in range(rng.randint(1, 14)))]
     if rng.random() < 0.5:
         body.insert(rng.randint(1, len(body)), parts(2))
+    if rng.random() < 0.3:
+        body.insert(rng.randint(1, len(body)), words(5, 60, "x"))
     inner = "".join(body)
     opened = rng.choice(["<article>", "<main>", "<main><article>", '<div class="content">', '<div id="main-content">',
-                         '<div class="post-body">', '<div class="entry">', "<div>", '<section class="story">'])
-    page = f"<body>{parts(4)}{opened}{inner}{''.join(f'</{t}>' for t in reversed(re.findall('<([a-z]+)', opened)))}{parts(4)}"
+                         '<div class="post-body">', '<div class="entry">', "<div>", '<section class="story">',
+                         f'<article class="post {rng.choice(sorted(_AROUND))}">'])
+    # Loose text outside the article: a link that skips the menu, a line of credits.
+    skip = rng.choice(["", f'<a href="#main">{words(2, 4, "o")}</a>', words(2, 9, "o")])
+    page = f"<body>{skip}{parts(4)}{opened}{inner}{''.join(f'</{t}>' for t in reversed(re.findall('<([a-z]+)', opened)))}{parts(4)}"
     return page if rng.random() < 0.7 else page.replace("<body>", '<body><div class="wrap">') + "</div></body>"
 
 
-def train(pages: int = 400, seed: int = 5) -> boosting.BoostedTrees:
+def train(pages: int = 800, seed: int = 5) -> boosting.BoostedTrees:
     """Fit the trees to composed pages: a node belongs if most of its text is the article's."""
     rng, x, y = random.Random(seed), [], []
     for _ in range(pages):
         nodes = _parse(_example(rng))
-        own = {id(n): np.array([sum(p.count(c) for p in n.pieces if isinstance(p, str)) for c in "xo"]) for n in nodes}
+        own = {id(n): np.array([sum(p[0].count(c) for p in n.pieces if isinstance(p, tuple)) for c in "xo"]) for n in nodes}
         for n in reversed(nodes[1:]):
             own[id(n.parent)] = own[id(n.parent)] + own[id(n)]
         x.append(_features(nodes))
