@@ -8,27 +8,27 @@ filed under its own tokens, and only those run their regular expression.
 
 Pattern syntax: ``*`` stands for anything, ``^`` for a separator (no letter or
 digit) or the end, ``||`` at the start for the start of a host or of one of its
-parent domains. A leading ``@@`` makes an exception, which lifts any block.
+parent domains, whose ``^`` is the end of the host. A leading ``@@`` makes an exception, which lifts any block.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark.llm.common import ascii_lower, literal_table
 
-# Pages that hold no prose of their own: accounts, shops' tills, search results, feeds, files and spam trades.
-PATTERNS = (
-    "^login^", "^signin^", "^signup^", "^register^", "^logout^", "^cart^", "^checkout^", "^wp-admin^", "^wp-login^",
-    "^search?", "^feed^", "^rss^", "^cgi-bin^", "^cdn-cgi^", "^captcha^", "^unsubscribe^",
-    ".css^", ".js^", ".png^", ".jpg^", ".gif^", ".zip^", ".exe^", ".apk^",
-    "^casino^", "^poker^", "^porn^", "^xxx^", "^escort^", "^viagra^", "^torrent^", "^warez^",
-    "@@||gov^", "@@||edu^",
-)
+PATTERN_FILE = files(__package__) / "url_patterns.txt"
+
+
+def read_patterns(text: str) -> list[str]:
+    """The patterns of a rule list, one a line; empty lines and remarks, which start with ``!``, are left out."""
+    lines = map(str.strip, text.splitlines())
+    return [line for line in lines if line and not line.startswith("!")]
 
 
 def _pattern_row(number: int, pattern: str) -> dict:
@@ -37,9 +37,11 @@ def _pattern_row(number: int, pattern: str) -> dict:
     body = pattern.removeprefix("@@").lower()
     host = body.startswith("||")
     body = body.removeprefix("||")
-    separator, regex = "(?:[^a-z0-9]|$)", ""
+    separator, regex = "(?:[:/?#]|$)" if host else "(?:[^a-z0-9]|$)", ""
     for char in body:
         regex += ".*" if char == "*" else separator if char == "^" else re.escape(char)
+        if char == "^":
+            separator = "(?:[^a-z0-9]|$)"
     regex = (r"^[^:/?#]*://(?:[^/?#]*\.)?" if host else "") + regex
     # A token is certain only if the pattern also fixes what stands on both of its sides.
     bounded = ("|" if host else "*") + body + "*"
@@ -48,16 +50,18 @@ def _pattern_row(number: int, pattern: str) -> dict:
 
 
 def filter_urls(pages: DataFrame, site_rules: Sequence[tuple[str, str, str]],
-                patterns: Sequence[str] = PATTERNS) -> DataFrame:
+                patterns: Sequence[str] | None = None) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url).
 
-    ``site_rules`` are (verdict, host, path). Returns page_id, url, host, path,
+    ``site_rules`` are (verdict, host, path); ``patterns`` are those of
+    ``url_patterns.txt`` unless given. Returns page_id, url, host, path,
     rule (host and path of the deciding site rule, else null) and verdict.
     Addresses that are null or have no ``://`` have an empty host and path; they
     and all that no rule fits are allowed. Of site rules of equal length the one
     that sorts last decides. Equal rows are judged alike, an empty table gives no rows.
     """
     spark = pages.sparkSession
+    patterns = read_patterns(PATTERN_FILE.read_text()) if patterns is None else patterns
     address = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     urls = pages.select("url").where("url is not null").distinct().select(
         "url", ascii_lower(F.regexp_extract("url", address, 1)).alias("host"),
