@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barspark.llm.common import keep, word_count
+from barspark.llm.common import free_name, keep, word_count
 
 # Rows that one range of the shuffled order or of virtual time holds on average.
 RANGE_ROWS = 20_000
@@ -101,12 +101,18 @@ def _end_of_mix(queue: DataFrame, sized: DataFrame, ranges: int) -> float:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with all their columns, a row for each time a document is taken."""
+    """The documents of the mix with all their columns, a row for each time a document is taken.
+
+    Documents that the mix leaves out, such as null and empty texts, give no row.
+    Rows equal in id, source and size are taken equally often. An empty table
+    gives no rows.
+    """
+    copies = free_name(docs, "taken_copies")
     taken = (mix_sources(docs, **options).where("copies > 0")
              .groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"),
-                      F.col("size").alias("taken_size")).agg(F.max("copies").alias("taken_copies")))
+                      F.col("size").alias("taken_size")).agg(F.max("copies").alias(copies)))
     same = (docs["doc_id"].eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["taken_source"])
             & (word_count(docs["text"]) == taken["taken_size"]))
     joined = docs.join(taken, same)
-    return (joined.withColumn("taken_copies", F.explode(F.sequence(F.lit(1), "taken_copies")))
+    return (joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
             .select(*[docs[c] for c in docs.columns]))

@@ -45,7 +45,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
     """
     chosen = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
               .withColumn("is_trusted", F.lit(1)))
-    words = computed(docs.join(F.broadcast(chosen), "doc_id", "left"), "is_trusted", words=_words(F.col("text")))
+    words = computed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left"), "is_trusted", words=_words(F.col("text")))
     counts = (words.select("is_trusted", F.explode(_features(F.col("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("overall"), F.count("is_trusted").alias("trusted"))
               .collect())  # at most BUCKETS rows

@@ -21,7 +21,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int = _PIECE) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse."""
     both = np.stack([np.full(n, _BASE), np.full(n, _INVERSE)])
     both[:, 0] = 1
@@ -42,12 +42,11 @@ def flat_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     hashes, starts, at, stop = [], [], int(ends[0]), int(ends[-1])
-    while at < stop:  # in pieces that end where a word does, so that memory stays bounded for any length
+    up, down = _powers()
+    going = -1  # where a word starts that the last piece broke off
+    while at < stop:  # in pieces, so that memory stays bounded for texts and words of any length
         end = min(at + _PIECE, stop)
-        while end < stop and not (data[end] == 32 or 9 <= data[end] <= 13):
-            end += 1
         part = data[at:end]
-        up, down = _powers(max(_PIECE, 1 << len(part).bit_length()))
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = ~((part == 32) | ((part >= 9) & (part <= 13)))
         cut = np.zeros(len(part) + 1, bool)
@@ -58,10 +57,20 @@ def flat_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         low = part + 32 * ((part >= 65) & (part <= 90)).astype(np.uint8) + np.uint8(1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(low * up[: len(part)], out=sums[1:])
-        hashes.append(mix((sums[last + 1] - sums[first]) * down[first]))
-        starts.append(first + at)
+        found, begin = (sums[last + 1] - sums[first]) * down[first], first + at
+        if going >= 0 and inside[1] and not cut[0]:
+            # The word goes on here: its hash is a sum over all of its bytes.
+            hashes[-1][-1:] += found[:1] * np.uint64(pow(int(_BASE), at - going, 2**64))
+            begin[0] = going
+            found, begin = found[1:], begin[1:]
+        if len(begin):
+            hashes.append(found)
+            starts.append(begin)
+        going = int(starts[-1][-1]) if starts and inside[-2] else -1
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)
+    if not starts:
+        return np.empty(0, np.uint64), np.zeros(len(ends), np.int64)
+    return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), ends)
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:

@@ -60,7 +60,7 @@ def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 2_000, steps:
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     ranked = F.xxhash64("doc_id"), "doc_id"
     chosen = [known.where(F.col("toxic") == y).orderBy(*ranked).limit(max_per_label) for y in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
@@ -165,7 +165,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
+    """The rows of ``docs``, with all their columns, that score below ``threshold``.
+
+    Null and empty texts score 0 and stay. Equal rows stay or go together; an
+    empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")
 

@@ -54,6 +54,24 @@ def test_url_rules(spark):
     assert got[4]["host"] == "" and got[10]["path"] == "" and got[10]["rule"] is None
 
 
+def test_url_patterns(spark):
+    want = {"http://gov.spam.net/casino/": "block", "http://agency.gov/login/": "allow", "http://agency.gov": "allow",
+            "https://www.agency.gov:8080/casino/": "allow", "http://x.net/?to=agency.gov/&login=1": "block",
+            "http://x.net/casinova": "allow", "http://CASINO.x.net": "block", "http://x.net/a.PNG?w=1": "block",
+            "http://my-gov.net/cart": "block", "http://x.net/essays/cart-horse": "block", "http://x.net/carthorse": "allow"}
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(want)), "page_id long, url string"), []).collect()
+    assert {r["url"]: r["verdict"] for r in got} == want
+    # Looking rules up by token finds what trying each of them on each address finds.
+    rng, parts = random.Random(14), ["gov", "login", "casino", "a", "feed", ".js", "search", "edu"]
+    urls = ["http://" + "".join(rng.choice(parts) + rng.choice(["", ".", "/", "-", "?"]) for _ in range(5)) for _ in range(400)]
+    rules = [url_filter._pattern_row(i, p) for i, p in enumerate(
+        url_filter.read_patterns(url_filter.PATTERN_FILE.read_text()))]
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).collect()
+    for r in got:
+        fits = {rule["verdict"] for rule in rules if re.search(rule["regex"], r["url"])}
+        assert r["verdict"] == ("block" if fits == {"block"} else "allow")
+
+
 def test_quality_metrics(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 120, 30)) for i in range(60)]
@@ -243,6 +261,46 @@ def test_main_text_after_elements_without_end_tags(spark):
     assert set(got.values()) == {"Title\n\nSome words, that make a paragraph of a certain length."}
 
 
+def test_main_text_of_ordinary_pages(spark):
+    first, second = "Some words, that make a paragraph of a certain length.", "More of them, in a second one."
+    body = f"<h1>Title here</h1><p>{first}</p><p>{second}</p>"
+    want = f"Title here\n\n{first}\n\n{second}"
+    menu = "<ul><li><a href=/>Home</a></ul>"
+    pages = {
+        f'<body><article class="post comments-open">{body}</article>': want,
+        f"<body><nav>{menu}</nav><article><header><h1>Title here</h1><p>By Ann</p></header><p>{first}</p></article>":
+            f"Title here\n\nBy Ann\n\n{first}",
+        f"<body><article><p data-x=don't>{first}</p><p>{second}</p></article>": f"{first}\n\n{second}",
+        "<body><article><p>The sum <math><mi>a</mi><mo>+</mo><mi>b</mi></math> is known, and it is small.</p></article>":
+            "The sum a+b is known, and it is small.",
+        f'<body><a href="#main">Skip to content</a><header>{menu}</header><main id=main>{body}</main><footer>c</footer>': want,
+        f'<body class="has-sidebar tag-cookies"><div class=wrap><div class="content">{body}<div class=comments><p>Nice one, '
+        "thanks.</p></div></div></div>": want,
+        f"<body><header><h1>My site</h1></header><article>{body}</article>": want,
+    }
+    got = html_text.extract_text(spark.createDataFrame(
+        [(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in sorted(got)] == list(pages.values())
+
+
+def test_clashing_columns_and_empty_tables(spark):
+    names = ["is_trusted", "toxic", "taken_copies", "words", "score", "mark", "size", "row"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+    rng = random.Random(15)
+    rows = [(i, prose(rng, 30) if i % 5 else None, "ab"[i % 2], *names) for i in range(20)]
+    rows += [rows[1], rows[1], (None, "some words", None, *names), (50, "", "", *[None] * len(names))]
+    for table in (docs_of(spark, rows, schema), docs_of(spark, [], schema)):
+        labels, n = table.select("doc_id", (table["doc_id"] % 2).cast("int").alias("toxic")), table.count()
+        model = toxicity.train(table, labels, steps=2)
+        for result in (quality.score_quality(table, labels), toxicity.score_toxicity(table, model),
+                       mixing.mix_sources(table), line_dedup.drop_recurring_lines(table),
+                       near_duplicates.near_duplicates(table), pii.find_personal_data(table)):
+            assert result.count() == n
+        for result in (toxicity.without_toxic(table, model), near_duplicates.without_near_duplicates(table),
+                       mixing.mixed_documents(table), line_dedup.drop_recurring_lines(table)):
+            assert result.columns == table.columns and bool(result.count()) == bool(n)
+
+
 def test_embedding_links_against_all_pairs(spark):
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(size=(150, 8)), np.repeat(rng.normal(size=(3, 8)), 60, axis=0) + 0.25 * rng.normal(size=(180, 8))])

@@ -5,8 +5,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from barspark.llm import fill_in_middle, periodic_runs, token_counts
+from barspark.llm import fill_in_middle, periodic_runs, shingles, token_counts
 
 UNIT = re.compile("[A-Za-z]+|[^A-Za-z]", re.S)
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -120,3 +121,14 @@ def test_token_counts_over_many_blocks(spark):
     rows = [(i, " ".join(rng.choices(["to", "be", "or", "not", "zorbly", str(i)], k=30))) for i in range(1800)]
     whole = token_counts.count_tokens(table(spark, rows), path).collect()
     assert sorted(whole) == sorted(token_counts.count_tokens(table(spark, rows), path, block_words=1).collect())
+
+
+def test_word_hashes_do_not_depend_on_pieces(monkeypatch):
+    rng = random.Random(16)
+    texts = ["".join(rng.choice("aBc \n") for _ in range(rng.randint(0, 60))) for _ in range(50)]
+    texts += [None, "", " ", "x" * 100, "x" * 16, "y", " " * 40, "é" * 30]
+    whole = shingles.word_hashes(pa.array(texts))
+    monkeypatch.setattr(shingles, "_PIECE", 16)
+    pieces = shingles.word_hashes(pa.array(texts))
+    assert [w.tolist() for w in whole] == [w.tolist() for w in pieces]
+    assert [len(w) for w in whole] == [len((t or "").split()) for t in texts]
