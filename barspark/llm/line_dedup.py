@@ -2,9 +2,10 @@
 
 Lines are parsed down a tree of fixed depth: first by their number of tokens, then
 token by token over the leading ones. Tokens that hold a digit count as variable
-(but for lines made of little else), and so does all that follows the leading tokens. Lines that end in the same leaf
-share a template. A template that enough different documents hold is dropped
-from all of them.
+(but for lines made of little else). Sentences that merely open alike end in the
+same leaf too, so the later tokens are compared there, a quarter of them at a time:
+a template is a leaf with two of the quarters, and the other two may vary. Lines of
+a template that enough different documents hold are dropped from all of them.
 
 Copies of one document must not count as different documents, or deduplicating
 lines would empty all of them. Each group of near-duplicates is one family and
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Unlike texts share next to none, and chance moves the estimate by 0.06.
 AROUND_BITS, ALIKE = 256, 0.2
 _AROUND = [f"around_{i}" for i in range(AROUND_BITS // 64)]
-
+_QUARTERS = [f"quarter_{i}" for i in range(4)]
+# A line as a whole, and the templates it has: its leaf with any two quarters.
+_LINE = " ^ ".join(["leaf", *_QUARTERS])
+_TEMPLATES = f"array_distinct(array({', '.join(f'leaf ^ {a} ^ {b}' for a, b in combinations(_QUARTERS, 2))}))"
 
 _DIGIT = re.compile("[0-9]")
 
@@ -48,7 +53,10 @@ def _generalised(line: str) -> str:
 
 
 class _Parsed:
-    """The lines of a batch of texts and the leaf each falls in, as a 64-bit number; 0 for lines without a word."""
+    """The lines of a batch of texts as numbers: the leaf each falls in (0 for lines without a word) and its quarters.
+
+    The quarters divide the tokens after the leading ones; a quarter without a token is 0.
+    """
 
     def __init__(self, texts: list[str | None], depth: int) -> None:
         split = [[_generalised(line) for line in (t or "").split("\n")] for t in texts]
@@ -57,9 +65,18 @@ class _Parsed:
         self.ends, self.counts = ends, np.diff(ends)
         count = self.counts
         place = np.arange(len(self.words)) - np.repeat(ends[:-1], count)
-        self.placed = mix(self.words + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
-        lead = np.append(np.uint64(0), np.cumsum(np.where(place < depth, self.placed, np.uint64(0))))
-        self.leaves = np.where(count > 0, mix(lead[ends[1:]] - lead[ends[:-1]] + count.astype(np.uint64)), np.uint64(0))
+        placed = mix(self.words + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
+        through = np.append(np.uint64(0), np.cumsum(placed))
+        later = np.maximum(count - depth, 0)
+        cuts = [ends[1:] - later + (later * i + 3) // 4 for i in range(5)]
+        lead = through[cuts[0]] - through[ends[:-1]]
+        self.leaves = np.where(count > 0, mix(lead + count.astype(np.uint64)), np.uint64(0)).view(np.int64)
+        self.quarters = [np.where(b > a, mix(through[b] - through[a] + np.uint64(i)) >> np.uint64(32), np.uint64(0))
+                         .astype(np.int64) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+    def lines(self) -> np.ndarray:
+        """Each line as a whole, as one number."""
+        return np.bitwise_xor.reduce([self.leaves, *self.quarters])
 
     def around(self, lines: np.ndarray, of_text: np.ndarray) -> np.ndarray:
         """For each of ``lines``, all that have words, one bit per MinHash value of the word pairs in the rest of its text."""
@@ -81,10 +98,10 @@ class _Parsed:
         return np.ascontiguousarray(np.packbits(bits, axis=0).T).view(np.int64)
 
 
-def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3, passage: int = 50) -> DataFrame:
-    """Per document (doc_id), the templates of its lines that recur across ``docs`` (doc_id, text).
+def recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3, passage: int = 50) -> DataFrame:
+    """Per document (doc_id), the numbers of its lines that recur across ``docs`` (doc_id, text).
 
-    A template recurs if its lines come from at least ``min_documents`` families
+    A line recurs if one of its templates does, and a template if its lines come from at least ``min_documents`` families
     of documents. Further copies neither add to that number nor outweigh it.
     Lines of ``passage`` words or more hardly agree by chance and recur from two
     families on.
@@ -96,43 +113,51 @@ def recurring_templates(docs: DataFrame, depth: int = 8, min_documents: int = 3,
             lines = np.flatnonzero(parsed.leaves)
             at, around = pa.array(of_text[lines]), parsed.around(lines, of_text[lines])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines].view(np.int64)),
+                [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines]),
                  pa.array(parsed.counts[lines] >= passage), batch.column("row").take(at),
-                 *(pa.array(np.ascontiguousarray(c)) for c in around.T)],
-                ["doc_id", "template", "long", "row", *_AROUND])
+                 *(pa.array(q[lines]) for q in parsed.quarters), *(pa.array(np.ascontiguousarray(c)) for c in around.T)],
+                ["doc_id", "leaf", "long", "row", *_QUARTERS, *_AROUND])
 
     # Ids may be null or repeat, so rows are told apart by id and text.
     row = F.xxhash64("doc_id", "text").alias("row")
     held = keep(docs.select("doc_id", "text", row)
-                .mapInArrow(run, "doc_id long, template long, long boolean, row long, "
-                            + ", ".join(f"{c} long" for c in _AROUND)), "lines")
+                .mapInArrow(run, "doc_id long, leaf long, long boolean, row long, "
+                            + ", ".join(f"{c} long" for c in [*_QUARTERS, *_AROUND])), "lines")
     enough = F.col("count") >= F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
-    common = held.groupBy("template", "long").count().where(enough).select("template")
+    common = held.groupBy("leaf", "long").count().where(enough).select("leaf")
     families = near_duplicates(docs.select(row.alias("doc_id"), "text"), length=2).select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("family")).distinct()
-    holders = keep(held.join(common, "template", "left_semi").join(families, "row").groupBy("template", "long", "family")
-                   .agg(F.count("*").alias("n"), F.any_value(F.struct(*_AROUND)).alias("around")), "holders")
+    # Equal lines of a family are one row before they are listed under each of their templates.
+    same = keep(held.join(common, "leaf", "left_semi").join(families, "row").groupBy("leaf", *_QUARTERS, "long", "family")
+                .agg(F.count("*").alias("n"), F.any_value(F.struct(*_AROUND)).alias("around")), "same-lines")
+    holders = keep(same.select(F.explode(F.expr(_TEMPLATES)).alias("template"), "long", "family", "n", "around")
+                   .groupBy("template", "long", "family")
+                   .agg(F.sum("n").alias("n"), F.any_value("around").alias("around")), "holders")
     largest = holders.groupBy("template").agg(
         F.max_by(F.struct("family", "around"), F.struct("n", "family")).alias("largest"))
     unlike_bits = F.expr(" + ".join(f"bit_count(around.{c} ^ largest.around.{c})" for c in _AROUND))
     counted = (F.col("family") == F.col("largest.family")) | (unlike_bits > AROUND_BITS * (1 - ALIKE) / 2)
     counts = holders.join(largest, "template").where(counted).groupBy("template", "long").count()
-    recurring = keep(counts.where(enough).select("template"), "templates")
-    return held.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
+    recurring = counts.where(enough).select("template")
+    lines = keep(same.selectExpr(f"{_LINE} AS line", f"{_TEMPLATES} AS templates").distinct()
+                 .select("line", F.explode("templates").alias("template")).join(recurring, "template", "left_semi")
+                 .select("line").distinct(), "recurring-lines")
+    return (held.selectExpr("doc_id", f"{_LINE} AS line").join(lines, "line")
+            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3,
                          count_as: str | None = None) -> DataFrame:
-    """``docs`` with all its columns, without the lines of ``text`` whose template recurs.
+    """``docs`` with all its columns, without the lines of ``text`` that recur across documents.
 
     ``count_as`` names a further column with the number of lines each row lost.
     All rows stay, even if none of their lines does. Null texts stay null, lines
     without a word are never dropped, ids may be null or repeat, and an empty
     table gives no rows.
     """
-    key, drop = free_name(docs, "of_doc"), free_name(docs, "templates")
-    found = keep(recurring_templates(docs, depth, min_documents).toDF(key, drop), "recurring")
-    # Only texts that may lose a line meet the templates; the others stay where they are.
+    key, drop = free_name(docs, "of_doc"), free_name(docs, "lines")
+    found = keep(recurring_lines(docs, depth, min_documents).toDF(key, drop), "recurring")
+    # Only texts that may lose a line meet those lines; the others stay where they are.
     some, none = maybe_in(docs, "doc_id", found.select(key))
     some, none = some.union(none.where("doc_id is null")), none.where("doc_id is not null")
     marked = some.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop)
@@ -142,10 +167,10 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
             texts, dropped = batch.column(at).to_pylist(), [0] * batch.num_rows
-            for i, templates in enumerate(batch.column(batch.num_columns - 1)):
-                if templates.is_valid and texts[i]:
+            for i, recurring in enumerate(batch.column(batch.num_columns - 1)):
+                if recurring.is_valid and texts[i]:
                     lines = texts[i].split("\n")
-                    out = np.isin(_Parsed([texts[i]], depth).leaves.view(np.int64), templates.values.to_numpy())
+                    out = np.isin(_Parsed([texts[i]], depth).lines(), recurring.values.to_numpy())
                     texts[i] = "\n".join(line for line, gone in zip(lines, out, strict=True) if not gone)
                     dropped[i] = int(out.sum())
             columns = batch.columns[:-1]

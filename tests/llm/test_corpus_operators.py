@@ -149,6 +149,19 @@ def test_lines_that_recur_are_dropped_but_copies_keep_theirs(spark):
     assert got[None]["text"] == "" and got[0]["templates"] == "k"
 
 
+def test_lines_that_only_open_alike_stay(spark):
+    rng = random.Random(17)
+
+    def letters(n):  # tokens with digits would count as variable
+        return prose(rng, n).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    own = {i: f"In this article we are going to look at {letters(8)}\n{letters(60)}" for i in range(30)}
+    notice = "You are reading a page of the made up press by {} Smith and all of its rights are reserved by them"
+    rows = [(i, f"{text}\n{notice.format(letters(1))}") for i, text in own.items()]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs_of(spark, rows)).collect()}
+    assert got == own
+
+
 def test_passages_shared_by_unlike_documents_are_dropped(spark):
     rng = random.Random(10)
     passages = [prose(rng, 150) for _ in range(8)]
