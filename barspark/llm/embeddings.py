@@ -1,12 +1,12 @@
-"""Exact near-duplicates among embedding vectors by dual traversal of a cover tree.
-
-Distances are angles. The tree has nested levels: pivots at the top, then nodes of
-twice and of once half the link angle, so that all members of a lowest node are
-linked with each other. Pairs of nodes are compared from the top down. A pair is
-left out if its centres are too far apart for any members to be linked, and
-settled at once if they are so close that all are; only what lies between is
-looked at more closely. The pivots' nodes are cut into blocks of bounded size and
-each pair of blocks that may hold links is one piece of work.
+"""Exact near-duplicates among embedding vectors by dual traversal of cover trees.
+
+Distances are angles. Vectors are placed in blocks of bounded size around pivots,
+and each block gets a cover tree, built once: nested levels of nodes whose radii
+halve from level to level, down to half the link angle, so that all members of a
+lowest node are linked with each other. Two trees are compared from the top down.
+A pair of nodes is left out if its centres are too far apart for any members to
+be linked, and settled at once if they are so close that all are. Pairs of blocks
+are left out by the same rule before any vector is sent.
 """
 
 from __future__ import annotations
@@ -23,84 +23,183 @@ from barspark.llm.graph import components
 
 # Keeps bounds on angles safe from rounding.
 _SAFE = 1e-6
+# Rows whose cosines with a whole block are held in memory at a time.
+_STEP = 512
 
 
-def _unit(rows: pa.Array, width: int) -> np.ndarray:
-    x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width).astype(np.float64)
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _matrix(rows: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
+
+
 def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
-def _cover(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """A centre (row number) for each row, within ``radius`` of it, and the angle between the two."""
-    centre, away = np.full(len(x), -1), np.zeros(len(x))
-    for at in range(0, len(x), 1024):
-        near = x[at : at + 1024] @ x.T >= np.cos(radius)
-        for i in np.arange(len(near)):
-            if centre[at + i] < 0:
-                own = np.flatnonzero(near[i] & (centre < 0)) if near[i].sum() > 1 else np.array([at + i])
-                centre[own] = at + i
-                away[own] = _angle(x[own] @ x[at + i])
-    away[centre == np.arange(len(x))] = 0
-    return centre, away
-
-
-class _Nodes:
-    """Two nested levels over a block's vectors."""
-
-    def __init__(self, x: np.ndarray, link: float) -> None:
-        self.x = x
-        centre, away = _cover(x, link / 2 - _SAFE)
-        self.fine, of_row = np.unique(centre, return_inverse=True)
-        self.members = np.split(np.argsort(of_row, kind="stable"), np.cumsum(np.bincount(of_row))[:-1])
-        self.fine_radius = np.zeros(len(self.fine))
-        np.maximum.at(self.fine_radius, of_row, away)
-        upper, apart = _cover(x[self.fine], link - _SAFE)
-        self.coarse, of_fine = np.unique(upper, return_inverse=True)
-        self.children = np.split(np.argsort(of_fine, kind="stable"), np.cumsum(np.bincount(of_fine))[:-1])
-        self.coarse_radius = np.zeros(len(self.coarse))
-        np.maximum.at(self.coarse_radius, of_fine, apart + self.fine_radius)
-
-
-def _linked(a: _Nodes, b: _Nodes, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
-    """Links that each row of ``a`` and of ``b`` has in the other, and one link for each pair of linked nodes."""
-    link = float(np.arccos(cosine))
-    links_a, links_b, edges = np.zeros(len(a.x), np.int64), np.zeros(len(b.x), np.int64), []
-    if same:
-        for members in a.members:
-            links_a[members] += len(members) - 1
-    left, right = a.x[a.fine[a.coarse]], b.x[b.fine[b.coarse]]
-    widest = link + a.coarse_radius.max() + b.coarse_radius.max() + _SAFE
-    for at in range(0, len(left), 1024):
-        between = left[at : at + 1024] @ right.T
-        for i, j in zip(*np.nonzero(between >= np.cos(min(widest, np.pi))), strict=True):
-            if _angle(between[i, j]) > link + a.coarse_radius[at + i] + b.coarse_radius[j] + _SAFE:
+def _cover(x: np.ndarray, radius: float) -> np.ndarray:
+    """For each row, the first row within ``radius`` of it that is a centre; rows near no earlier centre are centres."""
+    centre, left = np.empty(len(x), np.int64), np.arange(len(x))
+    while len(left):
+        near = x[left[:_STEP]] @ x[left].T >= np.cos(radius)
+        alone, taken = near.sum(axis=1) < 2, np.zeros(len(left), bool)
+        for i in range(len(near)):
+            if taken[i]:
                 continue
-            low_a, low_b = a.children[at + i], b.children[j]
-            angles = _angle(a.x[a.fine[low_a]] @ b.x[b.fine[low_b]].T)
-            reach = a.fine_radius[low_a][:, None] + b.fine_radius[low_b]
-            for k, m in zip(*np.nonzero(angles <= link + reach + _SAFE), strict=True):
-                p, q = low_a[k], low_b[m]
-                if same and p >= q:
-                    continue
-                own, other = a.members[p], b.members[q]
-                if angles[k, m] + reach[k, m] < link - _SAFE:
-                    links_a[own] += len(other)
-                    links_b[other] += len(own)
-                    edges.append((a.fine[p], b.fine[q]))
-                else:
-                    found = a.x[own] @ b.x[other].T >= cosine
-                    links_a[own] += found.sum(axis=1)
-                    links_b[other] += found.sum(axis=0)
-                    if found.any():
-                        edges.append((a.fine[p], b.fine[q]))
-    return links_a, links_b, edges
-
-
-def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 4096, max_blocks: int = 2000) -> DataFrame:
+            own = np.array([i]) if alone[i] else np.flatnonzero(near[i] & ~taken)
+            centre[left[own]] = left[i]
+            centre[left[i]] = left[i]
+            taken[own] = taken[i] = True
+        left = left[~taken]
+    return centre
+
+
+def _groups(labels: np.ndarray) -> list[np.ndarray]:
+    """The positions of each label, in order of the labels."""
+    order = np.argsort(labels, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+
+
+def _levels(x: np.ndarray, link: float) -> np.ndarray:
+    """The centre (row number) of each row at every level, from the root down to half the link angle."""
+    levels, radius = [np.zeros(len(x), np.int64)], link / 2
+    while 2 * radius < np.pi:
+        radius *= 2
+    while radius > link / 4 + _SAFE:
+        centre = np.arange(len(x))
+        for rows in _groups(levels[-1]):
+            if len(rows) > 1:
+                centre[rows] = rows[_cover(x[rows], radius - _SAFE)]
+        levels.append(centre)
+        radius /= 2
+    return np.stack(levels)
+
+
+class _Tree:
+    """A block's vectors and, for each level, its nodes: centre, covering radius, size, and the nodes below them."""
+
+    def __init__(self, x: np.ndarray, levels: np.ndarray) -> None:
+        self.x, self.centres, self.radius, self.size, self.children = x, [], [], [], []
+        self.members = _groups(levels[-1])
+        for level, centre in enumerate(levels):
+            nodes, of_row = np.unique(centre, return_inverse=True)
+            radius = np.zeros(len(nodes))
+            np.maximum.at(radius, of_row, _angle(np.einsum("ij,ij->i", x, x[centre])))
+            self.centres.append(nodes)
+            self.radius.append(radius)
+            self.size.append(np.bincount(of_row))
+            below = np.unique(levels[level + 1]) if level + 1 < len(levels) else np.arange(len(x))
+            self.children.append(_groups(centre[below]))
+
+
+def _near_nodes(a: _Tree, b: _Tree, same: bool, link: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of lowest nodes that may hold links, and the angles between their centres."""
+    pairs = [(0, 0)]
+    for level in range(1, len(a.centres)):
+        x, y = a.x[a.centres[level]], b.x[b.centres[level]]
+        found = []
+        for p, q in pairs:
+            low_a, low_b = a.children[level - 1][p], b.children[level - 1][q]
+            reach_a, reach_b = a.radius[level][low_a], b.radius[level][low_b]
+            widest = np.cos(min(np.pi, link + reach_a.max() + reach_b.max() + _SAFE))
+            for at in range(0, len(low_a), _STEP):
+                between = x[low_a[at : at + _STEP]] @ y[low_b].T
+                i, j = np.nonzero(between >= widest)
+                angle = _angle(between[i, j])
+                i += at
+                close = angle <= link + reach_a[i] + reach_b[j] + _SAFE
+                if same and p == q:
+                    # Each pair once; a node of a single vector has no links in itself.
+                    close &= (i < j) | ((i == j) & (a.size[level][low_a[i]] > 1))
+                found.append(np.stack([low_a[i], low_b[j], angle], axis=1)[close])
+        found = np.concatenate(found) if found else np.empty((0, 3))
+        pairs = found[:, :2].astype(np.int64)
+    return pairs[:, 0], pairs[:, 1], found[:, 2]
+
+
+def _links(a: _Tree, b: _Tree, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links that each row of ``a`` and of ``b`` has in the other, and enough of them to connect all that are linked."""
+    link, last = float(np.arccos(cosine)), len(a.centres) - 1
+    links_a, links_b, edges = np.zeros(len(a.x), np.int64), np.zeros(len(b.x), np.int64), []
+    for p, q, angle in zip(*_near_nodes(a, b, same, link), strict=True):
+        own, other = a.members[p], b.members[q]
+        if same and p == q:
+            links_a[own] += len(own) - 1
+            edges.append(np.stack([own[1:], np.full(len(own) - 1, own[0])], axis=1))
+        elif angle + a.radius[last][p] + b.radius[last][q] < link - _SAFE:
+            links_a[own] += len(other)
+            links_b[other] += len(own)
+            edges.append(np.array([[own[0], other[0]]]))
+        else:
+            for at in range(0, len(own), _STEP):
+                rows = own[at : at + _STEP]
+                found = a.x[rows] @ b.x[other].T >= cosine
+                links_a[rows] += found.sum(axis=1)
+                links_b[other] += found.sum(axis=0)
+                if found.any():
+                    i, j = np.unravel_index(found.argmax(), found.shape)
+                    edges.append(np.array([[rows[i], other[j]]]))
+    return links_a, links_b, np.concatenate([np.empty((0, 2), np.int64), *edges])
+
+
+def _vectors(vectors: DataFrame) -> DataFrame:
+    """One row per id whose vector is neither null nor zero and holds only finite numbers."""
+    sound = F.expr("forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('infinity')) "
+                   "and exists(embedding, v -> v <> 0)")
+    return vectors.where(F.col("vec_id").isNotNull() & sound).select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["vec_id"])
+
+
+def _blocks(clean: DataFrame, width: int, count: int, cosine: float, block_rows: int) -> DataFrame:
+    """The cover tree of each block, one row per block: its pivot, the angle around it, ids, vectors and levels."""
+    chosen = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(1, count // block_rows)).toArrow()
+    pivots = _unit(_matrix(chosen["embedding"], width))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [(_unit(_matrix(batch.column("embedding").slice(at, _STEP), width)) @ pivots.T).argmax(axis=1)
+                    for at in range(0, len(batch), _STEP)]
+            yield pa.record_batch({"vec_id": batch.column("vec_id"), "embedding": batch.column("embedding"),
+                                   "pivot": pa.array(np.concatenate([np.empty(0, np.int64), *best]), pa.int64())})
+
+    def build(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id")
+        x, pivot = _unit(_matrix(table["embedding"], width)), table["pivot"][0].as_py()
+        return pa.table({
+            "pivot": pa.array([pivot], pa.int64()), "part": pa.array([table["part"][0].as_py()], pa.int64()),
+            "centre": pa.array([pivots[pivot].tolist()], pa.list_(pa.float64())),
+            "radius": pa.array([float(_angle(x @ pivots[pivot]).max())]),
+            "ids": pa.array([table["vec_id"].to_numpy().astype(np.int64).tobytes()]), "x": pa.array([x.tobytes()]),
+            "levels": pa.array([_levels(x, float(np.arccos(cosine))).astype(np.int32).tobytes()])})
+
+    placed = keep(clean.mapInArrow(assign, "vec_id long, embedding array<double>, pivot long"), "vectors")
+    # A pivot with many vectors has several blocks. There is one pivot for ``block_rows`` vectors, so this table is small.
+    parts = placed.groupBy("pivot").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("parts"))
+    blocks = placed.join(F.broadcast(parts), "pivot").select(
+        "vec_id", "embedding", "pivot", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"))
+    return keep(blocks.groupBy("pivot", "part").applyInArrow(
+        build, "pivot long, part long, centre array<double>, radius double, ids binary, x binary, levels binary"),
+        "vector-blocks").withColumn("block", F.struct("pivot", "part"))
+
+
+def _near_blocks(blocks: DataFrame, pivots: int, link: float) -> DataFrame:
+    """Pairs of blocks (low, high), each once and with itself, between which there may be links."""
+    tops = blocks.select("block", "pivot", "centre", "radius")
+    toward = tops.select("block", "centre", "radius", F.explode(F.sequence(F.lit(0), F.lit(pivots - 1))).alias("pivot"))
+    other = tops.select("pivot", *[F.col(c).alias(f"other_{c}") for c in ("block", "centre", "radius")])
+    cosine = F.expr("aggregate(zip_with(centre, other_centre, (a, b) -> a * b), 0d, (s, v) -> s + v)")
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+    return toward.join(other, "pivot").where("block <= other_block").where(
+        angle <= link + F.col("radius") + F.col("other_radius") + 2 * _SAFE).select(
+        F.col("block").alias("low"), F.col("other_block").alias("high"))
+
+
+def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 8192) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``cosine``.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
@@ -109,68 +208,32 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 40
     or differ in length from most are linked with nothing, and so are rows without
     an id. Rows that repeat an id count once. An empty table gives no rows.
 
-    Every block meets every other that its pivots do not rule out, so the work
-    grows with the square of the number of vectors that are unlike each other.
+    A block holds at most about twice ``block_rows`` vectors, at any size of the
+    table. Vectors that are all nearly at right angles leave no pair of blocks out,
+    so the work on those grows with the square of their number.
     """
-    ids = vectors.select("vec_id")
-    sound = F.expr("forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('infinity')) "
-                   "and exists(embedding, v -> v <> 0)")
-    clean = vectors.where(F.col("vec_id").isNotNull() & sound).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["vec_id"])
+    ids, clean = vectors.select("vec_id"), _vectors(vectors)
     width = clean.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if width is None:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
     width, count = width["width"], width["count"]
-    clean = clean.where(F.size("embedding") == width)
-    block_rows = max(block_rows, count // max_blocks)
-
-    # Pivots: a bounded number of vectors, those with the lowest hashed ids.
-    chosen = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(1, min(64, count // block_rows))).toArrow()
-    pivots = _unit(chosen["embedding"].combine_chunks(), width)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = _unit(batch.column("embedding"), width) @ pivots.T
-            best = close.argmax(axis=1)
-            yield pa.record_batch({"vec_id": batch.column("vec_id"), "embedding": batch.column("embedding"),
-                                   "pivot": pa.array(best, pa.int32()),
-                                   "away": pa.array(_angle(close[np.arange(len(best)), best]), pa.float64())})
-
-    placed = keep(clean.mapInArrow(assign, "vec_id long, embedding array<double>, pivot int, away double"), "vectors")
-    nodes = placed.groupBy("pivot").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()
-    blocks = [(r["pivot"], part, r["radius"]) for r in sorted(nodes) for part in range(-(-r["n"] // block_rows))]
-    partners = _partners(blocks, pivots, float(np.arccos(cosine)))
-
-    # A vector goes to every pair of blocks that its own block is part of.
-    part = F.lit(0)
-    for r in nodes:
-        part = F.when(F.col("pivot") == r["pivot"], F.pmod(F.xxhash64("vec_id"), F.lit(-(-r["n"] // block_rows)))).otherwise(part)
-    first = {}
-    for number, (pivot, _, _) in enumerate(blocks):
-        first.setdefault(pivot, number)
-    start = F.element_at(F.create_map(*[F.lit(v) for pair in first.items() for v in pair]), F.col("pivot"))
-    every = F.array(*[F.array(*map(F.lit, p)) for p in partners])
-    own = placed.select("vec_id", "embedding", (start + part).cast("int").alias("block"))
-    sent = own.withColumn("other", F.explode(F.get(every, F.col("block")))).select(
-        "vec_id", "embedding", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    blocks = _blocks(clean.where(F.size("embedding") == width), width, count, cosine, block_rows)
+    pairs = _near_blocks(blocks, max(1, count // block_rows), float(np.arccos(cosine)))
+    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    sent = sides.join(blocks.select("block", "ids", "x", "levels"), "block").select("low", "high", "ids", "x", "levels")
 
     def compare(table: pa.Table) -> pa.Table:
-        low, high, block = (table[c].to_numpy() for c in ("low", "high", "block"))
-        names, x = table["vec_id"].to_numpy(), _unit(table["embedding"].combine_chunks(), width)
-        same = low[0] == high[0]
-        sides = [np.flatnonzero(block == b) for b in ((low[0],) if same else (low[0], high[0]))]
-        sides = [s[np.argsort(names[s])] for s in sides if len(s)]
-        trees = [_Nodes(x[s], float(np.arccos(cosine))) for s in sides]
-        out = [np.empty((0, 3), np.int64)]
-        if same or len(sides) == 2:
-            links_a, links_b, edges = _linked(trees[0], trees[-1], same, cosine)
-            counts = [links_a + links_b] if same else [links_a, links_b]
-            out += [np.stack([names[s], n, names[s]], axis=1)[n > 0] for s, n in zip(sides, counts, strict=True)]
-            out += [np.array([(names[sides[0][p]], 0, names[sides[-1][q]]) for p, q in edges], np.int64).reshape(-1, 3)]
-            if same:
-                out += [np.stack([names[sides[0][m[1:]]], np.zeros(len(m) - 1, np.int64),
-                                  np.full(len(m) - 1, names[sides[0][m[0]]])], axis=1) for m in trees[0].members]
+        names, trees = [], []
+        for row in table.select(["ids", "x", "levels"]).to_pylist():
+            names.append(np.frombuffer(row["ids"], np.int64))
+            trees.append(_Tree(np.frombuffer(row["x"]).reshape(-1, width),
+                               np.frombuffer(row["levels"], np.int32).reshape(-1, len(names[-1])).astype(np.int64)))
+        same = len(trees) == 1
+        links_a, links_b, edges = _links(trees[0], trees[-1], same, cosine)
+        counts = [links_a + links_b] if same else [links_a, links_b]
+        out = [np.stack([n, c, n], axis=1)[c > 0] for n, c in zip(names, counts, strict=True)]
+        out.append(np.stack([names[0][edges[:, 0]], np.zeros(len(edges), np.int64), names[-1][edges[:, 1]]], axis=1))
         return pa.table(dict(zip(("vec_id", "links", "linked"), np.concatenate(out).T, strict=True)))
 
     found = keep(sent.groupBy("low", "high").applyInArrow(compare, "vec_id long, links long, linked long"), "vector-links")
@@ -180,12 +243,3 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 40
     return (ids.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")))
-
-
-def _partners(blocks: list[tuple[int, int, float]], pivots: np.ndarray, link: float) -> list[list[int]]:
-    """For each block, the blocks (itself included) that may hold vectors linked with its own."""
-    centre = np.array([b[0] for b in blocks])
-    radius = np.array([b[2] for b in blocks])
-    apart = _angle(pivots @ pivots.T)[centre][:, centre]
-    apart[centre[:, None] == centre] = 0
-    return [np.flatnonzero(row <= link + r + radius + _SAFE).tolist() for row, r in zip(apart, radius, strict=True)]
