@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark.functions.intervals import bar_start
@@ -10,7 +10,7 @@ from barspark.operators import captures as C
 from barspark.operators.sessions import with_exchange
 from barspark.operators.splits import attach_factor
 from barspark.plans.history import requested_bars, roll_minutes, series_minutes, session_ticks
-from barspark.plans.stores import upsert
+from barspark.plans.stores import read_back, upsert, write_table
 
 STORE_COLS = ["symbol", "interval", "datetime", "open", "high", "low", "close", "volume", "capture_id"]
 
@@ -69,6 +69,34 @@ def merge_captured_bars(captures: DataFrame, out: str):
                   prefer=["capture_time", "capture_id", "pos"])
 
 
+def merge_bar_versions(captures: DataFrame, out: str):
+    """Merge the bars of ``captures`` into the table of bar versions at ``out/versions``.
+
+    A version lasts from the first capture with its values to the first later one
+    with others. Which captures agreed with a version matters as soon as an older
+    capture arrives between them, so ``out/seen`` keeps each bar as each capture had
+    it. Versions are derived anew for the days that new bars fall on. So captures
+    may come in any order, and more than once.
+    """
+    bars = C.fill_missing_bars(C.parse_bars(captures))
+    times = _capture_days(captures).select("capture_id", "capture_time")
+    new = bars.join(times, "capture_id").withColumn("bar_date", F.to_date("datetime")).select(
+        *STORE_COLS, "capture_time", "pos", "bar_date").checkpoint()
+    folders = ["interval", "bar_date"]
+    schema = upsert(new, f"{out}/seen", ["symbol", "interval", "datetime", "capture_time"], folders,
+                    prefer=["capture_id", "pos"])
+    touched = F.broadcast(new.select(*folders).distinct())
+    seen = read_back(captures.sparkSession, f"{out}/seen", schema)
+    seen = seen.join(touched, (seen["interval"] == touched["interval"])
+                     & seen["bar_date"].eqNullSafe(touched["bar_date"]), "left_semi")
+    by_time = Window.partitionBy("symbol", "interval", "datetime").orderBy("capture_time")
+    values = F.struct("open", "high", "low", "close", "volume")
+    began = seen.withColumn("same", values.eqNullSafe(F.lag(values).over(by_time))).where(~F.col("same"))
+    versions = began.withColumn("valid_to", F.lead("capture_time").over(by_time)).select(
+        *STORE_COLS, F.col("capture_time").alias("valid_from"), "valid_to", "bar_date")
+    return write_table(versions, f"{out}/versions", folders)
+
+
 def restated_bars(captures: DataFrame, exchanges: DataFrame, splits: DataFrame) -> DataFrame:
     """The archive of ``captured_bar_winners`` in today's units, with the ``factor`` of each bar.
 

@@ -269,6 +269,13 @@ def daily_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes(m.ticks, m.exchanges, m.splits)
 
 
+def return_correlations(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
+    """How closely the daily returns of every two symbols move together."""
+    from barspark.operators.correlations import return_correlations as correlate
+
+    return correlate(daily_change_series(spark, data_dir), min_days)
+
+
 def quote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest quote per symbol with the 23 quote fields."""
     from barspark.operators.quotes import quote_snapshot as snapshot
@@ -354,6 +361,13 @@ def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown(m.requests, m.listings, m.contracts)
 
 
+def suggest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed symbols that callers probably meant by the symbols nothing knows."""
+    from barspark.operators.suggestions import suggest_symbols as suggest
+
+    return suggest(unknown_symbols(spark, data_dir), _market(spark, data_dir).listings)
+
+
 def request_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Requests that cannot be answered, written to a quarantine table."""
     from barspark.operators.requests import request_errors as errors
@@ -498,6 +512,16 @@ def restate_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_bars(m.captures, m.exchanges, m.splits)
 
 
+def captured_bar_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of each recorded bar with the time it was current, for tests on the archive as it stood."""
+    from barspark.plans.captures_store import STORE_COLS, merge_bar_versions
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "captured_bar_versions")
+    schema = merge_bar_versions(m.captures, out)
+    return read_back(spark, f"{out}/versions", schema).select(*STORE_COLS, "valid_from", "valid_to")
+
+
 def catch_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the newest bars to download per archived series so that its archive has no holes."""
     from barspark.plans.captures_store import catch_up_requests as plan
