@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barspark.functions.intervals import bar_start
 from barspark.operators import captures as C
+from barspark.operators.requests import normalize_requests
 from barspark.operators.sessions import with_exchange
 from barspark.operators.splits import attach_factor
 from barspark.plans.history import requested_bars, roll_minutes, series_minutes, session_ticks
@@ -112,6 +113,44 @@ def restated_bars(captures: DataFrame, exchanges: DataFrame, splits: DataFrame)
                        "capture_id", "factor")
 
 
+def newest_stretches(captures: DataFrame) -> DataFrame:
+    """Per (symbol, interval), the first bar time (``since``) of the newest stretch without holes.
+
+    A download has no holes between its first and last bar, so downloads whose spans
+    meet, directly or through others, form one stretch.
+    """
+    spans = C.fill_missing_bars(C.parse_bars(captures)).groupBy("symbol", "interval", "capture_id").agg(
+        F.min("datetime").alias("first"), F.max("datetime").alias("last")).where(F.col("first").isNotNull())
+    earlier = Window.partitionBy("symbol", "interval").orderBy("first", "last", "capture_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    reached = spans.withColumn("reached", F.max("last").over(earlier))
+    starts = reached.where(F.col("reached").isNull() | (F.col("first") > F.col("reached")))
+    return starts.groupBy("symbol", "interval").agg(F.max("first").alias("since"))
+
+
+def archive_history(captures: DataFrame, exchanges: DataFrame, splits: DataFrame,
+                    requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answers to history requests from the archive of downloads alone, and the requests that need a download.
+
+    An answer never reaches across a hole between downloads; ``complete`` says whether
+    it has all bars asked for. Downloads hold the regular session, so requests for
+    extended hours stay unanswered. The second table holds all valid requests
+    without a complete answer, with the number of bars found.
+    """
+    valid = normalize_requests(requests).where(F.col("error").isNull())
+    newest = Window.partitionBy("symbol", "interval").orderBy(F.desc("datetime"))
+    bars = restated_bars(captures, exchanges, splits).join(newest_stretches(captures), ["symbol", "interval"])
+    bars = bars.where(F.col("datetime") >= F.col("since")).withColumn("nth", F.row_number().over(newest))
+    held = bars.groupBy("symbol", "interval").agg(F.count("*").alias("held"))
+    regular = F.when(~F.col("extended_session"), F.col("held"))
+    asked = valid.join(held, ["symbol", "interval"], "left").withColumn("held", F.coalesce(regular, F.lit(0)))
+    complete = F.col("held") >= F.col("n_bars")
+    answers = asked.where("held > 0").join(bars, ["symbol", "interval"]).where(F.col("nth") <= F.col("n_bars")).select(
+        "request_id", "symbol", "datetime", "open", "high", "low", "close", "volume", complete.alias("complete"))
+    return answers, asked.where(~complete).select(
+        "request_id", "symbol", "interval", "n_bars", "extended_session", F.col("held").alias("bars_found"))
+
+
 def catch_up_requests(market, captures: DataFrame, most_bars: int = 5000) -> DataFrame:
     """Per archived (symbol, interval) with holes, the request for newest bars that fills them.
 

@@ -512,6 +512,17 @@ def restate_captured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_bars(m.captures, m.exchanges, m.splits)
 
 
+def archive_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Answer history requests from past downloads, and store the list of downloads still to make."""
+    from barspark.plans.captures_store import archive_history as answer
+
+    m = _market(spark, data_dir)
+    out = out or new_location(spark, "archive_history")
+    answers, downloads = answer(m.captures, m.exchanges, m.splits, m.requests)
+    write_table(downloads, f"{out}/downloads")
+    return answers
+
+
 def captured_bar_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every version of each recorded bar with the time it was current, for tests on the archive as it stood."""
     from barspark.plans.captures_store import STORE_COLS, merge_bar_versions

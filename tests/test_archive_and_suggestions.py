@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from barspark.operators.correlations import return_correlations
 from barspark.operators.suggestions import suggest_symbols
-from barspark.plans.captures_store import captured_bar_winners, merge_bar_versions
+from barspark.operators.captures import fill_missing_bars, parse_bars
+from barspark.operators.requests import normalize_requests
+from barspark.plans import jobs
+from barspark.plans.captures_store import captured_bar_winners, merge_bar_versions, restated_bars
 from barspark.sources.tables import Market
 
 
@@ -97,3 +100,30 @@ def test_bar_versions_show_the_archive_as_it_stood(spark, odd_dir, tmp_path):
         then = captures.join(times.where(F.col("time") <= F.lit(at)), "capture_id", "left_semi")
         stood = table.where((F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))))
         assert rows(stood.select(values)) == rows(captured_bar_winners(then).select(values))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_archive_answers_stop_at_holes(spark, request, tmp_path, which):
+    folder = request.getfixturevalue(which)
+    m = Market(spark, folder)
+    spans, archive = {}, {}
+    for r in fill_missing_bars(parse_bars(m.captures)).select("symbol", "interval", "capture_id", "datetime").collect():
+        if r.datetime is not None:
+            spans.setdefault((r.symbol, r.interval), {}).setdefault(r.capture_id, []).append(r.datetime)
+    for r in restated_bars(m.captures, m.exchanges, m.splits).collect():
+        archive.setdefault((r.symbol, r.interval), []).append(r.datetime)
+    want, short = set(), set()
+    for r in normalize_requests(m.requests).where("error is null").collect():
+        key, found = (r.symbol, r.interval), []
+        if key in archive and not r.extended_session:
+            pieces = [(min(times), max(times)) for times in spans[key].values()]
+            since, before = max(archive[key]), None
+            while since != before:
+                before, since = since, min([since, *[a for a, b in pieces if b >= since]])
+            found = sorted(t for t in archive[key] if t >= since)[-r.n_bars:]
+        want |= {(r.request_id, t, len(found) == r.n_bars) for t in found}
+        if len(found) < r.n_bars:
+            short.add(r.request_id)
+    got = jobs.archive_history(spark, folder, str(tmp_path / "out")).select("request_id", "datetime", "complete").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert {r.request_id for r in spark.read.parquet(str(tmp_path / "out" / "downloads")).collect()} == short
