@@ -80,8 +80,8 @@ def bucket_ticks(ticks: DataFrame, exchanges: DataFrame, interval: str) -> DataF
 
 def _rollup_aggs(bars: DataFrame):
     has_keys = "first_ts" in bars.columns
-    first = F.col("first_ts") if has_keys else F.col("datetime")
-    last = F.col("last_ts") if has_keys else F.col("datetime")
+    first = F.col("first_ts") if has_keys else F.col("local_ts")
+    last = F.col("last_ts") if has_keys else F.col("local_ts")
     aggs = [
         F.min_by("open", first).alias("open"),
         F.max("high").alias("high"),
