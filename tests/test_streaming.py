@@ -2,15 +2,17 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from barspark.sources.schemas import CAPTURES, TICKS
+from barspark.sources.schemas import CAPTURES, SCHEMAS, TICKS
 from barspark.operators import captures as C
 from barspark.streaming.captures import stream_captures
 from barspark.streaming.common import batch_windowed_bars, on_time
 from barspark.streaming.jobs import latest_quotes, stream_bars, stream_ingest_ticks, stream_latest_quotes
 from barspark.operators.quality import split_good_bad
-from barspark.sources.tables import Market
+from barspark.plans import jobs
+from barspark.sources.tables import Market, read_table
 from tests.conftest import rows_equal
 
 
@@ -209,3 +211,16 @@ def test_live_history_does_not_depend_on_files_and_restarts(spark, odd_dir):
     finally:
         query.stop()
     rows_equal(live_answers(spark, f"{base}/out").toPandas(), want, ["request_id", "datetime"])
+
+
+_KEYS = {"capture_idle_timeouts": ["capture_id"]}
+
+
+@pytest.mark.parametrize("name", sorted(_KEYS))
+def test_streamed_tables_may_be_folders_of_files(spark, small_dir, tmp_path, name):
+    for table in os.listdir(small_dir):
+        if table.split(".")[0] in {*SCHEMAS}:
+            read_table(spark, small_dir, table.split(".")[0]).repartition(2).write.parquet(f"{tmp_path}/{table}")
+    want = getattr(jobs, name)(spark, small_dir).toPandas()
+    assert len(want) or name == "capture_idle_timeouts"
+    rows_equal(getattr(jobs, name)(spark, str(tmp_path)).toPandas(), want, _KEYS[name])
