@@ -213,7 +213,8 @@ def test_live_history_does_not_depend_on_files_and_restarts(spark, odd_dir):
     rows_equal(live_answers(spark, f"{base}/out").toPandas(), want, ["request_id", "datetime"])
 
 
-_KEYS = {"capture_idle_timeouts": ["capture_id"]}
+_KEYS = {"capture_idle_timeouts": ["capture_id"],
+         "live_history": ["request_id", "datetime"]}
 
 
 @pytest.mark.parametrize("name", sorted(_KEYS))
