@@ -216,7 +216,8 @@ def test_live_history_does_not_depend_on_files_and_restarts(spark, odd_dir):
 _KEYS = {"capture_idle_timeouts": ["capture_id"],
          "live_history": ["request_id", "datetime"],
          "stream_bars": ["symbol", "datetime"],
-         "stream_captures": ["capture_id", "pos"]}
+         "stream_captures": ["capture_id", "pos"],
+         "stream_contract_bars": ["symbol", "datetime"]}
 
 
 @pytest.mark.parametrize("name", sorted(_KEYS))
