@@ -217,7 +217,8 @@ _KEYS = {"capture_idle_timeouts": ["capture_id"],
          "live_history": ["request_id", "datetime"],
          "stream_bars": ["symbol", "datetime"],
          "stream_captures": ["capture_id", "pos"],
-         "stream_contract_bars": ["symbol", "datetime"]}
+         "stream_contract_bars": ["symbol", "datetime"],
+         "stream_ingest_ticks": ["seq"]}
 
 
 @pytest.mark.parametrize("name", sorted(_KEYS))
