@@ -218,7 +218,9 @@ _KEYS = {"capture_idle_timeouts": ["capture_id"],
          "stream_bars": ["symbol", "datetime"],
          "stream_captures": ["capture_id", "pos"],
          "stream_contract_bars": ["symbol", "datetime"],
-         "stream_ingest_ticks": ["seq"]}
+         "stream_ingest_ticks": ["seq"],
+         "stream_late_tick_counts": ["symbol", "trade_date"],
+         "stream_latest_quotes": ["symbol"]}
 
 
 @pytest.mark.parametrize("name", sorted(_KEYS))
