@@ -1,7 +1,9 @@
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,8 +127,6 @@ def test_stream_late_tick_counts_equal_batch(spark, small_dir):
 
 
 def test_stream_captures_idle_timeout(spark):
-    import datetime as dt
-
     base = tempfile.mkdtemp(prefix="stream-idle-")
     t0 = dt.datetime(2024, 1, 5)
     # Made-up responses: one completes, one never sends its closing message.
@@ -144,8 +144,6 @@ def test_stream_captures_idle_timeout(spark):
 
 
 def test_stream_captures_over_many_files_and_a_restart(spark):
-    import datetime as dt
-
     base = tempfile.mkdtemp(prefix="stream-files-")
     start = dt.datetime(2024, 1, 5)
 
@@ -225,9 +223,24 @@ _KEYS = {"capture_idle_timeouts": ["capture_id"],
 
 @pytest.mark.parametrize("name", sorted(_KEYS))
 def test_streamed_tables_may_be_folders_of_files(spark, small_dir, tmp_path, name):
-    for table in os.listdir(small_dir):
-        if table.split(".")[0] in {*SCHEMAS}:
-            read_table(spark, small_dir, table.split(".")[0]).repartition(2).write.parquet(f"{tmp_path}/{table}")
-    want = getattr(jobs, name)(spark, small_dir).toPandas()
+    for folder in ("single", "several"):
+        os.makedirs(f"{tmp_path}/{folder}")
+    for table in SCHEMAS:
+        rows = read_table(spark, small_dir, table)
+        if "received_at" in rows.columns:
+            rows = rows.where("received_at >= timestamp_ntz'2024-12-01'")
+        pq.write_table(rows.toArrow(), f"{tmp_path}/single/{table}.parquet")
+        rows.repartition(2).write.parquet(f"{tmp_path}/several/{table}.parquet")
+    want = getattr(jobs, name)(spark, f"{tmp_path}/single").toPandas()
     assert len(want) or name == "capture_idle_timeouts"
-    rows_equal(getattr(jobs, name)(spark, str(tmp_path)).toPandas(), want, _KEYS[name])
+    rows_equal(getattr(jobs, name)(spark, f"{tmp_path}/several").toPandas(), want, _KEYS[name])
+
+
+def test_a_batch_of_streamed_bars_adds_one_file_per_day(spark, tmp_path):
+    start = dt.datetime(2024, 1, 5)
+    ticks = [(f"QBIT:{i}", start + dt.timedelta(hours=i), i, 1.0, 1.0, start + dt.timedelta(hours=i)) for i in range(60)]
+    spark.createDataFrame(ticks, "symbol string, ts timestamp_ntz, seq long, price double, size double, received_at timestamp_ntz"
+                          ).coalesce(1).write.parquet(f"{tmp_path}/ticks")
+    stream_bars(spark, f"{tmp_path}/ticks", f"{tmp_path}/bars", f"{tmp_path}/progress")
+    assert spark.read.parquet(f"{tmp_path}/bars").count() == 59
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "bars").glob("bar_date=*")] == [1, 1, 1]
