@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import barspark.plans
 from barspark.functions.intervals import CODES, INTRADAY_MINUTES
 from barspark.operators import bars as B
+from barspark.sources.schemas import SCHEMAS
 from barspark.sources.tables import Market
 from tests.conftest import duck, rows_equal
 
@@ -99,3 +100,17 @@ def test_last_n_counts_bars(spark, small_dir):
 
 def test_intraday_widths_divide_a_day():
     assert all(1440 % w == 0 for w in INTRADAY_MINUTES.values())
+
+
+def test_all_intervals_need_one_shuffle_and_stay_whole_between_blocks(spark):
+    # The exchange opens at 10:30, so its hours run over midnight, here from a Sunday into the first Monday of a block.
+    exchanges = spark.createDataFrame([("X", "UTC", 630, 900, None, None)], SCHEMAS["exchanges"])
+    border = dt.datetime(1969, 12, 29) + dt.timedelta(days=28 * 700)
+    times = [border + dt.timedelta(minutes=37 * i) for i in range(-120, 120)]
+    ticks = spark.createDataFrame([("X:A", t, i, float(i % 17), 1.0, t) for i, t in enumerate(times)], SCHEMAS["ticks"])
+    bars = B.all_interval_bars(ticks, exchanges)
+    # Only months, built from days, are dealt out anew.
+    assert bars._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") <= 1
+    for code in CODES:
+        rows_equal(bars.where(F.col("interval") == code).drop("interval").toPandas(),
+                   B.resample_ticks(ticks, exchanges, code).toPandas(), ["symbol", "datetime"])
