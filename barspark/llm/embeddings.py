@@ -25,6 +25,8 @@ from barspark.llm.graph import components
 _SAFE = 1e-6
 # Rows whose cosines with a whole block are held in memory at a time.
 _STEP = 512
+# Pairs held in memory at a time, and how many below one pair of nodes are worth a matrix product of their own.
+_CELLS, _MANY = 1 << 21, 1 << 12
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -84,75 +86,147 @@ class _Tree:
     """A block's vectors and, for each level, its nodes: centre, covering radius, size, and the nodes below them."""
 
     def __init__(self, x: np.ndarray, levels: np.ndarray) -> None:
-        self.x, self.centres, self.radius, self.size, self.children = x, [], [], [], []
-        self.members = _groups(levels[-1])
+        self.x, self.rough, self.lowest = x, x.astype(np.float32), levels[-1]
+        self.centres, self.radius, self.size, self.below, self.first = [], [], [], [], []
         for level, centre in enumerate(levels):
-            nodes, of_row = np.unique(centre, return_inverse=True)
+            nodes, self.node = np.unique(centre, return_inverse=True)
             radius = np.zeros(len(nodes))
-            np.maximum.at(radius, of_row, _angle(np.einsum("ij,ij->i", x, x[centre])))
+            np.maximum.at(radius, self.node, _angle(np.einsum("ij,ij->i", x, x[centre])))
             self.centres.append(nodes)
             self.radius.append(radius)
-            self.size.append(np.bincount(of_row))
+            self.size.append(np.bincount(self.node))
             below = np.unique(levels[level + 1]) if level + 1 < len(levels) else np.arange(len(x))
-            self.children.append(_groups(centre[below]))
-
-
-def _near_nodes(a: _Tree, b: _Tree, same: bool, link: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of lowest nodes that may hold links, and the angles between their centres."""
-    pairs = [(0, 0)]
-    for level in range(1, len(a.centres)):
-        x, y = a.x[a.centres[level]], b.x[b.centres[level]]
-        found = []
-        for p, q in pairs:
-            low_a, low_b = a.children[level - 1][p], b.children[level - 1][q]
-            reach_a, reach_b = a.radius[level][low_a], b.radius[level][low_b]
-            widest = np.cos(min(np.pi, link + reach_a.max() + reach_b.max() + _SAFE))
-            for at in range(0, len(low_a), _STEP):
-                between = x[low_a[at : at + _STEP]] @ y[low_b].T
-                i, j = np.nonzero(between >= widest)
-                angle = _angle(between[i, j])
-                i += at
-                close = angle <= link + reach_a[i] + reach_b[j] + _SAFE
-                if same and p == q:
-                    # Each pair once; a node of a single vector has no links in itself.
-                    close &= (i < j) | ((i == j) & (a.size[level][low_a[i]] > 1))
-                found.append(np.stack([low_a[i], low_b[j], angle], axis=1)[close])
-        found = np.concatenate(found) if found else np.empty((0, 3))
-        pairs = found[:, :2].astype(np.int64)
-    return pairs[:, 0], pairs[:, 1], found[:, 2]
-
-
-def _links(a: _Tree, b: _Tree, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links that each row of ``a`` and of ``b`` has in the other, and enough of them to connect all that are linked."""
-    link, last = float(np.arccos(cosine)), len(a.centres) - 1
-    links_a, links_b, edges = np.zeros(len(a.x), np.int64), np.zeros(len(b.x), np.int64), []
-    for p, q, angle in zip(*_near_nodes(a, b, same, link), strict=True):
-        own, other = a.members[p], b.members[q]
-        if same and p == q:
-            links_a[own] += len(own) - 1
-            edges.append(np.stack([own[1:], np.full(len(own) - 1, own[0])], axis=1))
-        elif angle + a.radius[last][p] + b.radius[last][q] < link - _SAFE:
-            links_a[own] += len(other)
-            links_b[other] += len(own)
-            edges.append(np.array([[own[0], other[0]]]))
-        else:
-            for at in range(0, len(own), _STEP):
-                rows = own[at : at + _STEP]
-                found = a.x[rows] @ b.x[other].T >= cosine
-                links_a[rows] += found.sum(axis=1)
-                links_b[other] += found.sum(axis=0)
+            above = np.searchsorted(nodes, centre[below])
+            self.below.append(np.argsort(above, kind="stable"))
+            self.first.append(np.concatenate([[0], np.cumsum(np.bincount(above))]))
+
+    def under(self, level: int, node: int) -> np.ndarray:
+        """The nodes below one; below a lowest node, its vectors."""
+        return self.below[level][self.first[level][node] : self.first[level][node + 1]]
+
+    def count(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        return self.first[level][nodes + 1] - self.first[level][nodes]
+
+
+def _cosines(x: np.ndarray, i: np.ndarray, y: np.ndarray, j: np.ndarray) -> np.ndarray:
+    parts = [np.einsum("ij,ij->i", x[i[at : at + _STEP]], y[j[at : at + _STEP]]) for at in range(0, len(i), _STEP)]
+    return np.concatenate([np.empty(0), *parts])
+
+
+def _portions(a: _Tree, b: _Tree, level: int, p: np.ndarray, q: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """All pairs below the node pairs (p, q), in portions, and the position of the pair that each is below."""
+    n_a, n_b = a.count(level, p), b.count(level, q)
+    for rows in _groups(np.cumsum(n_a * n_b) // _CELLS):
+        n = n_a[rows] * n_b[rows]
+        pair = np.repeat(rows, n)
+        nth = np.arange(len(pair)) - np.repeat(np.cumsum(n) - n, n)
+        yield (a.below[level][a.first[level][p[pair]] + nth // n_b[pair]],
+               b.below[level][b.first[level][q[pair]] + nth % n_b[pair]], pair)
+
+
+def _near(a: _Tree, b: _Tree, level: int, i: np.ndarray, j: np.ndarray, link: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the nodes ``i`` with the nodes ``j`` that may hold links, in portions.
+
+    Products in single precision rule out most; their largest possible error is allowed for.
+    """
+    x, y = a.rough[a.centres[level][i]], b.rough[b.centres[level][j]]
+    reach_a, reach_b, error = a.radius[level][i], b.radius[level][j], x.shape[1] * 2.0**-22
+
+    def least(reach: np.ndarray) -> np.ndarray:
+        return (np.cos(np.minimum(np.pi, link + reach + _SAFE)) - error).astype(np.float32)
+
+    widest, step = least(reach_a + reach_b.max())[:, None], max(1, _CELLS // len(y))
+    for at in range(0, len(x), step):
+        between = x[at : at + step] @ y.T
+        cells = np.flatnonzero(between >= widest[at : at + step])
+        row, column = cells // len(y), cells % len(y)
+        near = between.ravel()[cells] >= least(reach_a[at + row] + reach_b[column])
+        yield i[at + row[near]], j[column[near]]
+
+
+def _lowest_pairs(a: _Tree, b: _Tree, same: bool, link: float, level: int, i: np.ndarray,
+                  j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of different lowest nodes below the node pairs (i, j) that may hold links, and the angles between centres."""
+    angle = _angle(_cosines(a.x, a.centres[level][i], b.x, b.centres[level][j]))
+    near = angle <= link + a.radius[level][i] + b.radius[level][j] + _SAFE
+    i, j = i[near], j[near]
+    if level == len(a.centres) - 1:
+        yield i, j, angle[near]
+        return
+    many = a.count(level, i) * b.count(level, j) > _MANY
+    for p, q in zip(i[many], j[many], strict=True):
+        for low_a, low_b in _near(a, b, level + 1, a.under(level, p), b.under(level, q), link):
+            once = _once(a, level + 1, low_a, low_b) if same and p == q else slice(None)
+            yield from _lowest_pairs(a, b, same, link, level + 1, low_a[once], low_b[once])
+    i, j = i[~many], j[~many]
+    for low_a, low_b, pair in _portions(a, b, level, i, j):
+        once = (i[pair] != j[pair]) | _once(a, level + 1, low_a, low_b) if same else slice(None)
+        yield from _lowest_pairs(a, b, same, link, level + 1, low_a[once], low_b[once])
+
+
+def _once(tree: _Tree, level: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs of nodes of one tree count: each once, and a node with itself if there are different nodes below it."""
+    return (i < j) | ((i == j) & (tree.size[level][i] > 1) & (level < len(tree.centres) - 1))
+
+
+def _connect(labels: np.ndarray, u: np.ndarray, v: np.ndarray) -> None:
+    """Give the rows ``u`` and ``v`` of each link, and all that have their labels, the same label."""
+    while ((one := labels[u]) != (two := labels[v])).any():
+        low = np.minimum(one, two)
+        np.minimum.at(labels, one, low)
+        np.minimum.at(labels, two, low)
+        while (labels[labels] != labels).any():
+            labels[:] = labels[labels]
+
+
+def _links(a: _Tree, b: _Tree, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between two blocks, or in one: their number for each row of ``a``, then of ``b``, and a row it is connected with."""
+    link, last, shift = float(np.arccos(cosine)), len(a.centres) - 1, 0 if same else len(a.x)
+    links, labels = np.zeros(shift + len(b.x), np.int64), np.arange(shift + len(b.x))
+    of_a, of_b = links[: len(a.x)], links[shift:]
+    if same:
+        labels = a.lowest.copy()
+        links += a.size[last][a.node] - 1
+    # Nodes too wide to rule out anything at right angles are passed over.
+    level = next((n for n in range(last) if link + a.radius[n].max() + b.radius[n].max() < np.pi / 2), last)
+    for i, j in _near(a, b, level, np.arange(len(a.centres[level])), np.arange(len(b.centres[level])), link):
+        once = _once(a, level, i, j) if same else slice(None)
+        for p, q, angle in _lowest_pairs(a, b, same, link, level, i[once], j[once]):
+            whole = angle + a.radius[last][p] + b.radius[last][q] < link - _SAFE
+            if whole.any():
+                one, two = p[whole], q[whole]
+                of_a += np.bincount(one, b.size[last][two], len(a.size[last])).astype(np.int64)[a.node]
+                of_b += np.bincount(two, a.size[last][one], len(b.size[last])).astype(np.int64)[b.node]
+                _connect(labels, a.centres[last][one], shift + b.centres[last][two])
+            p, q = p[~whole], q[~whole]
+            many = a.size[last][p] * b.size[last][q] > _MANY
+            for one, two in zip(p[many], q[many], strict=True):
+                own, other = a.under(last, one), b.under(last, two)
+                for at in range(0, len(own), _STEP):
+                    rows = own[at : at + _STEP]
+                    found = a.x[rows] @ b.x[other].T >= cosine
+                    of_a[rows] += found.sum(axis=1)
+                    of_b[other] += found.sum(axis=0)
+                    if found.any():
+                        # The members of a lowest node are linked with each other, so one link connects all.
+                        row, column = np.unravel_index(found.argmax(), found.shape)
+                        _connect(labels, rows[[row]], shift + other[[column]])
+            for one, two, _ in _portions(a, b, last, p[~many], q[~many]):
+                found = _cosines(a.x, one, b.x, two) >= cosine
                 if found.any():
-                    i, j = np.unravel_index(found.argmax(), found.shape)
-                    edges.append(np.array([[rows[i], other[j]]]))
-    return links_a, links_b, np.concatenate([np.empty((0, 2), np.int64), *edges])
+                    of_a += np.bincount(one[found], minlength=len(of_a))
+                    of_b += np.bincount(two[found], minlength=len(of_b))
+                    _connect(labels, one[found], shift + two[found])
+    return links, labels
 
 
 def _vectors(vectors: DataFrame) -> DataFrame:
     """One row per id whose vector is neither null nor zero and holds only finite numbers."""
     sound = F.expr("forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('infinity')) "
                    "and exists(embedding, v -> v <> 0)")
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     return vectors.where(F.col("vec_id").isNotNull() & sound).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["vec_id"])
+        "vec_id", F.col("embedding").cast(kind).alias("embedding")).dropDuplicates(["vec_id"])
 
 
 def _blocks(clean: DataFrame, width: int, count: int, cosine: float, block_rows: int) -> DataFrame:
@@ -169,15 +243,18 @@ def _blocks(clean: DataFrame, width: int, count: int, cosine: float, block_rows:
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        x, pivot = _unit(_matrix(table["embedding"], width)), table["pivot"][0].as_py()
+        # Vectors are sent as they were given, which takes half the room if they are in single precision.
+        given, pivot = _matrix(table["embedding"], width), table["pivot"][0].as_py()
+        x = _unit(given)
         return pa.table({
             "pivot": pa.array([pivot], pa.int64()), "part": pa.array([table["part"][0].as_py()], pa.int64()),
             "centre": pa.array([pivots[pivot].tolist()], pa.list_(pa.float64())),
             "radius": pa.array([float(_angle(x @ pivots[pivot]).max())]),
-            "ids": pa.array([table["vec_id"].to_numpy().astype(np.int64).tobytes()]), "x": pa.array([x.tobytes()]),
+            "ids": pa.array([table["vec_id"].to_numpy().astype(np.int64).tobytes()]), "x": pa.array([given.tobytes()]),
             "levels": pa.array([_levels(x, float(np.arccos(cosine))).astype(np.int32).tobytes()])})
 
-    placed = keep(clean.mapInArrow(assign, "vec_id long, embedding array<double>, pivot long"), "vectors")
+    kind = dict(clean.dtypes)["embedding"]
+    placed = keep(clean.mapInArrow(assign, f"vec_id long, embedding {kind}, pivot long"), "vectors")
     # A pivot with many vectors has several blocks. There is one pivot for ``block_rows`` vectors, so this table is small.
     parts = placed.groupBy("pivot").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("parts"))
     blocks = placed.join(F.broadcast(parts), "pivot").select(
@@ -199,7 +276,7 @@ def _near_blocks(blocks: DataFrame, pivots: int, link: float) -> DataFrame:
         F.col("block").alias("low"), F.col("other_block").alias("high"))
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 8192) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 32768) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``cosine``.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
@@ -209,7 +286,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 81
     an id. Rows that repeat an id count once. An empty table gives no rows.
 
     A block holds at most about twice ``block_rows`` vectors, at any size of the
-    table. Vectors that are all nearly at right angles leave no pair of blocks out,
+    table, and fewer if they are long or the table is small. Vectors that are all nearly at right angles leave no pair of blocks out,
     so the work on those grows with the square of their number.
     """
     ids, clean = vectors.select("vec_id"), _vectors(vectors)
@@ -218,23 +295,23 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 81
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
     width, count = width["width"], width["count"]
+    block_rows = max(1, min(block_rows, (1 << 22) // max(1, width), max(4096, count // 12)))
     blocks = _blocks(clean.where(F.size("embedding") == width), width, count, cosine, block_rows)
     pairs = _near_blocks(blocks, max(1, count // block_rows), float(np.arccos(cosine)))
     sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
     sent = sides.join(blocks.select("block", "ids", "x", "levels"), "block").select("low", "high", "ids", "x", "levels")
 
+    kind = np.float32 if dict(clean.dtypes)["embedding"] == "array<float>" else np.float64
+
     def compare(table: pa.Table) -> pa.Table:
         names, trees = [], []
         for row in table.select(["ids", "x", "levels"]).to_pylist():
             names.append(np.frombuffer(row["ids"], np.int64))
-            trees.append(_Tree(np.frombuffer(row["x"]).reshape(-1, width),
+            trees.append(_Tree(_unit(np.frombuffer(row["x"], kind).reshape(-1, width)),
                                np.frombuffer(row["levels"], np.int32).reshape(-1, len(names[-1])).astype(np.int64)))
-        same = len(trees) == 1
-        links_a, links_b, edges = _links(trees[0], trees[-1], same, cosine)
-        counts = [links_a + links_b] if same else [links_a, links_b]
-        out = [np.stack([n, c, n], axis=1)[c > 0] for n, c in zip(names, counts, strict=True)]
-        out.append(np.stack([names[0][edges[:, 0]], np.zeros(len(edges), np.int64), names[-1][edges[:, 1]]], axis=1))
-        return pa.table(dict(zip(("vec_id", "links", "linked"), np.concatenate(out).T, strict=True)))
+        links, labels = _links(trees[0], trees[-1], len(trees) == 1, cosine)
+        ids, linked = np.concatenate(names), np.flatnonzero(links)
+        return pa.table({"vec_id": ids[linked], "links": links[linked], "linked": ids[labels[linked]]})
 
     found = keep(sent.groupBy("low", "high").applyInArrow(compare, "vec_id long, links long, linked long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

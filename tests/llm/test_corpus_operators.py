@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -330,3 +331,35 @@ def test_embedding_links_against_all_pairs(spark):
     got = got.sort_values("vec_id").reset_index(drop=True)
     assert got["n_links"].tolist() == [*linked.sum(axis=1), 0, 0, 0, 0, 0]
     assert got["component_id"].tolist() == [*group, 900, 901, 902, 903, 904]
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.25, 0.4, 0.6])
+def test_links_between_groups_of_any_width(spread):
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.normal(size=(4, 16)), 200, axis=0) + spread * rng.normal(size=(800, 16))
+    x = embeddings._unit(x[rng.permutation(800)])
+    one, two = (embeddings._Tree(part, embeddings._levels(part, np.arccos(0.9))) for part in (x[:500], x[500:]))
+    linked = x[:500] @ x[500:].T >= 0.9
+    links, _ = embeddings._links(one, two, False, 0.9)
+    assert links.tolist() == [*linked.sum(axis=1), *linked.sum(axis=0)]
+    links, label = embeddings._links(one, one, True, 0.9)
+    linked = x[:500] @ x[:500].T >= 0.9
+    assert links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert (label[np.nonzero(linked)[0]] == label[np.nonzero(linked)[1]]).all()
+
+
+def test_unlike_vectors_are_ruled_out_about_as_fast_as_they_are_multiplied():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 64))
+    x = embeddings._unit(np.concatenate([x, x[:1] + 0.9 * rng.normal(size=(60, 64))]))
+    tree = embeddings._Tree(x, embeddings._levels(x, np.arccos(0.9)))
+
+    def seconds(work):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            work()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(lambda: embeddings._links(tree, tree, False, 0.9)) < 10 * seconds(lambda: (x @ x.T >= 0.9).sum(axis=1))
