@@ -88,3 +88,13 @@ def test_minute_store_rollup_is_exact(spark, small_dir):
     minute = B.resample_ticks(m.ticks, m.exchanges, "1", keep_order_keys=True)
     daily = B.rollup_bars(minute, m.exchanges, "1", "1H").select(*B.BAR_COLS)
     rows_equal(daily.toPandas(), B.resample_ticks(m.ticks, m.exchanges, "1H").toPandas(), ["symbol", "datetime"])
+
+
+def test_bars_are_not_shuffled_again_once_the_minutes_of_a_symbol_are_together(spark, small_dir):
+    m = Market(spark, small_dir)
+    series = spark.createDataFrame([("QBIT:A", "1H", False)], "symbol string, interval string, extended_session boolean")
+    minutes = H.series_minutes(H.session_ticks(m.ticks, m.exchanges, m.splits, extended=None))
+    bars = H.roll_minutes(minutes, series)
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("_start" in line for line in shuffles)
