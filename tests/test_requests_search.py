@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from barspark.operators.requests import normalize_requests, qualify_symbols, resolve_symbols
+from barspark.operators import search
 from barspark.operators.search import parse_search_results, search_many, symbol_search
 from barspark.plans.history import get_hist
 from barspark.sources.tables import Market
@@ -103,3 +104,19 @@ def test_generic_tick_readers(spark, small_dir, tmp_path):
     got = read_ticks(spark, str(tmp_path / "json"), "json", symbols=["QBIT:ZORAUSD"])
     assert got.count() == m.ticks.where("symbol = 'QBIT:ZORAUSD'").count()
     assert dict(got.dtypes)["ts"] == "timestamp_ntz"
+
+
+def test_equal_searches_are_answered_together(spark):
+    listings = spark.createDataFrame(
+        [(f"QX:ZORA{i}", f"ZORA{i}", "QX", "made-up share", "stock") for i in range(9)],
+        "symbol string, short_name string, exchange string, description string, type string")
+    searches = spark.createDataFrame([(i, "Zora" if i % 2 else "zora", "qx") for i in range(40)],
+                                     "search_id long, text string, exchange string")
+    ranked = []
+    number, search.global_row_number = search.global_row_number, lambda df, *rest: ranked.append(df.count()) or number(df, *rest)
+    try:
+        got = search_many(searches, listings).collect()
+    finally:
+        search.global_row_number = number
+    assert ranked == [9]
+    assert sorted(map(tuple, got)) == [(i, n + 1, f"QX:ZORA{n}") for i in range(40) for n in range(9)]
