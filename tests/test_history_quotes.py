@@ -90,11 +90,13 @@ def test_minute_store_rollup_is_exact(spark, small_dir):
     rows_equal(daily.toPandas(), B.resample_ticks(m.ticks, m.exchanges, "1H").toPandas(), ["symbol", "datetime"])
 
 
-def test_bars_are_not_shuffled_again_once_the_minutes_of_a_symbol_are_together(spark, small_dir):
-    m = Market(spark, small_dir)
-    series = spark.createDataFrame([("QBIT:A", "1H", False)], "symbol string, interval string, extended_session boolean")
-    minutes = H.series_minutes(H.session_ticks(m.ticks, m.exchanges, m.splits, extended=None))
-    bars = H.roll_minutes(minutes, series)
+def test_bars_are_not_shuffled_again_once_the_minutes_of_a_symbol_are_together(spark):
+    at = dt.datetime(2024, 3, 1, 10)
+    ticks = spark.createDataFrame([("NY:A", at, 1, 2.0, 3.0, at)], TICK_DDL)
+    exchanges = spark.createDataFrame([("NY", "America/New_York", 570, 960, 240, 1200)], EX_DDL)
+    series = spark.createDataFrame([("NY:A", "1H", True)], "symbol string, interval string, extended_session boolean")
+    bars = H.roll_minutes(H.series_minutes(H.session_ticks(ticks, exchanges, extended=None)), series)
     plan = bars._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("_start" in line for line in shuffles)
+    assert [tuple(r)[:4] for r in bars.collect()] == [("NY:A", "1H", True, dt.datetime(2024, 3, 1, 4, 30))]
