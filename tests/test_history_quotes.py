@@ -100,3 +100,20 @@ def test_bars_are_not_shuffled_again_once_the_minutes_of_a_symbol_are_together(s
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("_start" in line for line in shuffles)
     assert [tuple(r)[:4] for r in bars.collect()] == [("NY:A", "1H", True, dt.datetime(2024, 3, 1, 4, 30))]
+
+
+def test_only_minutes_that_a_request_reaches_are_rolled_up(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [("X:A", "regular" if i % 3 else "extended", 0, start + dt.timedelta(minutes=i), float(i)) for i in range(3000)]
+    minutes = spark.createDataFrame(rows, "symbol string, session string, open_min int, datetime timestamp_ntz, open double")
+    minutes = minutes.withColumns({c: F.col("open") for c in ("high", "low", "close", "volume")}).withColumns(
+        {c: F.col("datetime") for c in ("first_ts", "last_ts")})
+    asked = spark.createDataFrame(
+        [("X:A", code, extended, n) for code in ("1", "45", "1H", "1D") for extended in (True, False) for n in (1, 4)],
+        "symbol string, interval string, extended_session boolean, n_bars int")
+    every = H.roll_minutes(minutes, asked.drop("n_bars")).toPandas()
+    newest = H.roll_minutes(minutes, asked).toPandas()
+    keys = ["interval", "extended_session"]
+    assert len(every[every.interval == "1"]) == 5000 and len(newest[newest.interval == "1"]) == 8
+    rows_equal(*[b.sort_values("datetime").groupby(keys).tail(4).reset_index(drop=True) for b in (newest, every)],
+               [*keys, "datetime"])
