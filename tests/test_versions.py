@@ -11,7 +11,7 @@ from barspark.functions.intervals import CODES
 from barspark.operators import bars as B
 from barspark.operators import captures as C
 from barspark.plans import history as H
-from barspark.plans import jobs, refresh
+from barspark.plans import history_store, jobs, refresh
 from barspark.plans import versions as V
 from barspark.plans.captures_store import captured_bar_winners, catch_up_requests, restated_bars
 from barspark.plans.history_store import all_ticks, build_history_store, refresh_history_store, serve_history
@@ -69,6 +69,21 @@ def test_served_history_equals_answers_from_ticks(spark, odd_dir, cutoff):
     rows_equal(got.toPandas(), H.get_hist_many(m, m.requests).toPandas(), ["request_id", "datetime"])
 
 
+def test_ticks_and_stored_minutes_move_once(spark, small_dir):
+    m = Market(spark, small_dir)
+    store, ticks = tempfile.mkdtemp(prefix="moved-") + "/s", all_ticks(m.ticks, m.contract_ticks)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    building = plan(history_store._minutes(history_store._local(ticks, m.exchanges)))
+    assert building.count(" Exchange hashpartitioning") == 1
+    build_history_store(ticks, m.exchanges, store)
+    refresh_history_store(ticks, ticks.where("received_at > '2024-12-01'"), m.exchanges, store)
+    # Minutes that a later version replaces are found where bars are built, not by a join of the whole store.
+    assert "LeftAnti" not in plan(serve_history(m, m.requests, store))
+
+
 def test_each_interval_comes_from_the_coarsest_that_nests():
     for anchors in ((0,), (555, 570), (0, 541)):
         sources = B.coarsest_sources(CODES, anchors=anchors)
