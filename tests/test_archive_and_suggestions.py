@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barspark.operators import correlations
 from barspark.operators.correlations import return_correlations
 from barspark.operators.suggestions import suggest_symbols
 from barspark.operators.captures import fill_missing_bars, parse_bars
@@ -127,3 +128,17 @@ def test_archive_answers_stop_at_holes(spark, request, tmp_path, which):
     got = jobs.archive_history(spark, folder, str(tmp_path / "out")).select("request_id", "datetime", "complete").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert {r.request_id for r in spark.read.parquet(str(tmp_path / "out" / "downloads")).collect()} == short
+
+
+def test_correlations_of_a_block_are_computed_in_small_tables(spark, monkeypatch):
+    rng, sizes, rows = np.random.default_rng(5), [], []
+    compute = correlations._correlations
+    monkeypatch.setattr(correlations, "_correlations", lambda x, y, *rest: sizes.append((len(x), len(y))) or compute(x, y, *rest))
+    for i in range(300):
+        rows.append((f"S{i:03d}", 0, 0, 0, np.arange(30, dtype="int32"), rng.normal(size=30)))
+    block = pd.DataFrame(rows, columns=["symbol", "block", "low", "high", "days", "returns"])
+    got = correlations.compare_block(block, 20)
+    assert len(got) == 300 * 299 // 2 and (got.symbol_a < got.symbol_b).all()
+    assert max(max(s) for s in sizes) <= correlations.AT_ONCE
+    pair = got[(got.symbol_a == "S001") & (got.symbol_b == "S299")].correlation.iloc[0]
+    assert pair == pytest.approx(np.corrcoef(rows[1][5], rows[299][5])[0, 1])
