@@ -22,11 +22,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barspark.llm.common import free_name, keep, maybe_in
+from barspark.llm.common import computed, free_name, keep, maybe_in
 from barspark.llm.near_duplicates import near_duplicates
 from barspark.llm.shingles import batches_of_rows, flat_word_hashes, mix
 
@@ -52,6 +51,36 @@ def _generalised(line: str) -> str:
     return general if 2 * changed <= len(line.split()) else line
 
 
+class _LeastOfLines:
+    """The least hash of each line's word pairs, for one hash function after another.
+
+    Lines of about the same length are compared side by side, the shorter ones with
+    their last pair repeated: most lines are too short to be worth a step each.
+    """
+
+    def __init__(self, pairs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        unit = 1 << np.maximum(np.frexp(counts)[1] - 2, 0)
+        widths = -(-counts // unit) * unit
+        order = np.argsort(widths, kind="stable")
+        self.back, self.least = np.argsort(order), np.empty(len(starts), np.uint32)
+        blocks, at = [], 0
+        for width, first, n in zip(*np.unique(widths[order], return_index=True, return_counts=True)):
+            lines = order[first : first + n]
+            block = pairs[starts[lines] + np.minimum(np.arange(width)[:, None], counts[lines] - 1)]
+            blocks.append((block.T if width > n else block, int(width > n), self.least[first : first + n]))
+        self.pairs = np.concatenate([block.ravel() for block, _, _ in blocks])
+        self.hashed, self.blocks = np.empty_like(self.pairs), []
+        for block, axis, least in blocks:
+            self.blocks.append((self.hashed[at : at + block.size].reshape(block.shape), axis, least))
+            at += block.size
+
+    def under(self, factor: np.uint32, shift: np.uint32) -> np.ndarray:
+        np.add(np.multiply(self.pairs, factor, out=self.hashed), shift, out=self.hashed)
+        for block, axis, least in self.blocks:
+            np.minimum.reduce(block, axis=axis, out=least)
+        return self.least[self.back]
+
+
 class _Parsed:
     """The lines of a batch of texts as numbers: the leaf each falls in (0 for lines without a word) and its quarters.
 
@@ -74,23 +103,19 @@ class _Parsed:
         self.quarters = [np.where(b > a, mix(through[b] - through[a] + np.uint64(i)) >> np.uint64(32), np.uint64(0))
                          .astype(np.int64) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
-    def lines(self) -> np.ndarray:
-        """Each line as a whole, as one number."""
-        return np.bitwise_xor.reduce([self.leaves, *self.quarters])
-
     def around(self, lines: np.ndarray, of_text: np.ndarray) -> np.ndarray:
         """For each of ``lines``, all that have words, one bit per MinHash value of the word pairs in the rest of its text."""
         if not len(lines):
             return np.empty((0, len(_AROUND)), np.int64)
         pairs = mix(self.words * np.uint64(3) + np.roll(self.words, -1))
         pairs[self.ends[lines + 1] - 1] = self.words[self.ends[lines + 1] - 1]
-        short, starts = (pairs >> np.uint64(32)).astype(np.uint32), self.ends[lines]
+        least_of_lines = _LeastOfLines((pairs >> np.uint64(32)).astype(np.uint32), self.ends[lines], self.counts[lines])
         new_text = np.diff(of_text, prepend=-1) != 0
         first, text = np.flatnonzero(new_text), np.cumsum(new_text) - 1
         rng, none = np.random.default_rng(2025), np.uint32(2**32 - 1)
         bits = np.empty((AROUND_BITS, len(lines)), np.uint8)
         for i, (factor, shift) in enumerate(rng.integers(0, 2**32, (AROUND_BITS, 2), dtype=np.uint32)):
-            low = np.minimum.reduceat(short * (factor | np.uint32(1)) + shift, starts)
+            low = least_of_lines.under(factor | np.uint32(1), shift)
             least = np.minimum.reduceat(low, first)[text]
             here = low == least
             others = np.minimum.reduceat(np.where(here, none, low), first)[text]
@@ -98,8 +123,15 @@ class _Parsed:
         return np.ascontiguousarray(np.packbits(bits, axis=0).T).view(np.int64)
 
 
+def row_key() -> Column:
+    """A number for the id and text of a row."""
+    return F.xxhash64("doc_id", "text")
+
+
 def recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3, passage: int = 50) -> DataFrame:
-    """Per document (doc_id), the numbers of its lines that recur across ``docs`` (doc_id, text).
+    """The places, from 0, of the lines that recur across ``docs`` (doc_id, text), for each row that holds any.
+
+    Ids may be null or repeat, so a row is named by the ``row_key`` of its id and text.
 
     A line recurs if one of its templates does, and a template if its lines come from at least ``min_documents`` families
     of documents. Further copies neither add to that number nor outweigh it.
@@ -113,19 +145,18 @@ def recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3, pas
             lines = np.flatnonzero(parsed.leaves)
             at, around = pa.array(of_text[lines]), parsed.around(lines, of_text[lines])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), pa.array(parsed.leaves[lines]),
+                [pa.array(parsed.leaves[lines]),
                  pa.array(parsed.counts[lines] >= passage), batch.column("row").take(at),
+                 pa.array((lines - parsed.line_ends[of_text[lines]]).astype(np.int32)),
                  *(pa.array(q[lines]) for q in parsed.quarters), *(pa.array(np.ascontiguousarray(c)) for c in around.T)],
-                ["doc_id", "leaf", "long", "row", *_QUARTERS, *_AROUND])
+                ["leaf", "long", "row", "place", *_QUARTERS, *_AROUND])
 
-    # Ids may be null or repeat, so rows are told apart by id and text.
-    row = F.xxhash64("doc_id", "text").alias("row")
-    held = keep(docs.select("doc_id", "text", row)
-                .mapInArrow(run, "doc_id long, leaf long, long boolean, row long, "
+    rows = docs.select(row_key().alias("row"), "text")
+    held = keep(rows.mapInArrow(run, "leaf long, long boolean, row long, place int, "
                             + ", ".join(f"{c} long" for c in [*_QUARTERS, *_AROUND])), "lines")
     enough = F.col("count") >= F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
     common = held.groupBy("leaf", "long").count().where(enough).select("leaf")
-    families = near_duplicates(docs.select(row.alias("doc_id"), "text"), length=2).select(
+    families = near_duplicates(rows.withColumnRenamed("row", "doc_id"), length=2).select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("family")).distinct()
     # Equal lines of a family are one row before they are listed under each of their templates.
     same = keep(held.join(common, "leaf", "left_semi").join(families, "row").groupBy("leaf", *_QUARTERS, "long", "family")
@@ -142,8 +173,8 @@ def recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3, pas
     lines = keep(same.selectExpr(f"{_LINE} AS line", f"{_TEMPLATES} AS templates").distinct()
                  .select("line", F.explode("templates").alias("template")).join(recurring, "template", "left_semi")
                  .select("line").distinct(), "recurring-lines")
-    return (held.selectExpr("doc_id", f"{_LINE} AS line").join(lines, "line")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    return (held.selectExpr("row", "place", f"{_LINE} AS line").join(lines, "line")
+            .groupBy("row").agg(F.collect_set("place").alias("places")))
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3,
@@ -155,29 +186,15 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 8, min_documents: int = 3
     without a word are never dropped, ids may be null or repeat, and an empty
     table gives no rows.
     """
-    key, drop = free_name(docs, "of_doc"), free_name(docs, "lines")
+    key, drop, lines = (free_name(docs, name) for name in ("row_key", "places", "lines"))
     found = keep(recurring_lines(docs, depth, min_documents).toDF(key, drop), "recurring")
-    # Only texts that may lose a line meet those lines; the others stay where they are.
-    some, none = maybe_in(docs, "doc_id", found.select(key))
-    some, none = some.union(none.where("doc_id is null")), none.where("doc_id is not null")
-    marked = some.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left").select(*docs.columns, drop)
-    schema = T.StructType([*docs.schema, *([T.StructField(count_as, T.LongType())] if count_as else [])])
-    at = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_of_rows(batches):
-            texts, dropped = batch.column(at).to_pylist(), [0] * batch.num_rows
-            for i, recurring in enumerate(batch.column(batch.num_columns - 1)):
-                if recurring.is_valid and texts[i]:
-                    lines = texts[i].split("\n")
-                    out = np.isin(_Parsed([texts[i]], depth).lines(), recurring.values.to_numpy())
-                    texts[i] = "\n".join(line for line, gone in zip(lines, out, strict=True) if not gone)
-                    dropped[i] = int(out.sum())
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, pa.string())
-            if count_as:
-                columns.append(pa.array(dropped, pa.int64()))
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    unchanged = none.withColumn(count_as, F.lit(0).cast("long")) if count_as else none
-    return marked.mapInArrow(run, schema).union(unchanged)
+    # Only texts that may lose a line meet the places of those lines; the others stay where they are.
+    some, none = maybe_in(docs.withColumn(key, row_key()), key, found.select(key))
+    split = computed(some.join(found, key, "left"), *docs.columns, drop, **{lines: F.split("text", "\n")})
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drop)
+    text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n"))
+    dropped = F.coalesce(F.array_size(drop), F.lit(0)).cast("long")
+    shorter, unchanged = split.withColumns({"text": text, key: dropped}), none.withColumn(key, F.lit(0).cast("long"))
+    both = shorter.select(*docs.columns, key).union(unchanged.select(*docs.columns, key))
+    return both.withColumnRenamed(key, count_as) if count_as else both.drop(key)

@@ -41,31 +41,39 @@ def _signatures(length: int):
     shift = rng.integers(0, 2**32, (n, 1), dtype=np.uint32)
     number = np.arange(n, dtype=np.uint64)
 
-    def parity(values: np.ndarray, bits: int) -> np.ndarray:
-        odd = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-    def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def lowest(values: np.ndarray) -> np.ndarray:
         low = np.full(n, 2**32 - 1, np.uint32)
         short = (values >> np.uint64(32)).astype(np.uint32)
         for at in range(0, len(short), 512):
             low = np.minimum(low, (short[at : at + 512] * factor + shift).min(axis=1))
-        tagged = mix(low.astype(np.uint64) + (number << np.uint64(32)))
-        bands = mix(np.bitwise_xor.reduce(tagged.reshape(BANDS, ROWS), axis=1))
-        return bands.view(np.int64), parity(tagged, SKETCH_BITS), parity(values, SET_BITS)
+        return low
+
+    def parity(values: np.ndarray, bits: int) -> np.ndarray:
+        return np.bincount((values % np.uint64(bits)).view(np.int64), minlength=bits) & 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of_rows(batches):
             sets = [shingle_set(w, length) for w in word_hashes(batch.column("text"))]
-            made = [sketch(s) if len(s) else (None, None, None) for s in sets]
+            full, empty = [s for s in sets if len(s)], np.array([not len(s) for s in sets], bool)
+
+            def lists(rows: np.ndarray) -> pa.Array:
+                ends = np.append(0, np.cumsum(~empty)) * rows.shape[1]
+                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows.view(np.int64).ravel(), mask=pa.array(empty))
+
+            # Signatures are of one size, so those of a batch are made together.
+            low = np.array([lowest(s) for s in full], np.uint64).reshape(-1, n)
+            tagged = mix(low + (number << np.uint64(32)))
+            bands = mix(np.bitwise_xor.reduce(tagged.reshape(-1, BANDS, ROWS), axis=2))
+            sketches = np.array([parity(t, SKETCH_BITS) for t in tagged], bool).reshape(-1, SKETCH_BITS)
+            parities = np.array([parity(s, SET_BITS) for s in full], bool).reshape(-1, SET_BITS)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_a": pa.array([int(s.sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
-                "set_b": pa.array([int(mix(s).sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
-                "bands": pa.array([m[0] for m in made], pa.list_(pa.int64())),
-                "sketch": pa.array([m[1] for m in made], pa.list_(pa.int64())),
-                "parity": pa.array([m[2] for m in made], pa.list_(pa.int64()))})
+                "set_a": pa.array(np.array([s.sum() for s in sets], np.uint64).view(np.int64), mask=empty),
+                "set_b": pa.array(np.array([mix(s).sum() for s in sets], np.uint64).view(np.int64), mask=empty),
+                "bands": lists(bands),
+                "sketch": lists(np.packbits(sketches, axis=1).view(np.int64)),
+                "parity": lists(np.packbits(parities, axis=1).view(np.int64))})
 
     return run
 

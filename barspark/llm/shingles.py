@@ -81,7 +81,8 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     runs = np.zeros(len(words) - length + 1, np.uint64)
     for i in range(length):
         runs = mix(runs * np.uint64(3) + words[i : len(words) - length + 1 + i])
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def batches_of_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -150,6 +150,19 @@ def test_lines_that_recur_are_dropped_but_copies_keep_theirs(spark):
     assert got[None]["text"] == "" and got[0]["templates"] == "k"
 
 
+def test_lines_are_dropped_by_place_without_parsing_texts_again(spark):
+    rng = random.Random(21)
+    notice = "Printed by the made up press at home"
+    own = [["", prose(rng, 20), " ", prose(rng, 9), ""] for _ in range(6)]
+    rows = [(i // 2 if i < 4 else None, "\n".join([*lines[:i % 5], notice, *lines[i % 5:], notice]))
+            for i, lines in enumerate(own)]
+    result = line_dedup.drop_recurring_lines(docs_of(spark, [*rows, rows[0], (0, None), (9, notice)]), count_as="lost")
+    got = [(r["doc_id"], r["text"], r["lost"]) for r in result.collect()]
+    want = [(i, "\n".join(lines), 2) for (i, _), lines in zip(rows, own)]
+    assert sorted(got, key=str) == sorted([*want, want[0], (0, None, 0), (9, "", 1)], key=str)
+    assert "MapInArrow" not in result._jdf.queryExecution().toString()
+
+
 def test_lines_that_only_open_alike_stay(spark):
     rng = random.Random(17)
 
